@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windsock.feeds.messages import FLIGHT_FIELDS, with_payload
+from windsock.feeds.messages import FLIGHT_FIELDS, encode
 from windsock.feeds.responses import FLIGHT_PATHS, parse_boards, with_tracked_places
 from windsock.functions.flights import ROUTE, dedup_key, event_date, has_endpoints
 from windsock.functions.times import parse_time_text, utc_date
 from windsock.operators.merge import upsert_accumulate, upsert_partial
-from windsock.schemas import FLIGHT
+from windsock.schemas import FLIGHT, RESPONSE_ENTRY
 from windsock.sources.tables import Batch, UpsertTable
+from windsock.sources.topics import Outbox
 
 # A later sighting of a known flight changes these columns and no others.
 UPDATED_COLUMNS = ("status", "fetched_at")
@@ -50,10 +51,10 @@ def with_origin_city(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return flights.join(origins, "origin_iata", "left")
 
 
-def flight_messages(entries: DataFrame) -> DataFrame:
-    """Add `payload`, and the dedup key as `key` so that a flight's sightings stay in order."""
+def flight_outbox(entries: DataFrame) -> Outbox:
+    """Entries as messages, keyed by the dedup key so that a flight's sightings stay in order."""
     key = dedup_key(parse_time_text("coalesce(scheduled_departure, scheduled_arrival)"))
-    return with_payload(entries, FLIGHT_FIELDS).withColumn("key", key)
+    return Outbox(entries, [*RESPONSE_ENTRY], encode(entries, FLIGHT_FIELDS), key)
 
 
 def api_usage(boards: DataFrame) -> DataFrame:

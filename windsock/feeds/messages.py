@@ -13,7 +13,7 @@ from windsock.functions import json_values
 from windsock.functions.flights import dedup_key, schedule_time
 from windsock.functions.times import iso_text, parse_time_text
 from windsock.operators.frames import evaluate_once, spread
-from windsock.schemas import RESPONSE_ENTRY
+from windsock.schemas import RESPONSE_ENTRY, ddl
 
 # Why a message is refused. Where several reasons apply, the first is reported.
 REASONS = ("malformed", "missing_key", "null_required", "bad_text", "bad_time", "bad_number")
@@ -72,6 +72,7 @@ FLIGHT_FIELDS = (
     Field("queried_airport", "text", max_length=10, required=True),
     Field("fetched_at", "time", required=True),
 )
+FEED_FIELDS = {"weather": WEATHER_FIELDS, "flight": FLIGHT_FIELDS}
 # The typed model of a reading allows no null, but knows nothing of the table's size limits.
 STRICT_WEATHER_FIELDS = tuple(
     replace(field, kind=field.kind.replace("int", "whole"), max_length=None, required=True)
@@ -79,15 +80,22 @@ STRICT_WEATHER_FIELDS = tuple(
 )
 
 
-def with_payload(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add `payload`: the fields as UTF-8 JSON, with explicit nulls and times to the microsecond."""
+def encode(rows: DataFrame, fields: Sequence[Field]) -> Column:
+    """The fields of a row as UTF-8 JSON, with explicit nulls and times to the microsecond."""
     types = dict(rows.dtypes)
     values = (
         iso_text(field.name).alias(field.name) if types[field.name] == "timestamp" else field.name
         for field in fields
     )
-    text = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
-    return rows.withColumn("payload", text.cast("binary"))
+    return F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).cast("binary")
+
+
+def as_sent(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add the fields of messages that `encode` made, unchecked and with times left as text."""
+    types = {"text": "string", "time": "string", "int": "int"}
+    schema = ddl({field.name: types.get(field.kind, "double") for field in fields})
+    parsed = messages.withColumn("sent", F.from_json(F.col("payload").cast("string"), schema))
+    return parsed.select(*messages.columns, "sent.*")
 
 
 def decode(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -107,7 +115,8 @@ def validate(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Like `decode`, for rows that hold the fields as columns. The struct `sent` keeps those."""
     names = [field.name for field in fields]
     states = F.array(*(F.expr(f"nvl2(sent.{name}, NULL, 'null')") for name in names))
-    return _convert_and_check(rows.withColumn("sent", F.struct(*names)).drop(*names), fields, states)
+    packed = rows.withColumn("sent", F.struct(*names)).drop(*names)
+    return _convert_and_check(packed, fields, states)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -120,10 +129,10 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL")
 
 
-def rejected_entries(validated: DataFrame, feed: str, fields: Sequence[Field]) -> DataFrame:
+def rejected_entries(validated: DataFrame, feed: str) -> DataFrame:
     """The response entries that `validate` refused, each with the message it would have made."""
     sent = rejected(validated).select(*RESPONSE_ENTRY, "reason", "field_name", "sent.*")
-    return with_payload(sent, fields).withColumn("feed", F.lit(feed))
+    return sent.withColumns({"feed": F.lit(feed), "payload": encode(sent, FEED_FIELDS[feed])})
 
 
 def decode_readings(messages: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from windsock.functions.json_values import fits_int, only_strings, parse_object
 from windsock.operators.frames import evaluate_once, spread
 from windsock.schemas import MEASURES
 
+# The column in which each feed's responses name the place that was asked for.
+PLACE_COLUMNS = {"weather": "city", "flight": "queried_airport"}
 # The archive's name for the list behind each measure.
 HOURLY_LISTS = {
     "temperature": "temperature_2m",
@@ -80,14 +85,14 @@ def with_tracked_places(parsed: DataFrame, places: DataFrame, place: str) -> Dat
     return joined.withColumn("reason", F.coalesce("reason", untracked)).drop("is_tracked")
 
 
-def rejected_responses(parsed: DataFrame, feed: str, place: str) -> DataFrame:
+def rejected_responses(parsed: DataFrame, feed: str) -> DataFrame:
     """The refused responses of one feed, laid out for the quarantine that both feeds share."""
     return parsed.where("reason IS NOT NULL").select(
         F.lit(feed).alias("feed"),
         "response_id",
         "provider",
         "endpoint",
-        F.col(place).alias("place"),
+        F.col(PLACE_COLUMNS[feed]).alias("place"),
         "fetched_at",
         "http_status",
         "body",
@@ -95,13 +100,6 @@ def rejected_responses(parsed: DataFrame, feed: str, place: str) -> DataFrame:
     )
 
 
-def flight_value(flight: Column, path: str) -> Column:
-    """The value at a dotted path of a flight object; null if any level is missing."""
-    for name in path.split("."):
-        flight = flight[name]
-    return flight
-
-
 def _with_reason(parsed: DataFrame, usable: Column) -> DataFrame:
     reason = (
         F.when(usable, None)
@@ -171,6 +169,7 @@ def _board_flights(value_type: str) -> Column:
 
 def _flight_values(flights: Column) -> Column:
     def values(flight: Column) -> Column:
-        return F.array(*(flight_value(flight, path) for path in FLIGHT_PATHS.values()))
+        paths = (path.split(".") for path in FLIGHT_PATHS.values())
+        return F.array(*(reduce(getitem, path, flight) for path in paths))
 
     return F.flatten(F.transform(flights, values))

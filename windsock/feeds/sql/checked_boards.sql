@@ -1,5 +1,5 @@
 -- Each flight response once, with whether it is usable and, if so, its flights.
-SELECT *, CASE WHEN usable THEN (doc -> '$.departures[*]') || (doc -> '$.arrivals[*]') END AS flights
+SELECT *, if(usable, (doc -> '$.departures[*]') || (doc -> '$.arrivals[*]'), NULL) AS flights
 FROM (
     SELECT *, coalesce(http_status < 400, false) AND doc IS NOT NULL
               AND coalesce(json_type(doc, '$.departures'), 'NULL') IN ('ARRAY', 'NULL')

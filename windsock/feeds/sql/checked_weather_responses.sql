@@ -9,7 +9,8 @@ SELECT *, coalesce(http_status < 400 AND CASE endpoint
         AND list_has_all(['VARCHAR'], json_type(doc, '$.hourly.time[*]'))
         AND list_bool_and([
             coalesce(json_type(doc, '$.hourly.' || name), 'absent') = 'ARRAY'
-            AND json_array_length(doc, '$.hourly.' || name) >= json_array_length(doc, '$.hourly.time')
+            AND json_array_length(doc, '$.hourly.' || name)
+                >= json_array_length(doc, '$.hourly.time')
             FOR name IN ['temperature_2m', 'windspeed_10m', 'winddirection_10m', 'weathercode']
         ])
     END, false) AS usable

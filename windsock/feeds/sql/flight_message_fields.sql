@@ -2,7 +2,8 @@
 SELECT msg_offset, sent_at, payload_bytes, place, name, kind, max_length, required, is_object,
        found, CASE WHEN found = 'VARCHAR' THEN raw END AS as_text,
        CASE WHEN regexp_full_match(raw, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?')
-                 AND isfinite(try_cast(raw AS DOUBLE)) THEN try_cast(raw AS DOUBLE) END AS as_number,
+                 AND isfinite(try_cast(raw AS DOUBLE))
+            THEN try_cast(raw AS DOUBLE) END AS as_number,
        CASE WHEN regexp_full_match(
            raw,
            '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,6})?)?(Z|[+-]\d\d:\d\d)?'

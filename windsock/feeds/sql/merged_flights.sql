@@ -6,5 +6,5 @@ SELECT dedup_key, flight_number, airline, origin_iata, destination_iata,
        if(dedup_key IS NULL, fetched_at, first_value(fetched_at) OVER newest_first) AS fetched_at
 FROM (SELECT * FROM staged_flights UNION ALL BY NAME SELECT * FROM valid_sightings)
 WINDOW newest_first AS (PARTITION BY dedup_key ORDER BY msg_offset DESC NULLS LAST)
-QUALIFY dedup_key IS NULL
+QUALIFY id IS NOT NULL OR dedup_key IS NULL
      OR row_number() OVER (PARTITION BY dedup_key ORDER BY msg_offset NULLS FIRST) = 1

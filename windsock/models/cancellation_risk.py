@@ -22,7 +22,7 @@ _FEATURES = {
     "condition": "if(weathercode BETWEEN 0 AND 99, weathercode, NULL)",
     "wind_band": "width_bucket(windspeed, 0, 80, 8)",
 }
-_HASHED_WIDTH = 2**14
+_WIDTH = 2**14
 # Shrinks the effect of a value seen on few flights towards none. It fades as flights add up.
 _PRIOR_STRENGTH = 8.0
 
@@ -43,7 +43,7 @@ def train(departures: DataFrame, path: str) -> None:
     smoothed = cells.unionByName(prior, allowMissingColumns=True)
     with cached(smoothed.orderBy(*_FEATURES, "label").coalesce(1)) as training:
         flights = training.agg(F.sum("weight")).first()[0]
-        hasher = FeatureHasher(inputCols=[*_FEATURES], outputCol="features", numFeatures=_HASHED_WIDTH)
+        hasher = FeatureHasher(inputCols=[*_FEATURES], outputCol="features", numFeatures=_WIDTH)
         regression = LogisticRegression(
             weightCol="weight", regParam=_PRIOR_STRENGTH / flights, standardization=False
         )
@@ -58,4 +58,5 @@ def score(departures: DataFrame, path: str) -> DataFrame:
 
 
 def _with_features(departures: DataFrame) -> DataFrame:
-    return departures.selectExpr("*", *(f"string({sql}) AS {name}" for name, sql in _FEATURES.items()))
+    categories = (f"string({value}) AS {name}" for name, value in _FEATURES.items())
+    return departures.selectExpr("*", *categories)

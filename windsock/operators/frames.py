@@ -30,12 +30,16 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumn("once", values).selectExpr("*", "inline(array(once))").drop("once")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Use all cores for the parsing ahead. Input that has enough partitions is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
-        return rows
-    return rows.repartition(cores)
+def spread(source: DataFrame) -> DataFrame:
+    """Deal a small source out evenly to all cores, for the parsing ahead.
+
+    JSON compresses so well that a few row groups can hold minutes of work. A source with more
+    partitions than cores balances itself and is not shuffled.
+    """
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    if source.isStreaming or source.rdd.getNumPartitions() > cores:
+        return source
+    return source.repartition(cores)
 
 
 @contextmanager
@@ -43,7 +47,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` and keep them for several actions. Lost blocks are rebuilt from lineage."""
     rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

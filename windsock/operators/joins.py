@@ -1,7 +1,7 @@
 """Lookup and as-of joins that stay balanced when one key holds much of the data.
 
-Nothing here forces a broadcast. Lists and dimensions grow with the feeds, so Spark broadcasts a
-side only if its size is under `spark.sql.autoBroadcastJoinThreshold`, and shuffles it otherwise.
+Lists and dimensions grow with the feeds, so no join in this library broadcasts one unchecked. Spark
+does so if it is under `spark.sql.autoBroadcastJoinThreshold`, and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -28,6 +28,18 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return rows.select("*", packed).join(table, "lookup_key", how).drop("lookup_key")
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = 1_000_000) -> DataFrame:
+    """Shed rows whose `key` is not in `wanted`, ahead of a join that would drop them anyway.
+
+    That only pays without a shuffle, so the 8-byte hashes of up to `max_keys` keys are broadcast.
+    With a longer list all rows pass.
+    """
+    hashes = wanted.select(F.xxhash64(key).alias("key_hash"))
+    if hashes.count() > max_keys:
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("key_hash"), "left_semi")
+
+
 def as_of_join(
     rows: DataFrame,
     events: DataFrame,
@@ -38,7 +50,7 @@ def as_of_join(
     tolerance: timedelta,
     bucket: timedelta = HOUR,
 ) -> DataFrame:
-    """Give each row the last event of its key that is no later than it and at most `tolerance` older.
+    """Give each row the last event of its key from `tolerance` before its time up to that time.
 
     The event comes as a struct column `event`, null if there is none. Among equal times the highest
     `tie_break` wins. Rows and events are never paired up: their distinct times are sorted together

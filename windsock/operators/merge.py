@@ -24,7 +24,9 @@ def upsert_replace(
 
     `load` holds one row per key.
     """
-    return _upsert(stored, load, key, lambda name: _old(name) if name in insert_only else _new(name))
+    return _upsert(
+        stored, load, key, lambda name: _old(name) if name in insert_only else _new(name)
+    )
 
 
 def upsert_accumulate(

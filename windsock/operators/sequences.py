@@ -68,14 +68,12 @@ def value_runs(
 ) -> DataFrame:
     """Longest runs of one `value` per key, in the order of the unique integer `position`.
 
-    Gives the first event of each run with `run_no` (from 1), `run_length` and `next_position`, where
-    the next run starts. Null equals null. A slice spans `2 ** slice_bits` positions.
+    Gives the first event of each run with `run_no` (from 1), `run_length` and `next_position`, at
+    which the next run starts. Null equals null. A slice spans `2 ** slice_bits` positions.
     """
     starts = materialize(_run_starts_in_slices(events, key, position, value, slice_bits), "runs")
     seams = _seams(starts.where("local_run = 0"), key, value)
-    following = F.coalesce(
-        _counted_from_key_start("local_next"), F.col("start_after_slice")
-    )
+    following = F.coalesce(_counted_from_key_start("local_next"), "start_after_slice")
     run_end = F.coalesce(following["index"], F.col("key_length"))
     return (
         starts.join(seams, [key, "slice"])
@@ -117,7 +115,7 @@ def _seams(slices: DataFrame, key: str, value: str) -> DataFrame:
     """From the first event of every slice, work out how each slice joins its neighbours."""
     in_order = Window.partitionBy(key).orderBy("slice")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(key).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    later = earlier.orderBy(F.desc("slice"))
     carries_on = F.col(value).eqNullSafe(F.lag("closing_value").over(in_order))
     slices = slices.withColumns(
         {

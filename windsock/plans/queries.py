@@ -7,13 +7,13 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windsock.feeds.messages import WEATHER_FIELDS, as_sent
 from windsock.feeds.weather import store_windows
 from windsock.functions.times import HOUR
 from windsock.operators.frames import concurrently
 from windsock.operators.summaries import windowed_weather
-from windsock.plans import dimensions, end_to_end, restatement, staging
-from windsock.plans.facts import FLIGHT_DAILY_KEY, FLIGHT_MEASURES, WEATHER_DAILY_KEY, WEATHER_HOURLY_KEY
-from windsock.plans.publish import export_flights, publish
+from windsock.plans import dimensions, end_to_end, facts, restatement, staging
+from windsock.plans.publish import export_flights, publish, row_counts
 from windsock.plans.warehouse import (
     load_flights,
     load_weather,
@@ -29,7 +29,6 @@ from windsock.schemas import (
     READING,
     RESPONSE_ENTRY,
     WINDOW,
-    ddl,
 )
 from windsock.sources.inputs import input_path, read_input, read_inputs, stream_input
 from windsock.sources.jdbc import Database
@@ -49,10 +48,15 @@ def weather_warehouse_refresh(
     readings = read_input(spark, data_dir, "weather_raw")
     for staged in (staging.as_of(readings, first_load_at), readings):
         load_weather(staged, warehouse)
-    hourly = with_names(warehouse, warehouse.fact_weather_hourly).withColumn("grain", F.lit("hourly"))
-    daily = with_names(warehouse, warehouse.fact_weather_daily).withColumn("grain", F.lit("daily"))
+    hourly, daily = (
+        with_names(warehouse, fact).withColumn("grain", F.lit(grain))
+        for grain, fact in (
+            ("hourly", warehouse.fact_weather_hourly),
+            ("daily", warehouse.fact_weather_daily),
+        )
+    )
     both = hourly.unionByName(daily, allowMissingColumns=True)
-    return both.select("grain", *WEATHER_HOURLY_KEY, *(HOURLY_MEASURES | DAILY_MEASURES))
+    return both.select("grain", *facts.WEATHER_HOURLY_KEY, *(HOURLY_MEASURES | DAILY_MEASURES))
 
 
 def flight_warehouse_refresh(
@@ -107,7 +111,7 @@ def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: _start_flights(work, read_input(spark, data_dir, "flight_raw")),
         lambda: staging.import_usage(usage, work.staging.api_usage_tracker),
     )
-    return publish(work.staging, work.warehouse)
+    return row_counts(spark, publish(work.staging, work.warehouse))
 
 
 def weather_responses_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +125,7 @@ def weather_responses_to_warehouse(spark: SparkSession, data_dir: str) -> DataFr
         work.checkpoint,
     )
     daily = with_names(work.warehouse, work.warehouse.fact_weather_daily)
-    return daily.select(*WEATHER_DAILY_KEY, *DAILY_MEASURES)
+    return daily.select(*facts.WEATHER_DAILY_KEY, *DAILY_MEASURES)
 
 
 def flight_boards_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +177,8 @@ def weather_sliding_aggregates(
 ) -> DataFrame:
     """Fill the window aggregates table from the staged history, and return it."""
     table = Workspace(spark, "sliding-windows").staging.weather_aggregates
-    store_windows(windowed_weather(read_input(spark, data_dir, "weather_raw"), length, slide), table)
+    readings = read_input(spark, data_dir, "weather_raw")
+    store_windows(windowed_weather(readings, length, slide), table)
     return table.read().select(*WINDOW)
 
 
@@ -181,22 +186,24 @@ def weather_topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staged readings again, and return each message with the values it decodes to."""
     topic = FolderTopic(spark, scratch_folder(spark, "replay"))
     staging.replay_readings(read_input(spark, data_dir, "weather_raw"), topic)
-    sent = F.from_json("message", ddl({"timestamp": "string", **CITY, **MEASURES}))
-    return (
-        topic.table.read()
-        .selectExpr("source_id AS id", "string(payload) AS message")
-        .withColumns({"key_count": F.array_size(F.json_object_keys("message")), "sent": sent})
-        .select("id", "message", "key_count", "sent.*")
-        .withColumnRenamed("timestamp", "timestamp_text")
+    return as_sent(topic.table.read(), WEATHER_FIELDS).selectExpr(
+        "reading_id AS id",
+        "string(payload) AS message",
+        "array_size(json_object_keys(string(payload))) AS key_count",
+        "timestamp AS timestamp_text",
+        *CITY,
+        *MEASURES,
     )
 
 
-def staging_database_export(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def staging_database_export(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Deliver the staged flights to a database twice, and return what it then holds.
 
-    Without a JDBC `url`, an embedded database stands in, which only a local session can use.
+    Without a `database`, an embedded one stands in, which only a local session can use.
     """
-    database = Database(spark, url) if url else Database.embedded(spark, scratch_folder(spark, "db"))
+    database = database or Database.embedded(spark, scratch_folder(spark, "database"))
     flights = read_input(spark, data_dir, "flight_raw")
     export_flights(flights, database)
     return database.read(export_flights(flights, database))
@@ -214,4 +221,4 @@ def _start_flights(work: Workspace, flights: DataFrame) -> None:
 
 def _flight_fact(warehouse: Warehouse) -> DataFrame:
     fact = with_names(warehouse, warehouse.fact_flight_daily)
-    return fact.select(*FLIGHT_DAILY_KEY, *FLIGHT_MEASURES)
+    return fact.select(*facts.FLIGHT_DAILY_KEY, *facts.FLIGHT_MEASURES)

@@ -29,7 +29,8 @@ def restate_weather(
     quarantine = staging.rejected_messages("weather")
     ingest_weather(topic, staging.weather_raw, quarantine, StreamRun(checkpoint)).awaitTermination()
     refresh_weather(staging.weather_raw, warehouse)
-    changed = _changed_rows(fact.changes_since(starting_version), {"reading_count": "previous_count"})
+    previous = {"reading_count": "previous_count"}
+    changed = _changed_rows(fact.changes_since(starting_version), previous)
     return with_names(warehouse, fact, changed).select(
         *WEATHER_HOURLY_KEY,
         "previous_count",
@@ -50,7 +51,7 @@ def restate_flights(
     quarantine = staging.rejected_messages("flight")
     ingest_flights(topic, staging.flight_raw, quarantine, StreamRun(checkpoint)).awaitTermination()
     refresh_flights(staging.flight_raw, warehouse)
-    previous = {"scheduled_flights": "previous_scheduled", "cancelled_flights": "previous_cancelled"}
+    previous = dict(zip(FLIGHT_MEASURES, ("previous_scheduled", "previous_cancelled")))
     changed = _changed_rows(fact.changes_since(starting_version), previous)
     return with_names(warehouse, fact, changed).select(
         *FLIGHT_DAILY_KEY, *previous.values(), *FLIGHT_MEASURES

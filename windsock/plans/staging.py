@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from windsock.feeds import weather
 from windsock.feeds.flights import with_staging_keys
-from windsock.feeds.messages import WEATHER_FIELDS, accepted, rejected_entries
+from windsock.feeds.messages import accepted, rejected_entries
 from windsock.feeds.responses import rejected_responses
 from windsock.operators.frames import cached, concurrently
 from windsock.operators.merge import absent_rows
 from windsock.operators.picks import last_per_key
 from windsock.schemas import RESPONSE_ENTRY, WEATHER_RAW
 from windsock.sources.stores import Staging
-from windsock.sources.tables import AppendTable, UpsertTable
+from windsock.sources.tables import AppendTable, Batch, UpsertTable
 from windsock.sources.topics import Topic
 
 COMPACTED_READINGS = replace(
@@ -61,7 +61,7 @@ def import_usage(usage: DataFrame, table: UpsertTable) -> None:
 def load_backfill(
     responses: DataFrame, cities: DataFrame, staging: Staging, days_back: int = 7
 ) -> None:
-    """Stage the hourly history in landed archive responses, as far as `days_back` before each fetch.
+    """Stage the hourly history in archive responses, as far as `days_back` before each fetch.
 
     Readings remember their response, so a second run adds only those that are not staged yet.
     """
@@ -69,22 +69,16 @@ def load_backfill(
     with cached(weather.tracked_weather_responses(archives, cities)) as parsed:
         checked = weather.validate_entries(weather.weather_entries(parsed))
         readings = weather.within_backfill_horizon(accepted(checked), days_back)
-        source = list(RESPONSE_ENTRY)
+        dated, source = weather.with_event_date(readings), [*RESPONSE_ENTRY]
         concurrently(
             staging.spark,
-            lambda: staging.weather_raw.insert_absent(
-                weather.with_event_date(readings), key=source, order=source
-            ),
-            lambda: staging.rejected_responses.insert_absent(
-                rejected_responses(parsed, "weather", "city")
-            ),
-            lambda: staging.rejected_entries.insert_absent(
-                rejected_entries(checked, "weather", WEATHER_FIELDS)
-            ),
+            lambda: staging.weather_raw.insert_absent(dated, key=source, order=source),
+            lambda: staging.rejected_responses.insert_absent(rejected_responses(parsed, "weather")),
+            lambda: staging.rejected_entries.insert_absent(rejected_entries(checked, "weather")),
         )
 
 
-def compact_readings(readings: DataFrame, table: UpsertTable) -> None:
+def compact_readings(readings: DataFrame, table: UpsertTable, batch: Batch | None = None) -> None:
     """Store one row per city and time: the one that arrived last, with its number of `copies`.
 
     Every collector start replays a week of readings, which weigh on the averages. The dates in
@@ -92,10 +86,11 @@ def compact_readings(readings: DataFrame, table: UpsertTable) -> None:
     """
     weight = F.col("copies") if "copies" in readings.columns else F.lit(1)
     kept = last_per_key(readings, table.spec.key, ["id"], F.sum(weight).alias("total"))
-    table.update(lambda _: weather.with_event_date(kept).withColumn("copies", F.col("total")))
+    dated = weather.with_event_date(kept).withColumn("copies", F.col("total"))
+    table.update(lambda _: dated, batch=batch)
 
 
 def replay_readings(readings: DataFrame, topic: Topic) -> None:
     """Publish staged readings again in their order of arrival, without any loss of detail."""
-    entries = readings.withColumnsRenamed({"id": "source_id", "event_timestamp": "timestamp"})
-    topic.publish(weather.weather_messages(entries).select("source_id", "key", "payload"), ["source_id"])
+    entries = readings.withColumnsRenamed({"id": "reading_id", "event_timestamp": "timestamp"})
+    topic.publish(weather.weather_outbox(entries, order=["reading_id"]))

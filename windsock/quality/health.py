@@ -20,7 +20,8 @@ def freshness(responses: DataFrame, places: DataFrame) -> DataFrame:
 
     Both inputs have a `place` column. `seconds_behind` is measured from the feed's newest call.
     """
-    calls = responses.select("response_id", "place", "fetched_at", succeeded().alias("ok")).distinct()
+    outcomes = responses.select("response_id", "place", "fetched_at", succeeded().alias("ok"))
+    calls = outcomes.distinct()
     totals = calls.groupBy("place").agg(
         F.count("*").alias("calls"),
         F.count_if(~F.col("ok")).alias("failed_calls"),

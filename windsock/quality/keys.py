@@ -9,6 +9,7 @@ from windsock.feeds.messages import keyed_sightings
 from windsock.functions.flights import ROUTE, dedup_key, event_date, has_route, key_texts
 from windsock.operators.constraints import duplicate_keys
 from windsock.operators.frames import union_all
+from windsock.operators.joins import lookup
 
 
 def contested_keys(readings: DataFrame, flights: DataFrame, messages: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def split_sightings(flights: DataFrame) -> DataFrame:
         .groupBy(*match)
         .agg(F.min(F.struct("id", "status")).alias("partner"), F.count("*").alias("partner_count"))
     )
-    matched = arriving.where("scheduled_departure IS NULL").join(partners, match)
+    matched = lookup(arriving.where("scheduled_departure IS NULL"), partners, match, "inner")
     return matched.selectExpr(
         "id AS arrival_only_id",
         "partner.id AS partner_id",

@@ -27,16 +27,17 @@ def quarantine_responses(
     table: AppendTable,
 ) -> None:
     """Store each unusable or untracked response once, with its untouched body and the reason."""
-    weather = rejected_responses(tracked_weather_responses(weather_responses, cities), "weather", "city")
-    boards = rejected_responses(tracked_boards(flight_responses, airports), "flight", "queried_airport")
+    weather = rejected_responses(tracked_weather_responses(weather_responses, cities), "weather")
+    boards = rejected_responses(tracked_boards(flight_responses, airports), "flight")
     table.insert_absent(weather.unionByName(boards))
 
 
 def strict_violations(
     messages: DataFrame, fields: Sequence[Field] = STRICT_WEATHER_FIELDS
 ) -> DataFrame:
-    """For each message, all fields that are missing, null or of the wrong type, joined by commas."""
+    """Each message's fields that are missing, null or of the wrong type, joined by commas."""
     broken = (F.when(F.col(field.name).isNull(), field.name) for field in fields)
-    violations = F.when(F.col("reason") == "malformed", "payload").otherwise(F.concat_ws(",", *broken))
+    unreadable = F.col("reason") == "malformed"
+    violations = F.when(unreadable, "payload").otherwise(F.concat_ws(",", *broken))
     checked = decode(messages, fields).select("msg_offset", violations.alias("violations"))
     return checked.selectExpr("msg_offset", "violations = '' AS is_valid", "violations")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windsock.feeds.messages import FLIGHT_FIELDS, WEATHER_FIELDS
+from windsock.feeds.responses import PLACE_COLUMNS
 from windsock.operators.frames import concurrently
 from windsock.plans.warehouse import load_flights, load_weather
 from windsock.quality import health, keys, quarantine, star_schema
@@ -38,7 +39,7 @@ def response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         *read_inputs(spark, data_dir, "flight_responses", "tracked_airports"),
         table,
     )
-    return table.read().select("feed", "response_id", "place", "fetched_at", "http_status", "reason")
+    return table.read().drop("provider", "endpoint", "body", "inserted_at")
 
 
 def weather_strict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,16 +76,16 @@ def flight_split_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every tracked city and airport, whether polling works, fails or has gone silent."""
 
-    def of_feed(feed: str, asked_for: str, tracked: str, listed_as: str) -> DataFrame:
+    def of_feed(feed: str, tracked: str, listed_as: str) -> DataFrame:
         responses, places = read_inputs(spark, data_dir, f"{feed}_responses", tracked)
         report = health.freshness(
-            responses.withColumnRenamed(asked_for, "place"),
+            responses.withColumnRenamed(PLACE_COLUMNS[feed], "place"),
             places.withColumnRenamed(listed_as, "place"),
         )
         return report.select(F.lit(feed).alias("feed"), "*")
 
-    weather = of_feed("weather", "city", "tracked_cities", "city")
-    return weather.unionByName(of_feed("flight", "queried_airport", "tracked_airports", "iata_code"))
+    weather = of_feed("weather", "tracked_cities", "city")
+    return weather.unionByName(of_feed("flight", "tracked_airports", "iata_code"))
 
 
 def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

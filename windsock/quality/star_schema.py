@@ -53,13 +53,11 @@ def integrity(warehouse: Warehouse, readings: DataFrame, flights: DataFrame) ->
             members = {link.column: link.members().select(link.column) for link in links}
             broken = orphans(stored, members)
             results.append(_verdict(table, "foreign_keys", broken, F.sum("orphan_rows")))
+    reading_dates = readings.select(utc_date("event_timestamp"))
+    flight_dates = flights.where(has_route()).select(event_date())
     totals = [
-        (warehouse.fact_weather_hourly, "reading_count", readings.select(utc_date("event_timestamp"))),
-        (
-            warehouse.fact_flight_daily,
-            "scheduled_flights + cancelled_flights",
-            flights.where(has_route()).select(event_date()),
-        ),
+        (warehouse.fact_weather_hourly, "reading_count", reading_dates),
+        (warehouse.fact_flight_daily, "scheduled_flights + cancelled_flights", flight_dates),
     ]
     for fact, count, staged_dates in totals:
         stored = fact.read().join(warehouse.dim_date.read(), "date_id")

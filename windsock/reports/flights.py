@@ -44,7 +44,7 @@ def route_summary(flights: DataFrame) -> DataFrame:
 def upcoming(
     flights: DataFrame, look_ahead: timedelta = 12 * HOUR, with_cancelled: bool = False
 ) -> DataFrame:
-    """Flights that were due within `look_ahead` of the minute of their fetch, both ends included."""
+    """Flights due within `look_ahead` of the minute of their fetch, both ends included."""
     wanted = flights if with_cancelled else flights.where(~is_cancelled())
     timed = wanted.select(
         "id",

@@ -18,7 +18,7 @@ from windsock.functions.flights import (
 )
 from windsock.functions.means import exact_mean
 from windsock.functions.times import HOUR, is_weekend, utc_date, utc_hour
-from windsock.operators.joins import as_of_join, lookup
+from windsock.operators.joins import as_of_join, lookup, prefilter
 from windsock.operators.summaries import hourly_weather
 
 
@@ -54,7 +54,8 @@ def with_departure_weather(
     """
     measures = ["temperature", "windspeed", "weathercode"]
     departures = with_origin_city(flights.where("scheduled_departure IS NOT NULL"), airports)
-    events = _at_airports(readings, airports).select("city", "event_timestamp", "id", *measures)
+    needed = readings.select("city", "event_timestamp", "id", *measures)
+    events = prefilter(needed, airports, "city")
     matched = as_of_join(
         departures, events, "city", "scheduled_departure", "event_timestamp", "id", max_age
     )
@@ -68,13 +69,13 @@ def with_departure_weather(
 def cancellations_by_weather(
     flights: DataFrame, airports: DataFrame, readings: DataFrame, high_wind: float = 60.0
 ) -> DataFrame:
-    """Cancellation rates by the commonest code and the top wind at the origin in the departure hour."""
+    """Cancellation rates by the origin's commonest code and top wind in the hour of departure."""
     departures = (
         flights.where("scheduled_departure IS NOT NULL")
         .groupBy("origin_iata", utc_hour("scheduled_departure").alias("hour"))
         .agg(*flight_counts())
     )
-    conditions = hourly_weather(_at_airports(readings, airports)).select(
+    conditions = hourly_weather(prefilter(readings, airports, "city")).select(
         "city",
         "hour",
         "dominant_weathercode",
@@ -86,7 +87,3 @@ def cancellations_by_weather(
         .agg(*summed_flight_counts())
         .select("*", cancellation_rate())
     )
-
-
-def _at_airports(readings: DataFrame, airports: DataFrame) -> DataFrame:
-    return readings.join(airports.select("city"), "city", "left_semi")

@@ -60,7 +60,11 @@ def board_yield(responses: DataFrame, routes: DataFrame) -> DataFrame:
         F.count_if(opens_call & F.col("usable")).alias("usable_calls"),
         F.count("entry_index").alias("units"),
     )
-    fate = F.when(~has_endpoints(), "without_endpoint").otherwise(F.expr("nvl2(listed, 'kept', 'untracked')"))
+    fate = (
+        F.when(~has_endpoints(), "without_endpoint")
+        .when(F.col("listed"), "kept")
+        .otherwise("untracked")
+    )
     return (
         lookup(by_route, _listed(routes), ROUTE)
         .withColumn("fate", fate)

@@ -46,7 +46,7 @@ def city_benchmarks(readings: DataFrame) -> DataFrame:
 
 
 def daily_ranking(readings: DataFrame) -> DataFrame:
-    """Each day's cities ranked by mean temperature, with the change from the calendar day before."""
+    """Each day's cities ranked by mean temperature, with the change from the day before."""
     measured = readings.where(F.col("temperature").isNotNull())
     means = daily_weather(measured).select("city", "day", "avg_temperature")
     by_day = Window.partitionBy("city").orderBy("day")

@@ -54,13 +54,13 @@ def _create(table: Table, name: str, location: str, by_partition: bool) -> None:
 def _shown_version(table: Table, name: str) -> tuple[str, int]:
     properties = dict(table.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
     if _SHOWS not in properties:
-        raise ValueError(f"The catalog already has a table {name} that was not published from here.")
+        raise ValueError(f"The catalog has a table {name} that was not published from here.")
     identity, version = properties[_SHOWS].split(":")
     return identity, int(version)
 
 
 def _point_partitions(table: Table, name: str, state: State, shown_version: int) -> None:
-    """Switch each partition to its newest folder. Readers see the old rows or the new, never both."""
+    """Switch each partition to its newest folder. Readers see old rows or new, never both."""
     spark = table.spark
     listed = {row[0].split("=")[1] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
 

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from windsock import schemas
 from windsock.schemas import TableSpec
+from windsock.sources.files import Folder
 from windsock.sources.scratch import scratch_folder
 from windsock.sources.tables import AppendTable, Table, UpsertTable
 
@@ -15,15 +16,15 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
+        self.root = Folder(spark, root).path
 
     def append_table(self, spec: TableSpec, name: str | None = None) -> AppendTable:
         """Open an append-only table under this root."""
         return AppendTable(self.spark, f"{self.root}/{name or spec.name}", spec)
 
-    def upsert_table(self, spec: TableSpec, name: str | None = None) -> UpsertTable:
+    def upsert_table(self, spec: TableSpec) -> UpsertTable:
         """Open a table of changing rows under this root."""
-        return UpsertTable(self.spark, f"{self.root}/{name or spec.name}", spec)
+        return UpsertTable(self.spark, f"{self.root}/{spec.name}", spec)
 
 
 class Staging(Store):

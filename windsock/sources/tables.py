@@ -27,6 +27,9 @@ from windsock.schemas import TableSpec, ddl
 from windsock.sources.files import Folder
 
 UNPARTITIONED = ""
+# The columns that a load is sorted and numbered by. With AS_GIVEN it is written without a shuffle.
+Order = Sequence[str] | None
+AS_GIVEN = None
 _COMMIT_ATTEMPTS = 10
 
 
@@ -153,7 +156,7 @@ class Table(ABC):
         self,
         build: Callable[[State], DataFrame],
         batch: Batch | None,
-        order: Sequence[str],
+        order: Order,
         allowed_partitions: Collection[str] | None = None,
     ) -> None:
         """Store what `build` makes of the newest state, starting over if another load wins."""
@@ -190,12 +193,15 @@ class Table(ABC):
         self._folder.create_text(f"{draft}/_state.json", json.dumps(asdict(following)))
         return self._folder.rename_if_free(draft, f"version={version}")
 
-    def _prepare(self, rows: DataFrame, state: State, order: Sequence[str]) -> DataFrame:
+    def _prepare(self, rows: DataFrame, state: State, order: Order) -> DataFrame:
         """Fill in omitted columns, cluster the rows into files and number the new ones."""
         spec = self.spec
         clustering = [spec.partition_by] if spec.partition_by else []
         # Either way a large partition is spread over many tasks and small ones share a task.
-        rows = rows.orderBy(*clustering, *order) if order else rows.hint("rebalance", *clustering)
+        if order:
+            rows = rows.orderBy(*clustering, *order)
+        elif order is not AS_GIVEN:
+            rows = rows.hint("rebalance", *clustering)
         given = set(rows.columns)
         values = {n: n if n in given else spec.defaults.get(n, "NULL") for n in spec.columns}
         if spec.serial:
@@ -220,12 +226,12 @@ class AppendTable(Table):
     Serial ids rise from load to load, and within a load and partition they follow `order`.
     """
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, order: Sequence[str] = ()) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None, order: Order = ()) -> None:
         """Add all of `rows`, unless `batch` was loaded before."""
         self._commit(lambda _: rows, batch, order)
 
     def insert_absent(
-        self, rows: DataFrame, key: Sequence[str] | None = None, order: Sequence[str] = ()
+        self, rows: DataFrame, key: Sequence[str] | None = None, order: Order = ()
     ) -> None:
         """Add the rows whose key is not stored yet, even while another job does the same."""
 
@@ -239,16 +245,19 @@ class AppendTable(Table):
 
 
 class UpsertTable(Table):
-    """A table whose rows change. A load writes the partitions it touches anew and keeps the rest."""
+    """A table whose rows change. A load writes the partitions it touches anew, and no others."""
 
     def update(
         self,
         change: Callable[[DataFrame], DataFrame],
         partitions: Collection[str] | None = None,
         batch: Batch | None = None,
-        order: Sequence[str] = (),
+        order: Order = (),
     ) -> None:
-        """Replace the stored rows of `partitions`, by default all, with `change` of those rows."""
+        """Replace the stored rows of `partitions`, by default all, with `change` of those rows.
+
+        A date for which `change` returns nothing keeps its rows.
+        """
         self._commit(
             lambda state: change(self.read(partitions, state.version)), batch, order, partitions
         )

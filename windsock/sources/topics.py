@@ -1,26 +1,26 @@
 """Message topics, on a Kafka broker or in a folder.
 
-Both kinds are read as `msg_offset`, `sent_at` and `payload`, and take rows with a `payload` and a
-`key`. Messages that share a key keep their order.
+Both kinds are read as `msg_offset`, `sent_at` and `payload`. Messages that share a key keep their
+order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import Protocol
+from typing import NamedTuple, Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windsock.schemas import MESSAGE, TableSpec
+from windsock.schemas import MESSAGE, RESPONSE_ENTRY, TableSpec
 from windsock.sources.inputs import read_files, stream_files
-from windsock.sources.tables import AppendTable, Batch
+from windsock.sources.tables import AS_GIVEN, AppendTable, Batch
 
 # A folder also records where a message came from: a response and its entry, or a staged row.
 FOLDER_TOPIC = TableSpec(
     "topic",
-    {**MESSAGE, "source_id": "bigint", "entry_index": "int"},
+    {**MESSAGE, **RESPONSE_ENTRY, "reading_id": "bigint"},
     key=("msg_offset",),
     serial="msg_offset",
     defaults={"sent_at": "current_timestamp()"},
@@ -28,6 +28,18 @@ FOLDER_TOPIC = TableSpec(
 MAX_KAFKA_PARTITIONS = 2**16
 
 
+class Outbox(NamedTuple):
+    """Rows to be sent in `order`, and the expressions that make a message of each.
+
+    The payload is computed last, so that sorting moves the narrow rows rather than their JSON.
+    """
+
+    rows: DataFrame
+    order: Sequence[str]
+    payload: Column
+    key: Column | None = None
+
+
 class Topic(Protocol):
     """What producers and consumers need of a topic."""
 
@@ -37,8 +49,8 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """The messages as a stream, from the earliest one."""
 
-    def publish(self, messages: DataFrame, order: Sequence[str], batch: Batch | None = None) -> None:
-        """Send `messages`, sorted by the `order` columns."""
+    def publish(self, outbox: Outbox, batch: Batch | None = None) -> None:
+        """Send the messages of `outbox`."""
 
 
 class FolderTopic:
@@ -56,8 +68,9 @@ class FolderTopic:
     def stream(self) -> DataFrame:
         return stream_files(self.spark, self.path, MESSAGE, self.files_per_batch)
 
-    def publish(self, messages: DataFrame, order: Sequence[str], batch: Batch | None = None) -> None:
-        self.table.append(messages, batch, order)
+    def publish(self, outbox: Outbox, batch: Batch | None = None) -> None:
+        messages = outbox.rows.orderBy(*outbox.order).withColumn("payload", outbox.payload)
+        self.table.append(messages, batch, order=AS_GIVEN)
 
 
 class KafkaTopic:
@@ -80,8 +93,8 @@ class KafkaTopic:
     def stream(self) -> DataFrame:
         return from_kafka_records(self.spark.readStream.load(format="kafka", **self.read_options))
 
-    def publish(self, messages: DataFrame, order: Sequence[str], batch: Batch | None = None) -> None:
-        to_kafka_records(messages, order).write.save(format="kafka", **self.write_options)
+    def publish(self, outbox: Outbox, batch: Batch | None = None) -> None:
+        to_kafka_records(outbox).write.save(format="kafka", **self.write_options)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -93,11 +106,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame, order: Sequence[str]) -> DataFrame:
+def to_kafka_records(outbox: Outbox) -> DataFrame:
     """Let one task send each key in order, as the broker needs; spread keyless messages evenly."""
-    sender = F.when(F.col("key").isNull(), F.xxhash64(*order)).otherwise(F.xxhash64("key"))
-    ordered = messages.repartition(sender).sortWithinPartitions(*order)
-    return ordered.select("key", F.col("payload").alias("value"))
+    key = F.lit(None).cast("string") if outbox.key is None else outbox.key
+    sender = F.when(F.col("key").isNull(), F.xxhash64(*outbox.order)).otherwise(F.xxhash64("key"))
+    ordered = outbox.rows.withColumn("key", key).repartition(sender)
+    return ordered.sortWithinPartitions(*outbox.order).select("key", outbox.payload.alias("value"))
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:

@@ -14,6 +14,7 @@ from windsock.functions.times import HOUR, shift, utc_date, utc_hour
 from windsock.operators.alerts import DEFAULT_RULES, AlertRule, raise_alerts
 from windsock.operators.frames import cached, concurrently
 from windsock.operators.joins import lookup
+from windsock.operators.merge import absent_rows
 from windsock.schemas import ALERT, TableSpec
 from windsock.sources.stores import Staging
 from windsock.sources.tables import AppendTable, Batch
@@ -71,7 +72,8 @@ def flag_flights_under_alert(
     An alert affects departures from its city in its own clock hour and the next. Either side may
     come first and none is too late, so a stream-stream join would keep both in state for ever.
     Instead both are stored by date of departure, the alerts reduced to hourly counts, and each
-    batch joins again just the dates it touches.
+    batch joins again just the dates it touches. A flight may come again, as it does whenever
+    staging rewrites its date.
     """
     watched = staging.append_table(WATCHED_DEPARTURES)
     alerted = staging.append_table(ALERTED_HOURS)
@@ -82,12 +84,14 @@ def flag_flights_under_alert(
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
+            dates = flagged.partitions_of(rows)
+            departures = rows.where("alert_type IS NULL").distinct()
+            unwatched = absent_rows(watched.read(dates), departures, watched.spec.key)
             concurrently(
                 rows.sparkSession,
-                lambda: watched.append(rows.where("alert_type IS NULL"), batch),
+                lambda: watched.append(unwatched, batch),
                 lambda: alerted.append(_totals(rows.where("alert_type IS NOT NULL")), batch),
             )
-            dates = flagged.partitions_of(rows)
         alerts = _totals(alerted.read(dates))
         affected = lookup(watched.read(dates), alerts, _HOUR_KEY, "inner")
         flagged.update(lambda _: affected, dates, batch)

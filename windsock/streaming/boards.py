@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +31,7 @@ CURRENT_CONDITIONS = TableSpec(
     },
     key=("city",),
 )
+COUNTED_FLIGHTS = replace(FLIGHT_RAW, name="counted_flights")
 ROUTE_CANCELLATIONS = TableSpec(
     "route_cancellations",
     {
@@ -65,11 +68,12 @@ def maintain_route_cancellations(topic: Topic, staging: Staging, run: StreamRun)
     then counted out as they were and counted in as they are, which takes back a cancellation that
     was withdrawn.
     """
-    flights = staging.upsert_table(FLIGHT_RAW, "counted_flights")
+    flights = staging.upsert_table(COUNTED_FLIGHTS)
     routes = staging.upsert_table(ROUTE_CANCELLATIONS)
 
     def handle(messages: DataFrame, batch: Batch) -> None:
-        with cached(accepted(decode_sightings(messages)).select("msg_offset", *FLIGHT)) as sightings:
+        valid = accepted(decode_sightings(messages))
+        with cached(valid.select("msg_offset", *FLIGHT)) as sightings:
             stage_sightings(sightings, flights, arrival_order("msg_offset"), batch)
         changes = flights.changes_for(routes)
         routes.update(lambda stored: _recount(stored, changes), batch=changes.batch)

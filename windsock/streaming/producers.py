@@ -28,10 +28,10 @@ def publish_weather(
     """Send the live and backfilled readings of tracked cities to one topic."""
 
     def publish(parsed: DataFrame, batch: Batch) -> None:
-        _send(weather.weather_messages(weather.weather_entries(parsed)), topic, batch)
+        topic.publish(weather.weather_outbox(weather.weather_entries(parsed)), batch)
 
     parse = partial(weather.tracked_weather_responses, cities=cities)
-    sinks = [publish, quarantine_sink(staging, "weather", "city")]
+    sinks = [publish, quarantine_sink(staging, "weather")]
     return follow_responses(responses, parse, sinks, seen_by(staging, "weather_producer"), run)
 
 
@@ -47,10 +47,10 @@ def publish_flights(
 
     def publish(boards: DataFrame, batch: Batch) -> None:
         kept = flights.on_tracked_routes(flights.board_entries(boards), routes)
-        _send(flights.flight_messages(kept), topic, batch)
+        topic.publish(flights.flight_outbox(kept), batch)
 
     parse = partial(flights.tracked_boards, airports=airports)
-    sinks = [publish, usage_sink(staging), quarantine_sink(staging, "flight", "queried_airport")]
+    sinks = [publish, usage_sink(staging), quarantine_sink(staging, "flight")]
     return follow_responses(responses, parse, sinks, seen_by(staging, "flight_producer"), run)
 
 
@@ -97,11 +97,11 @@ def usage_sink(staging: Staging) -> Handler:
     return lambda boards, batch: flights.record_usage(boards, staging.api_usage_tracker, batch)
 
 
-def quarantine_sink(staging: Staging, feed: str, place: str) -> Handler:
+def quarantine_sink(staging: Staging, feed: str) -> Handler:
     """A sink that sets refused responses aside."""
 
     def quarantine(parsed: DataFrame, batch: Batch) -> None:
-        staging.rejected_responses.append(rejected_responses(parsed, feed, place), batch)
+        staging.rejected_responses.append(rejected_responses(parsed, feed), batch)
 
     return quarantine
 
@@ -113,8 +113,3 @@ def _unseen(parsed: DataFrame, landed: DataFrame, seen: AppendTable) -> DataFram
     lowest, highest = landed.agg(F.min("response_id"), F.max("response_id")).first()
     nearby = seen.read().where(F.col("response_id").between(lowest, highest))
     return absent_rows(nearby, parsed, seen.spec.key)
-
-
-def _send(messages: DataFrame, topic: Topic, batch: Batch) -> None:
-    traced = messages.withColumnRenamed("response_id", "source_id")
-    topic.publish(traced, ["source_id", "entry_index"], batch)

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from windsock.feeds.messages import decode_readings
+from windsock.feeds.messages import FLIGHT_FIELDS, WEATHER_FIELDS, as_sent
 from windsock.functions.times import parse_time_text
 from windsock.plans.staging import import_flights, import_usage
-from windsock.schemas import ALERT, FLIGHT, READING, RESPONSE_ENTRY, USAGE, WINDOW, ddl
+from windsock.schemas import ALERT, FLIGHT, READING, RESPONSE_ENTRY, USAGE, WINDOW
 from windsock.sources.inputs import input_path, read_input, read_inputs, stream_input
 from windsock.sources.stores import Workspace
 from windsock.sources.topics import FolderTopic
@@ -27,7 +26,9 @@ def weather_producer_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         work.staging,
         StreamRun(work.checkpoint),
     ).awaitTermination()
-    return decode_readings(_published(topic)).select(*RESPONSE_ENTRY, *READING)
+    messages = as_sent(topic.table.read(), WEATHER_FIELDS)
+    timed = messages.withColumn("event_timestamp", parse_time_text("timestamp"))
+    return timed.select(*RESPONSE_ENTRY, *READING)
 
 
 def flight_producer_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +42,7 @@ def flight_producer_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         work.staging,
         StreamRun(work.checkpoint),
     ).awaitTermination()
-    sent = F.from_json(F.col("payload").cast("string"), ddl(dict.fromkeys(FLIGHT, "string")))
-    messages = _published(topic).withColumn("sent", sent).select(*RESPONSE_ENTRY, "sent.*")
+    messages = as_sent(topic.table.read(), FLIGHT_FIELDS).select(*RESPONSE_ENTRY, *FLIGHT)
     return messages.withColumn("fetched_at", parse_time_text("fetched_at"))
 
 
@@ -146,7 +146,3 @@ def stream_route_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _topic(spark: SparkSession, data_dir: str, feed: str) -> FolderTopic:
     return FolderTopic(spark, input_path(data_dir, f"{feed}_messages"))
-
-
-def _published(topic: FolderTopic) -> DataFrame:
-    return topic.table.read().withColumnRenamed("source_id", "response_id")

@@ -47,7 +47,9 @@ class StreamRun:
             writer = writer.trigger(processingTime=interval_text(self.interval))
         return writer.start(checkpointLocation=self.checkpoint)
 
-    def start_stateful(self, stream: DataFrame, handle: Handler, output_mode: str) -> StreamingQuery:
+    def start_stateful(
+        self, stream: DataFrame, handle: Handler, output_mode: str
+    ) -> StreamingQuery:
         """Like `start`, for a stream with aggregates in the state store.
 
         Their state advances only if a batch is computed in full, even one that the tables skip.

@@ -52,7 +52,8 @@ def maintain_windows(
     """
     sums = staging.upsert_table(WINDOW_PARTIALS)
     start = floor_to("event_timestamp", length)
-    keys = {"window_start": start, "window_end": shift(start, length), "event_date": utc_date(start)}
+    end = shift(start, length)
+    keys = {"window_start": start, "window_end": end, "event_date": utc_date(start)}
 
     def handle(messages: DataFrame, batch: Batch) -> None:
         readings = accepted(decode_readings(messages)).withColumns(keys)
@@ -100,6 +101,7 @@ def close_windows(
     def handle(rows: DataFrame, batch: Batch) -> None:
         bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
         windows = summarise(rows.where("window IS NOT NULL").withColumns(bounds), *_WINDOW_KEY)
+        dated = windows.withColumn("event_date", utc_date("window_start"))
         window_end = shift(floor_to("event_timestamp", length), length)
         missed = window_end <= _closed_through(rows.sparkSession, run.checkpoint, batch)
         refused = (
@@ -109,12 +111,13 @@ def close_windows(
         )
         concurrently(
             rows.sparkSession,
-            lambda: closed.append(windows.withColumn("event_date", utc_date("window_start")), batch),
+            lambda: closed.append(dated, batch),
             lambda: untimely.append(refused, batch),
         )
 
     # One query carries both outputs, so that they agree on where each batch ends.
-    return run.start_stateful(sums.unionByName(readings, allowMissingColumns=True), handle, "append")
+    both = sums.unionByName(readings, allowMissingColumns=True)
+    return run.start_stateful(both, handle, "append")
 
 
 def _closed_through(spark: SparkSession, checkpoint: str, batch: Batch) -> Column:
