@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -60,7 +61,10 @@ def utc_clock(instant: Column | str) -> Column:
 
 def iso_text(instant: Column | str) -> Column:
     """`instant` written like 2026-03-13T10:30:00.000000+00:00."""
-    return F.date_format(utc_clock(instant), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
+    # `date_format` would pass through the session zone, which skips an hour when its clocks change.
+    seconds = F.replace(utc_clock(floor_to(instant, SECOND)).cast("string"), F.lit(" "), F.lit("T"))
+    fraction = F.pmod(F.unix_micros(instant), F.lit(micros(SECOND))).cast("string")
+    return F.concat(seconds, F.lit("."), F.lpad(fraction, 6, "0"), F.lit("+00:00"))
 
 
 def day_of_week(day: Column | str) -> Column:

@@ -49,6 +49,9 @@ def _standardised(cities: DataFrame) -> Column:
 
 
 def _best_centres(points: DataFrame, count: int, groups: int, restarts: int) -> list[list[float]]:
+    distinct = points.select("features").distinct().take(groups + 1)
+    if len(distinct) <= groups:
+        return sorted(row.features for row in distinct)
     # Seeding samples each partition, so the layout is made to depend on nothing but the cities.
     partitions = count // _CITIES_PER_PARTITION + 1
     laid_out = points.repartition(partitions, "city").sortWithinPartitions("city")
