@@ -62,12 +62,17 @@ HUGE_ID = 2**62
 def awkward_inputs(seed: int = 7) -> dict[str, list]:
     """Rows for every input."""
     rng = random.Random(seed)
+    half_readable = response(-99, archive_body(time=["TBD", "2026-03-07T10:00"]), "archive")
     return {
         "weather_raw": [_reading(rng, id_) for id_ in _ids(rng, 300)],
         "flight_raw": [_flight(rng, id_) for id_ in _ids(rng, 300)],
-        "weather_messages": [message(id_, _weather_payload(rng)) for id_ in _ids(rng, 200)],
+        "weather_messages": [
+            message(id_, _weather_payload(rng), rng.choice(TIMES)) for id_ in _ids(rng, 200)
+        ],
         "flight_messages": [message(id_, _flight_payload(rng)) for id_ in _ids(rng, 400)],
-        "weather_responses": _with_copies([_weather_response(rng, id_) for id_ in _ids(rng, 90)]),
+        "weather_responses": _with_copies(
+            [half_readable, *(_weather_response(rng, id_) for id_ in _ids(rng, 90))]
+        ),
         "flight_responses": _with_copies([_board(rng, id_) for id_ in _ids(rng, 90)]),
         "api_usage_tracker": [
             (5, "skyfeed", "boards", date(2026, 2, 28), 3, 0, None),

@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": f"{scratch}/checkpoints",
             "spark.sql.warehouse.dir": f"{scratch}/catalog",

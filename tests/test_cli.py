@@ -79,6 +79,15 @@ def test_jobs_that_follow_staging(run, sample_dir, staging, tmp_path, capsys):
     assert listed and all("/weather_aggregates/version=1/" in line for line in listed)
 
 
+def test_flights_are_scored_with_a_model_from_an_earlier_run(run, spark, staging, tmp_path):
+    run("import-staging")
+    run("train-risk-model", until="2026-03-07", model=tmp_path / "model")
+    run("score-flights", since="2026-03-12", model=tmp_path / "model", output=tmp_path / "scored")
+    scored = spark.read.parquet(f"{tmp_path}/scored").where("risk > 0 AND risk < 1")
+    due = staging.flight_raw.read().where("scheduled_departure >= '2026-03-12T00:00:00Z'")
+    assert bag(scored, "id") == bag(due, "id") != {}
+
+
 def test_a_failed_audit_fails_the_command(run, spark, staging):
     import_readings(frame(spark, "weather_raw", [reading(1)]), staging.weather_raw)
     with pytest.raises(SystemExit, match="fact_weather_hourly: matches_staging"):

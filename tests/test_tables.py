@@ -57,6 +57,15 @@ def test_ids_are_unique_and_follow_load_and_order(spark, log):
     assert len(bag(log.read(), "id")) == 51
 
 
+def test_one_date_of_an_append_table_is_read_from_its_own_loads(spark, log):
+    for amount, day in enumerate([MONDAY, TUESDAY, MONDAY, TUESDAY, MONDAY]):
+        log.append(frame(spark, LOADED, [("x", day, amount)]))
+    monday = log.read(["2026-03-09", "2026-01-01"], version=4)
+    assert sorted(tuples(monday, "amount")) == [(0,), (2,)]
+    assert len(monday.inputFiles()) == 2
+    assert log.read(version=2).count() == 2
+
+
 def test_a_batch_is_taken_once_per_writer(totals):
     for batch in (Batch("a", 0), Batch("a", 0), Batch("b", 0), Batch("a", 1), Batch("a", 0)):
         add(totals, [("x", MONDAY, 1)], batch)

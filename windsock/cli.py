@@ -9,13 +9,15 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from windsock.feeds.weather import store_windows
 from windsock.functions.times import HOUR
+from windsock.models import cancellation_risk
 from windsock.models import queries as model_queries
 from windsock.operators.alerts import DEFAULT_RULES, AlertRule
 from windsock.operators.summaries import windowed_weather
@@ -26,6 +28,7 @@ from windsock.plans import warehouse as warehouse_jobs
 from windsock.quality import queries as quality_queries
 from windsock.quality.star_schema import integrity
 from windsock.reports import queries as report_queries
+from windsock.reports.operations import with_departure_weather
 from windsock.schemas import INPUTS
 from windsock.session import create_session
 from windsock.sources.inputs import read_files, read_input, stream_files
@@ -51,6 +54,12 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def instant(text: str) -> datetime:
+    """An ISO date or time, in UTC unless it names an offset."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def json_file(path: str) -> object:
     """The content of a local JSON file."""
     return json.loads(Path(path).read_text(encoding="utf-8"))
@@ -76,6 +85,9 @@ _OPTIONS = {
     "allowed_delay": (seconds, "seconds by which a reading may be late"),
     "days_back": (int, "days of history to keep before each fetch"),
     "rules": (rules_file, "JSON list of alert_type, measure, comparison and threshold"),
+    "model": (str, "folder of the stored model"),
+    "until": (instant, "ISO date or time before which flights are learnt from"),
+    "since": (instant, "ISO date or time from which flights are scored"),
     "url": (str, "JDBC URL of the database"),
     "table": (str, "name of the database table"),
     "properties": (json_file, "JSON file of connection properties, such as user and password"),
@@ -273,6 +285,20 @@ def route_cancellations(spark, *, topic, staging, checkpoint, every=None):
     boards.maintain_route_cancellations(topic, staging, run).awaitTermination()
 
 
+@job
+def train_risk_model(spark, *, airports, staging, until, model):
+    """Learn the risk of cancellation from the departures before a moment, and store the model."""
+    earlier = staging.flight_raw.read().where(F.col("scheduled_departure") < until)
+    cancellation_risk.train(_with_weather(earlier, airports, staging), model)
+
+
+@job
+def score_flights(spark, *, airports, staging, since, model, output=None):
+    """Score the departures from a moment on with a stored risk model."""
+    later = staging.flight_raw.read().where(F.col("scheduled_departure") >= since)
+    _emit(cancellation_risk.score(_with_weather(later, airports, staging), model), output)
+
+
 @job
 def publish_catalog(spark, *, staging, warehouse):
     """Expose the newest versions of the tables, and the views, in the session's catalog."""
@@ -347,6 +373,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _with_weather(flights: DataFrame, airports: str, staging: Staging) -> DataFrame:
+    tracked = read_files(staging.spark, airports, INPUTS["tracked_airports"])
+    shown = flights.select(*INPUTS["flight_raw"])
+    return with_departure_weather(shown, tracked, staging.weather_raw.read())
+
+
 def _emit(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

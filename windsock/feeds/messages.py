@@ -107,7 +107,7 @@ def decode(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
         if(tokens IS NULL, NULL, array(tokens.*)),
         token -> CASE WHEN token IS NULL THEN 'missing' WHEN is_variant_null(token) THEN 'null' END
     )""")
-    read = _read_payloads(spread(messages), fields)
+    read = _read_payloads(spread(messages, "msg_offset"), fields)
     return _convert_and_check(read, fields, states).drop("sent", "tokens")
 
 
@@ -180,23 +180,31 @@ def _read_payloads(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def _convert_and_check(rows: DataFrame, fields: Sequence[Field], states: Column) -> DataFrame:
     """Type the fields of `sent`. `states` lists per field whether it was 'missing' or 'null'."""
-    faults = [("malformed", "NULL", "malformed")]
-    for index, field in enumerate(fields):
-        label, was_null = f"'{field.name}'", f"states[{index}] <=> 'null'"
-        faults.append(("missing_key", label, f"states[{index}] = 'missing'"))
-        faults.append((field.bad_value_reason, label, f"{field.name} IS NULL AND NOT {was_null}"))
-        if field.required:
-            faults.append(("null_required", label, was_null))
-    faults.sort(key=lambda fault: REASONS.index(fault[0]))
-    reasons = " ".join(f"WHEN {test} THEN '{reason}'" for reason, _, test in faults)
-    labels = " ".join(f"WHEN {test} THEN {label}" for _, label, test in faults)
-
     values = {field.name: field.convert(f"sent.{field.name}") for field in fields}
     for name, data_type in rows.select("sent.*").dtypes:
         if data_type == "timestamp":
             values[name] = F.col(f"sent.{name}")
-    return (
-        evaluate_once(rows, malformed=F.col("sent").isNull(), states=states, **values)
-        .selectExpr("*", f"CASE {reasons} END AS reason", f"CASE {labels} END AS field_name")
-        .drop("malformed", "states")
+    reasons, names, tests = zip(*_faults(fields))
+    first_fault = " ".join(f"WHEN {test} THEN {index}" for index, test in enumerate(tests))
+    converted = rows.withColumns({**values, "states": states})
+    checked = evaluate_once(
+        converted, typed=F.struct(*values), fault=F.expr(f"CASE {first_fault} END")
+    )
+    return checked.select(
+        *rows.columns,
+        "typed.*",
+        F.get(F.lit(list(reasons)), "fault").alias("reason"),
+        F.get(F.lit(list(names)), "fault").alias("field_name"),
     )
+
+
+def _faults(fields: Sequence[Field]) -> list[tuple[str, str | None, str]]:
+    """The reason, field name and SQL test of every possible fault, in order of precedence."""
+    faults = [("malformed", None, "sent IS NULL")]
+    for index, field in enumerate(fields):
+        name, was_null = field.name, f"states[{index}] <=> 'null'"
+        faults.append(("missing_key", name, f"states[{index}] = 'missing'"))
+        faults.append((field.bad_value_reason, name, f"{name} IS NULL AND NOT {was_null}"))
+        if field.required:
+            faults.append(("null_required", name, was_null))
+    return sorted(faults, key=lambda fault: REASONS.index(fault[0]))

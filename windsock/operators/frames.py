@@ -30,8 +30,8 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumn("once", values).selectExpr("*", "inline(array(once))").drop("once")
 
 
-def spread(source: DataFrame) -> DataFrame:
-    """Deal a small source out evenly to all cores, for the parsing ahead.
+def spread(source: DataFrame, *unique: str) -> DataFrame:
+    """Deal a small source out to all cores for the parsing ahead, by a `unique` column if any.
 
     JSON compresses so well that a few row groups can hold minutes of work. A source with more
     partitions than cores balances itself and is not shuffled.
@@ -39,7 +39,7 @@ def spread(source: DataFrame) -> DataFrame:
     cores = source.sparkSession.sparkContext.defaultParallelism
     if source.isStreaming or source.rdd.getNumPartitions() > cores:
         return source
-    return source.repartition(cores)
+    return source.repartition(cores, *unique)
 
 
 @contextmanager

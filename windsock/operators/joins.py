@@ -10,12 +10,14 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windsock.functions.times import HOUR, floor_to, shift
+from windsock.functions.times import HOUR, MINUTE, floor_to, shift
 from windsock.operators.picks import last_per_key
 
+_MAX_SPLIT_MINUTES = 1000
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to an aggregate with one row per `key`. A null key matches a null key.
@@ -53,11 +55,13 @@ def as_of_join(
     """Give each row the last event of its key from `tolerance` before its time up to that time.
 
     The event comes as a struct column `event`, null if there is none. Among equal times the highest
-    `tie_break` wins. Rows and events are never paired up: their distinct times are sorted together
-    within short time buckets, and each row time visits the few buckets that its tolerance reaches.
+    `tie_break` wins. Rows and events are never paired up. Events are thinned out to those that can
+    be an answer and sorted together with the distinct row times, within short time buckets. Each
+    row time visits the few buckets that its tolerance reaches.
     """
     details = [name for name in events.columns if name not in (key, event_time)]
-    latest = last_per_key(events, [key, event_time], [tie_break]).select(
+    slotted = events.withColumn("slot", _slot(rows, row_time, event_time))
+    latest = last_per_key(slotted, [key, "slot"], [event_time, tie_break]).select(
         key,
         F.col(event_time).alias(row_time),
         floor_to(event_time, bucket).alias("bucket"),
@@ -85,3 +89,19 @@ def as_of_join(
         .agg(F.max("event").alias("event"))
     )
     return lookup(rows, matches, [key, row_time])
+
+
+def _slot(rows: DataFrame, row_time: str, event_time: str) -> Column:
+    """A value shared by events that no row time separates, so that only the last of them matters.
+
+    Timetables run on whole minutes, which leaves one event per key and minute. Within a minute that
+    some row time does fall inside, or in all minutes if very many do, each instant is its own slot.
+    """
+    minute = floor_to(row_time, MINUTE)
+    inside = rows.where(F.col(row_time) != minute).select(F.unix_seconds(minute)).distinct()
+    split_minutes = [row[0] for row in inside.take(_MAX_SPLIT_MINUTES + 1)]
+    if len(split_minutes) > _MAX_SPLIT_MINUTES:
+        return F.col(event_time)
+    start = floor_to(shift(event_time, -timedelta.resolution), MINUTE)
+    is_split = F.unix_seconds(start).isin(split_minutes)
+    return F.when(is_split, F.col(event_time)).otherwise(shift(start, MINUTE))

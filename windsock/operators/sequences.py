@@ -6,6 +6,7 @@ short slices of each key in parallel, and run the per-key window over one row pe
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -63,8 +64,17 @@ def gaps(events: DataFrame, key: Sequence[str], time: str, slot: timedelta) -> D
     )
 
 
+def balanced_slice_bits(events: DataFrame, position: str) -> int:
+    """The `slice_bits` that cut n events into about sqrt(n) slices of sqrt(n) events.
+
+    Positions may have gaps of any size, so their density is measured between two percentiles.
+    """
+    count, bounds = events.agg(F.count("*"), F.percentile_approx(position, [0.1, 0.9], 100)).first()
+    return ((bounds[1] - bounds[0]) // math.isqrt(count)).bit_length() if count > 3 else 0
+
+
 def value_runs(
-    events: DataFrame, key: str, position: str, value: str, slice_bits: int = 22
+    events: DataFrame, key: str, position: str, value: str, slice_bits: int
 ) -> DataFrame:
     """Longest runs of one `value` per key, in the order of the unique integer `position`.
 

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from windsock.feeds.messages import keyed_sightings
 from windsock.functions.times import utc_date
-from windsock.operators.sequences import value_runs
+from windsock.operators.sequences import balanced_slice_bits, value_runs
 
 
 def status_history(messages: DataFrame) -> DataFrame:
     """Each flight's statuses in order of arrival, one row per unbroken run of a status."""
     sightings = keyed_sightings(messages).select("dedup_key", "msg_offset", "status", "fetched_at")
-    return value_runs(sightings, "dedup_key", "msg_offset", "status").selectExpr(
+    slice_bits = balanced_slice_bits(messages, "msg_offset")
+    return value_runs(sightings, "dedup_key", "msg_offset", "status", slice_bits).selectExpr(
         "dedup_key",
         "run_no AS version_no",
         "status",

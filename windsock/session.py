@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default encoding, this one has row-group statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A micro-batch compiles more classes than the default cache holds, and the next needs them too.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site per expression slows the planning of every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

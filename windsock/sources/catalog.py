@@ -2,34 +2,39 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from windsock.schemas import ddl
-from windsock.sources.tables import UNPARTITIONED, AppendTable, State, Table
+from windsock.sources.scratch import is_scratch
+from windsock.sources.tables import UNPARTITIONED, State, Table, UpsertTable
 
-_SHOWS = "windsock.shows"
+_SOURCE = "windsock.source"
+_VERSION = "windsock.version"
+_TRIAL = "trial"
 
 
 def register(table: Table, namespace: str) -> None:
     """Create the catalog entry if it is missing, and point it at the table's newest version.
 
-    No data is copied. A table of the same name that something else created is left alone.
+    No data is copied. An entry that stands for another table is left alone, unless that was only a
+    trial in a scratch folder.
     """
     spark, state = table.spark, table.state()
     name = f"`{namespace}`.`{table.spec.name}`"
-    by_partition = bool(table.spec.partition_by) and not isinstance(table, AppendTable)
+    by_partition = isinstance(table, UpsertTable) and bool(table.spec.partition_by)
     location = table.path
-    if UNPARTITIONED in state.partition_versions and not isinstance(table, AppendTable):
-        location = table.location(state, UNPARTITIONED)
+    if UNPARTITIONED in state.partition_versions:
+        [location] = table.folders(state, [UNPARTITIONED])
 
+    shown_version = 0
     if spark.catalog.tableExists(name):
-        identity, version = _shown_version(table, name)
+        shown_version = _shown_version(table, name)
         spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
     else:
-        identity, version = state.identity, 0
         _create(table, name, location, by_partition)
     if by_partition:
-        _point_partitions(table, name, state, version if identity == state.identity else 0)
-    shows = quoted(f"{state.identity}:{state.version}")
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_SHOWS}' = {shows})")
+        _point_partitions(table, name, state, shown_version)
+    spark.sql(f"ALTER TABLE {name} SET {_properties(table, state.version)}")
     spark.catalog.refreshTable(name)
 
 
@@ -47,16 +52,26 @@ def _create(table: Table, name: str, location: str, by_partition: bool) -> None:
         layout = "OPTIONS (recursiveFileLookup = true)"
     table.spark.sql(
         f"CREATE TABLE {name} ({ddl(columns)}) USING parquet {layout} "
-        f"LOCATION {quoted(location)} TBLPROPERTIES ('{_SHOWS}' = ':0')"
+        f"LOCATION {quoted(location)} {_properties(table, 0)}"
     )
 
 
-def _shown_version(table: Table, name: str) -> tuple[str, int]:
+def _source(table: Table) -> str:
+    """A digest of the table's folder, since Spark hides properties that look like an address."""
+    return _TRIAL if is_scratch(table.path) else sha256(table.path.encode()).hexdigest()
+
+
+def _properties(table: Table, version: int) -> str:
+    return f"TBLPROPERTIES ('{_SOURCE}' = '{_source(table)}', '{_VERSION}' = {version})"
+
+
+def _shown_version(table: Table, name: str) -> int:
     properties = dict(table.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-    if _SHOWS not in properties:
+    if properties.get(_SOURCE) == _TRIAL:
+        return 0
+    if properties.get(_SOURCE) != _source(table):
         raise ValueError(f"The catalog has a table {name} that was not published from here.")
-    identity, version = properties[_SHOWS].split(":")
-    return identity, int(version)
+    return int(properties[_VERSION])
 
 
 def _point_partitions(table: Table, name: str, state: State, shown_version: int) -> None:
@@ -69,7 +84,7 @@ def _point_partitions(table: Table, name: str, state: State, shown_version: int)
 
     added = []
     for partition, version in state.partition_versions.items():
-        location = f"LOCATION {quoted(table.location(state, partition))}"
+        location = f"LOCATION {quoted(table.folders(state, [partition])[0])}"
         if partition not in listed:
             added.append(f"{clause(partition)} {location}")
         elif version > shown_version:

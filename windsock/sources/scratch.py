@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from uuid import uuid4
 
@@ -20,6 +21,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/windsock-{label}-{uuid4().hex}"
 
 
+def is_scratch(path: str) -> bool:
+    """Whether `path` lies in a folder that `scratch_folder` named."""
+    return re.search(r"/windsock-[\w-]+-[0-9a-f]{32}/", path) is not None
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 

@@ -16,6 +16,7 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import lru_cache
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -31,6 +32,7 @@ UNPARTITIONED = ""
 Order = Sequence[str] | None
 AS_GIVEN = None
 _COMMIT_ATTEMPTS = 10
+_CACHED_STATES = 4096
 
 
 class Batch(NamedTuple):
@@ -42,11 +44,15 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class State:
-    """What a version carries forward from all loads up to itself."""
+    """What a version carries forward from all loads up to itself.
+
+    `serial_floor` is the highest id of all earlier versions, `partition_versions` the last version
+    that wrote each partition, and `last_batches` the last batch number of each writer.
+    """
 
     version: int = 0
     identity: str = field(default_factory=lambda: uuid4().hex)
-    last_serial: int = 0
+    serial_floor: int = 0
     partition_versions: dict[str, int] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
 
@@ -54,6 +60,13 @@ class State:
         """Whether `batch` was loaded already."""
         return batch is not None and self.last_batches.get(batch.writer, -1) >= batch.number
 
+    def after_load(self, partitions: list[str], batch: Batch | None, serial_floor: int) -> State:
+        """The state of the next version, which wrote `partitions`."""
+        version = self.version + 1
+        partition_versions = self.partition_versions | dict.fromkeys(partitions, version)
+        last_batches = self.last_batches | dict([batch] if batch else [])
+        return State(version, self.identity, serial_floor, partition_versions, last_batches)
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -80,23 +93,19 @@ class Table(ABC):
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, path)
-        self._latest = State()
+        self._newest_known = 0
+        self._state_at = lru_cache(_CACHED_STATES)(self._load_state)
         self.path = self._folder.path
         self.on_commit: Callable[[Table], None] | None = None
 
     def state(self, version: int | None = None) -> State:
         """The state at `version`, by default the newest."""
-        known = self._latest
         if version is None:
-            version = known.version or max(self._versions(), default=0)
+            version = self._newest_known or max(self._versions(), default=0)
             while self._folder.exists(f"version={version + 1}"):
                 version += 1
-            self._latest = known = self.state(version)
-        if version == known.version:
-            return known
-        if version == 0:
-            return State()
-        return State(**json.loads(self._folder.read_text(f"version={version}/_state.json")))
+            self._newest_known = version
+        return self._state_at(version)
 
     def read(
         self, partitions: Collection[str] | None = None, version: int | None = None
@@ -116,8 +125,7 @@ class Table(ABC):
             nulls = ", ".join(f"cast(NULL AS {kind}) AS {name}" for name, kind in columns.items())
             return self.spark.sql(f"SELECT {nulls} LIMIT 0")
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        rows = reader.parquet(*(self.location(state, partition) for partition in wanted))
-        return rows.where(f"version <= {state.version}")
+        return reader.parquet(*self.folders(state, wanted)).where(f"version <= {state.version}")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` fall into: one short value per calendar date."""
@@ -136,10 +144,15 @@ class Table(ABC):
         return self.changes_since(min(t.state().last_batches.get(identity, 0) for t in derived))
 
     @abstractmethod
-    def location(self, state: State, partition: str) -> str:
-        """The folder, or pattern of folders, that holds a partition's rows."""
+    def folders(self, state: State, partitions: Collection[str]) -> list[str]:
+        """The folders that hold the rows of these stored partitions."""
+
+    def _load_state(self, version: int) -> State:
+        if version == 0:
+            return State()
+        return State(**json.loads(self._folder.read_text(f"version={version}/_state.json")))
 
-    def _partition_folder(self, version: int | str, partition: str) -> str:
+    def _partition_folder(self, version: int, partition: str) -> str:
         folder = f"{self.path}/version={version}"
         return f"{folder}/{self.spec.partition_by}={partition}" if partition else folder
 
@@ -162,38 +175,24 @@ class Table(ABC):
         """Store what `build` makes of the newest state, starting over if another load wins."""
         for _ in range(_COMMIT_ATTEMPTS):
             state = self.state()
-            if state.has(batch) or self._try_commit(
-                self._prepare(build(state), state, order), state, batch, allowed_partitions
-            ):
-                if self.on_commit:
-                    self.on_commit(self)
-                return
-        raise RuntimeError(f"Other writers kept committing to {self.path} first.")
-
-    def _try_commit(
-        self,
-        rows: DataFrame,
-        state: State,
-        batch: Batch | None,
-        allowed_partitions: Collection[str] | None,
-    ) -> bool:
-        draft = f"_draft-{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{draft}", partitionBy=self.spec.partition_by)
-        written = self._partitions_in(draft)
-        if allowed_partitions is not None and not set(written) <= set(allowed_partitions):
-            raise ValueError(f"A load of {self.path} would replace partitions it has not read.")
-        version = state.version + 1
-        following = State(
-            version=version,
-            identity=state.identity,
-            last_serial=max(state.last_serial, self._highest_serial(draft, written)),
-            partition_versions=state.partition_versions | dict.fromkeys(written, version),
-            last_batches=state.last_batches | dict([batch] if batch else []),
-        )
-        self._folder.create_text(f"{draft}/_state.json", json.dumps(asdict(following)))
-        return self._folder.rename_if_free(draft, f"version={version}")
-
-    def _prepare(self, rows: DataFrame, state: State, order: Order) -> DataFrame:
+            if state.has(batch):
+                break
+            draft, serial_floor = f"_draft-{uuid4().hex}", self._highest_serial(state)
+            rows = self._prepare(build(state), order, serial_floor)
+            rows.write.parquet(f"{self.path}/{draft}", partitionBy=self.spec.partition_by)
+            written = self._partitions_in(draft)
+            if allowed_partitions is not None and not set(written) <= set(allowed_partitions):
+                raise ValueError(f"A load of {self.path} would replace partitions it has not read.")
+            following = state.after_load(written, batch, serial_floor)
+            self._folder.create_text(f"{draft}/_state.json", json.dumps(asdict(following)))
+            if self._folder.rename_if_free(draft, f"version={following.version}"):
+                break
+        else:
+            raise RuntimeError(f"Other writers kept committing to {self.path} first.")
+        if self.on_commit:
+            self.on_commit(self)
+
+    def _prepare(self, rows: DataFrame, order: Order, serial_floor: int) -> DataFrame:
         """Fill in omitted columns, cluster the rows into files and number the new ones."""
         spec = self.spec
         clustering = [spec.partition_by] if spec.partition_by else []
@@ -206,18 +205,20 @@ class Table(ABC):
         values = {n: n if n in given else spec.defaults.get(n, "NULL") for n in spec.columns}
         if spec.serial:
             # Drawn in the task that writes the row, so a retried task cannot reuse another's ids.
-            fresh = f"{state.last_serial}L + 1 + monotonically_increasing_id()"
+            fresh = f"{serial_floor}L + 1 + monotonically_increasing_id()"
             values[spec.serial] = f"coalesce({values[spec.serial]}, {fresh})"
         return rows.selectExpr(
             *(f"cast({values[name]} AS {kind}) AS {name}" for name, kind in spec.columns.items())
         )
 
-    def _highest_serial(self, draft: str, written: list[str]) -> int:
-        if not (self.spec.serial and written):
-            return 0
+    def _highest_serial(self, state: State) -> int:
+        """Only the ids of the newest load are read; its state covers all loads before."""
+        newest = [name for name, last in state.partition_versions.items() if last == state.version]
+        if not (self.spec.serial and newest):
+            return state.serial_floor
         reader = self.spark.read.schema(f"{self.spec.serial} bigint")
-        stored = reader.parquet(f"{self.path}/{draft}/[^_]*", recursiveFileLookup=True)
-        return stored.agg(F.max(self.spec.serial)).first()[0] or 0
+        ids = reader.parquet(*(self._partition_folder(state.version, name) for name in newest))
+        return max(state.serial_floor, ids.agg(F.max(self.spec.serial)).first()[0] or 0)
 
 
 class AppendTable(Table):
@@ -240,8 +241,17 @@ class AppendTable(Table):
 
         self._commit(unseen, None, order)
 
-    def location(self, state: State, partition: str) -> str:
-        return self._partition_folder("*", partition)
+    def folders(self, state: State, partitions: Collection[str]) -> list[str]:
+        if len(partitions) == len(state.partition_versions):
+            return [self.path]
+        # Step back from load to load of each partition, so that older history costs nothing.
+        found = []
+        for partition in partitions:
+            version = state.partition_versions[partition]
+            while version:
+                found.append(self._partition_folder(version, partition))
+                version = self.state(version - 1).partition_versions.get(partition)
+        return found
 
 
 class UpsertTable(Table):
@@ -275,5 +285,5 @@ class UpsertTable(Table):
             if oldest_kept.partition_versions[partition] > version
         ]
 
-    def location(self, state: State, partition: str) -> str:
-        return self._partition_folder(state.partition_versions[partition], partition)
+    def folders(self, state: State, partitions: Collection[str]) -> list[str]:
+        return [self._partition_folder(state.partition_versions[name], name) for name in partitions]

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from windsock.feeds import flights, weather
 from windsock.feeds.responses import parse_boards, rejected_responses
+from windsock.functions.times import utc_date
 from windsock.operators.frames import cached, concurrently
 from windsock.operators.merge import absent_rows
 from windsock.schemas import TableSpec
@@ -19,7 +20,12 @@ from windsock.sources.tables import AppendTable, Batch
 from windsock.sources.topics import Topic
 from windsock.streaming.runner import Handler, StreamRun
 
-SEEN_RESPONSES = TableSpec("seen_responses", {"response_id": "bigint"}, key=("response_id",))
+SEEN_RESPONSES = TableSpec(
+    "seen_responses",
+    {"response_id": "bigint", "fetch_date": "date"},
+    key=("response_id",),
+    partition_by="fetch_date",
+)
 
 
 def publish_weather(
@@ -82,7 +88,7 @@ def follow_responses(
             return
         with cached(_unseen(parse(landed), landed, seen)) as fresh:
             concurrently(fresh.sparkSession, *(partial(sink, fresh, batch) for sink in sinks))
-            seen.append(fresh, batch)
+            seen.append(fresh.withColumn("fetch_date", utc_date("fetched_at")), batch)
 
     return run.start(responses, handle)
 
@@ -107,9 +113,10 @@ def quarantine_sink(staging: Staging, feed: str) -> Handler:
 
 
 def _unseen(parsed: DataFrame, landed: DataFrame, seen: AppendTable) -> DataFrame:
-    """Drop known responses. The batch's range of ids lets the scan skip most of `seen`."""
+    """Drop known responses, reading only the batch's fetch dates and range of ids from `seen`."""
     if not seen.state().version:
         return parsed
-    lowest, highest = landed.agg(F.min("response_id"), F.max("response_id")).first()
-    nearby = seen.read().where(F.col("response_id").between(lowest, highest))
+    dates = F.collect_set(utc_date("fetched_at").cast("string"))
+    lowest, highest, fetched = landed.agg(F.min("response_id"), F.max("response_id"), dates).first()
+    nearby = seen.read(fetched).where(F.col("response_id").between(lowest, highest))
     return absent_rows(nearby, parsed, seen.spec.key)

@@ -9,7 +9,7 @@ from windsock.functions.times import parse_time_text
 from windsock.plans.staging import import_flights, import_usage
 from windsock.schemas import ALERT, FLIGHT, READING, RESPONSE_ENTRY, USAGE, WINDOW
 from windsock.sources.inputs import input_path, read_input, read_inputs, stream_input
-from windsock.sources.stores import Workspace
+from windsock.sources.stores import Staging, Workspace
 from windsock.sources.topics import FolderTopic
 from windsock.streaming import alerts, boards, consumers, producers, windows
 from windsock.streaming.runner import StreamRun
@@ -91,10 +91,13 @@ def stream_weather_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_weather_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly windows that the watermark has closed, over the readings sent in time."""
-    work = Workspace(spark, "closed-windows")
-    topic = _topic(spark, data_dir, "weather")
-    windows.close_windows(topic, work.staging, StreamRun(work.checkpoint)).awaitTermination()
-    return work.staging.append_table(windows.CLOSED_WINDOWS).read().drop("event_date")
+    staging = _close_windows(spark, data_dir)
+    return staging.append_table(windows.CLOSED_WINDOWS).read().drop("event_date")
+
+
+def stream_untimely_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that the closed windows leave out, each with the reason."""
+    return _close_windows(spark, data_dir).append_table(windows.UNTIMELY_READINGS).read()
 
 
 def stream_weather_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,5 +147,12 @@ def stream_route_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.staging.upsert_table(boards.ROUTE_CANCELLATIONS).read()
 
 
+def _close_windows(spark: SparkSession, data_dir: str) -> Staging:
+    work = Workspace(spark, "closed-windows")
+    topic = _topic(spark, data_dir, "weather")
+    windows.close_windows(topic, work.staging, StreamRun(work.checkpoint)).awaitTermination()
+    return work.staging
+
+
 def _topic(spark: SparkSession, data_dir: str, feed: str) -> FolderTopic:
     return FolderTopic(spark, input_path(data_dir, f"{feed}_messages"))
