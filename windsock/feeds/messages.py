@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,10 @@ REASONS = ("malformed", "missing_key", "null_required", "bad_text", "bad_time",
 
 @dataclass(frozen=True)
 class Field:
-    """One key of a message. The key must be present even where its value may be null."""
+    """One key of a message, which must be present even where its value may be null.
+
+    A 'whole' number may have any size, while an 'int' must also fit 32 bits.
+    """
 
     name: str
     kind: Literal["text", "time", "number", "whole", "int"]
@@ -75,7 +78,7 @@ FLIGHT_FIELDS = (
 FEED_FIELDS = {"weather": WEATHER_FIELDS, "flight": FLIGHT_FIELDS}
 # The typed model of a reading allows no null, but knows nothing of the table's size limits.
 STRICT_WEATHER_FIELDS = tuple(
-    replace(field, kind=field.kind.replace("int", "whole"), max_length=None, required=True)
+    Field(field.name, "whole" if field.kind == "int" else field.kind, required=True)
     for field in WEATHER_FIELDS
 )
 
