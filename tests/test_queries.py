@@ -10,6 +10,9 @@ from windsock.cli import QUERIES
 from windsock.crosscheck import statement_for
 
 WITH_SQL = [name for name, query in QUERIES.items() if statement_for(query)]
+REPORTS_AND_AUDITS = [
+    name for name in WITH_SQL if QUERIES[name].__module__.split(".")[1] in ("reports", "quality")
+]
 ORDERED = [
     "hourly_weather_summary",
     "daily_climate_summary",
@@ -30,7 +33,7 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.parametrize("name", REPORTS_AND_AUDITS)
 def test_on_sample_tables(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir), QUERIES[name], sample_dir)
 

@@ -157,6 +157,17 @@ def test_flight_consumer(feed, staging, stop_at):
     assert inserted and None not in inserted.values()
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, feed, staging):
+    land(feed.dir, "flight_raw", [])
+    for third in range(3):
+        path = land(feed.dir, "flight_messages", feed.rows["flight_messages"][third::3])
+    topic, quarantine = FolderTopic(spark, path, bytes_per_batch=1), staging.rejected_messages("x")
+    consumers.ingest_flights(topic, staging.flight_raw, quarantine, feed.run).awaitTermination()
+    assert staging.flight_raw.state().version == 3
+    feed.check(staging.flight_raw.read(), queries.flight_consumer_upsert)
+    assert spark.conf.get("spark.sql.inMemoryColumnarStorage.compressed") == "true"
+
+
 def test_open_windows(feed, staging):
     def job():
         return windows.maintain_windows(feed.topic("weather_messages"), staging, feed.run)

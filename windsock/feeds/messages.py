@@ -115,11 +115,12 @@ def decode(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def validate(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Like `decode`, for rows that hold the fields as columns. The struct `sent` keeps those."""
+    """Like `decode`, for fields that are columns already. Refused rows keep those in `sent`."""
     names = [field.name for field in fields]
     states = F.array(*(F.expr(f"nvl2(sent.{name}, NULL, 'null')") for name in names))
     packed = rows.withColumn("sent", F.struct(*names)).drop(*names)
-    return _convert_and_check(packed, fields, states)
+    checked = _convert_and_check(packed, fields, states)
+    return checked.withColumn("sent", F.expr("if(reason IS NULL, NULL, sent)"))
 
 
 def accepted(checked: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ does so if it is under `spark.sql.autoBroadcastJoinThreshold`, and shuffles it o
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -50,7 +49,7 @@ def as_of_join(
     event_time: str,
     tie_break: str,
     tolerance: timedelta,
-    bucket: timedelta = HOUR,
+    bucket: timedelta = 4 * HOUR,
 ) -> DataFrame:
     """Give each row the last event of its key from `tolerance` before its time up to that time.
 
@@ -59,23 +58,22 @@ def as_of_join(
     be an answer and sorted together with the distinct row times, within short time buckets. Each
     row time visits the few buckets that its tolerance reaches.
     """
+
+    def bucket_of(time: Column | str) -> Column:
+        return F.floor(F.unix_seconds(time) / bucket.total_seconds())
+
     details = [name for name in events.columns if name not in (key, event_time)]
     slotted = events.withColumn("slot", _slot(rows, row_time, event_time))
     latest = last_per_key(slotted, [key, "slot"], [event_time, tie_break]).select(
         key,
         F.col(event_time).alias(row_time),
-        floor_to(event_time, bucket).alias("bucket"),
+        bucket_of(event_time).alias("bucket"),
         F.struct(event_time, *details).alias("event"),
         F.lit(False).alias("is_probe"),
     )
-    own_bucket = floor_to(row_time, bucket)
-    reach = [shift(own_bucket, -back * bucket) for back in range(math.ceil(tolerance / bucket) + 1)]
-    probes = (
-        rows.select(key, row_time)
-        .dropna()
-        .distinct()
-        .select("*", F.explode(F.array(*reach)).alias("bucket"), F.lit(True).alias("is_probe"))
-    )
+    reach = F.sequence(bucket_of(shift(row_time, -tolerance)), bucket_of(row_time))
+    times = rows.select(key, row_time).dropna().distinct()
+    probes = times.select("*", F.explode(reach).alias("bucket"), F.lit(True).alias("is_probe"))
     so_far = (
         Window.partitionBy(key, "bucket")
         .orderBy(row_time, "is_probe")

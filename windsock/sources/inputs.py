@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windsock.schemas import INPUTS, Columns, ddl
 
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+# A cluster that allocates executors on demand may have none yet when a stream starts.
+_FEWEST_CORES = 16
+
 
 def read_files(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read a Parquet file or folder with declared columns."""
@@ -13,14 +17,19 @@ def read_files(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, columns: Columns, files_per_batch: int | None = None
+    spark: SparkSession, path: str, columns: Columns, bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a Parquet file or folder tree as a stream, oldest files first."""
-    reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
-    # By default Spark passes over files that are a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Follow a Parquet file or folder tree as a stream, oldest files first.
+
+    A backlog is worked off in batches of `bytes_per_batch`, by default a few tasks' worth per core.
+    """
+    cores = max(spark.sparkContext.defaultParallelism, _FEWEST_CORES)
+    reader = spark.readStream.schema(ddl(columns)).options(
+        recursiveFileLookup=True,
+        maxBytesPerTrigger=bytes_per_batch or cores * _BATCH_BYTES_PER_CORE,
+        # By default Spark passes over files that are a week older than the newest it has seen.
+        maxFileAge="36500d",
+    )
     return reader.parquet(path)
 
 

@@ -56,17 +56,17 @@ class Topic(Protocol):
 class FolderTopic:
     """Parquet files that stand in for a topic. A repeated batch is published only once."""
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, bytes_per_batch: int | None = None):
         self.spark = spark
         self.path = path
-        self.files_per_batch = files_per_batch
+        self.bytes_per_batch = bytes_per_batch
         self.table = AppendTable(spark, path, FOLDER_TOPIC)
 
     def read(self) -> DataFrame:
         return read_files(self.spark, self.path, MESSAGE)
 
     def stream(self) -> DataFrame:
-        return stream_files(self.spark, self.path, MESSAGE, self.files_per_batch)
+        return stream_files(self.spark, self.path, MESSAGE, self.bytes_per_batch)
 
     def publish(self, outbox: Outbox, batch: Batch | None = None) -> None:
         messages = outbox.rows.orderBy(*outbox.order).withColumn("payload", outbox.payload)

@@ -37,6 +37,8 @@ class StreamRun:
         """
 
         def on_batch(rows: DataFrame, number: int) -> None:
+            # The session is the stream's own copy, and what it caches lives for just one batch.
+            rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(rows, Batch(query_id or self.checkpoint, number))
 
