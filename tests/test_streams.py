@@ -13,14 +13,22 @@ from tests.support import (
     assert_matches_sql,
     at,
     bag,
+    flight_payload,
     land,
     message,
     stopping_before_commit_of,
     tuples,
     weather_payload,
 )
-from windsock.feeds.messages import FLIGHT_FIELDS, WEATHER_FIELDS, as_sent
+from windsock.feeds.messages import (
+    FLIGHT_FIELDS,
+    WEATHER_FIELDS,
+    accepted,
+    as_sent,
+    decode_readings,
+)
 from windsock.functions.times import HOUR, parse_time_text
+from windsock.operators.summaries import windowed_weather
 from windsock.plans import queries as loads
 from windsock.plans.end_to_end import run_flight_feed, run_weather_feed
 from windsock.plans.staging import import_flights, import_usage
@@ -168,6 +176,16 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, feed, staging):
     assert spark.conf.get("spark.sql.inMemoryColumnarStorage.compressed") == "true"
 
 
+def test_a_new_topic_updates_flights_although_its_offsets_start_lower(spark, staging, tmp_path):
+    quarantine = staging.rejected_messages("flight")
+    for name, offset, status in (("old", 900, "Expected"), ("new", 1, "Canceled")):
+        sent = [message(offset, flight_payload(flight_number=name, status=status))]
+        topic = FolderTopic(spark, land(tmp_path / name, "flight_messages", sent))
+        run = StreamRun(f"{tmp_path}/{name}/checkpoint")
+        consumers.ingest_flights(topic, staging.flight_raw, quarantine, run).awaitTermination()
+    assert tuples(staging.flight_raw.read(), "flight_number", "status") == [("old", "Canceled")]
+
+
 def test_open_windows(feed, staging):
     def job():
         return windows.maintain_windows(feed.topic("weather_messages"), staging, feed.run)
@@ -176,6 +194,17 @@ def test_open_windows(feed, staging):
     feed.check(staging.weather_aggregates.read(), queries.stream_weather_aggregates)
 
 
+def test_overlapping_windows_from_a_stream_equal_those_from_a_batch(feed, staging):
+    def job():
+        topic = feed.topic("weather_messages")
+        return windows.maintain_windows(topic, staging, feed.run, 3 * HOUR, HOUR)
+
+    feed.drive(job, ["weather_messages"], stop_at="weather_window_partials")
+    readings = accepted(decode_readings(feed.read("weather_messages")))
+    expected = windowed_weather(readings, 3 * HOUR, HOUR)
+    assert bag(staging.weather_aggregates.read(), *expected.columns) == bag(expected)
+
+
 def test_current_conditions(feed, staging):
     def job():
         return boards.maintain_current_conditions(feed.topic("weather_messages"), staging, feed.run)

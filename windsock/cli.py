@@ -235,10 +235,10 @@ def fill_windows(spark, *, staging, length=HOUR, slide=None):
 
 
 @job
-def maintain_windows(spark, *, topic, staging, checkpoint, length=HOUR, every=None):
+def maintain_windows(spark, *, topic, staging, checkpoint, length=HOUR, slide=None, every=None):
     """Keep the window aggregates current from the weather topic."""
     run = StreamRun(checkpoint, every)
-    windows.maintain_windows(topic, staging, run, length).awaitTermination()
+    windows.maintain_windows(topic, staging, run, length, slide).awaitTermination()
 
 
 @job

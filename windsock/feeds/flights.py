@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,10 +79,21 @@ def record_usage(boards: DataFrame, table: UpsertTable, batch: Batch) -> None:
     )
 
 
-def arrival_order(position: str, entry: str | None = None) -> Column:
-    """A sighting's place in its feed: a topic offset, or a response and its entry."""
-    entry_column = F.col(entry) if entry else F.lit(0)
-    return F.struct(F.col(position).alias("position"), entry_column.alias("entry"))
+class Arrival(NamedTuple):
+    """A sighting's `place` in its `source`. Places of different sources cannot be compared."""
+
+    source: str
+    place: Column
+
+    @classmethod
+    def by_offset(cls, batch: Batch) -> Arrival:
+        """The order of the topic that the writer of `batch` consumes."""
+        return cls(batch.writer, F.expr("struct(msg_offset AS position, 0 AS entry)"))
+
+    @classmethod
+    def by_response(cls) -> Arrival:
+        """The order in which boards landed, and then that of their entries."""
+        return cls("responses", F.expr("struct(response_id AS position, entry_index AS entry)"))
 
 
 def with_staging_keys(flights: DataFrame) -> DataFrame:
@@ -89,18 +102,24 @@ def with_staging_keys(flights: DataFrame) -> DataFrame:
 
 
 def stage_sightings(
-    sightings: DataFrame, table: UpsertTable, arrival: Column, batch: Batch | None = None
+    sightings: DataFrame, table: UpsertTable, arrival: Arrival, batch: Batch | None = None
 ) -> None:
     """Merge valid sightings into the current-state table. They are read twice, so cache them.
 
     The dedup key fixes a flight's event date, so only the dates that the sightings name are read
-    and written. Feed a table from one source only, since `arrival` is compared across loads.
+    and written. Whatever another source stored counts as older than these sightings.
     """
-    events = with_staging_keys(sightings.select(*FLIGHT, arrival.alias("arrival")))
+    events = with_staging_keys(sightings.select(*FLIGHT, arrival.place.alias("arrival")))
+    same_source = F.col("seen_in") == arrival.source
+    comparable = {name: F.when(same_source, F.col(name)) for name in ("first_seen", "last_seen")}
+    stamps = {
+        "seen_in": F.lit(arrival.source),
+        "inserted_at": F.expr("if(id IS NULL, current_timestamp(), inserted_at)"),
+    }
 
     def merge(stored: DataFrame) -> DataFrame:
-        merged = upsert_partial(stored, events, "dedup_key", UPDATED_COLUMNS, "arrival")
-        inserted_at = F.expr("if(id IS NULL, current_timestamp(), inserted_at)")
-        return merged.withColumn("inserted_at", inserted_at)
+        known = stored.withColumns(comparable)
+        merged = upsert_partial(known, events, "dedup_key", UPDATED_COLUMNS, "arrival")
+        return merged.withColumns(stamps)
 
     table.update(merge, table.partitions_of(events), batch, order=["first_seen", "id"])

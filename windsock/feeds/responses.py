@@ -38,11 +38,6 @@ def succeeded() -> Column:
     return F.coalesce(F.col("http_status") < 400, F.lit(False))
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Keep one copy of each response that landed more than once."""
-    return responses.dropDuplicates(["response_id"])
-
-
 def parse_weather_responses(responses: DataFrame) -> DataFrame:
     """One row per response, with its `current` or `hourly` block and a `reason` if it is unusable.
 
@@ -60,7 +55,7 @@ def parse_weather_responses(responses: DataFrame) -> DataFrame:
         current=F.when(_is_complete_current(F.col("live")), F.col("live")),
         hourly=F.when(_is_complete_hourly(F.col("archive")), F.col("archive")),
     ).drop("live", "archive")
-    return _with_reason(blocks, F.col("current").isNotNull() | F.col("hourly").isNotNull())
+    return _judged_once(blocks, F.col("current").isNotNull() | F.col("hourly").isNotNull())
 
 
 def parse_boards(responses: DataFrame) -> DataFrame:
@@ -75,7 +70,7 @@ def parse_boards(responses: DataFrame) -> DataFrame:
     )
     boards = evaluate_once(parsed, flights=F.when(well_formed, listed)).drop("listed")
     boards = boards.withColumn("units", F.array_size("flights"))
-    return _with_reason(boards, F.col("flights").isNotNull())
+    return _judged_once(boards, F.col("flights").isNotNull())
 
 
 def with_tracked_places(parsed: DataFrame, places: DataFrame, place: str) -> DataFrame:
@@ -100,7 +95,8 @@ def rejected_responses(parsed: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def _with_reason(parsed: DataFrame, usable: Column) -> DataFrame:
+def _judged_once(parsed: DataFrame, usable: Column) -> DataFrame:
+    """Add the `reason`, and keep one copy of each response that landed more than once."""
     reason = (
         F.when(usable, None)
         .when(F.col("http_status").isNull(), "no_answer")
@@ -109,9 +105,8 @@ def _with_reason(parsed: DataFrame, usable: Column) -> DataFrame:
         .otherwise("wrong_shape")
     )
     # Only the quarantine needs a body from here on, so the others stay out of the shuffle.
-    return distinct_responses(
-        parsed.withColumns({"reason": reason, "body": F.when(~usable, F.col("body"))})
-    )
+    judged = parsed.withColumns({"reason": reason, "body": F.when(~usable, F.col("body"))})
+    return judged.dropDuplicates(["response_id"])
 
 
 def _current_block(value_type: str) -> Column:

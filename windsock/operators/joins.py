@@ -1,7 +1,7 @@
 """Lookup and as-of joins that stay balanced when one key holds much of the data.
 
 Lists and dimensions grow with the feeds, so no join in this library broadcasts one unchecked. Spark
-does so if it is under `spark.sql.autoBroadcastJoinThreshold`, and shuffles it otherwise.
+broadcasts a side that is under `spark.sql.autoBroadcastJoinThreshold`, and shuffles a larger one.
 """
 
 from __future__ import annotations

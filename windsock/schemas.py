@@ -68,6 +68,7 @@ WINDOW = {
     "max_windspeed": "double",
     "dominant_weathercode": "int",
 }
+WINDOW_KEY = ("city", "window_start", "window_end")
 ALERT = {
     "reading_id": "bigint",
     "city": "string",
@@ -135,6 +136,7 @@ FLIGHT_RAW = TableSpec(
     {
         **INPUTS["flight_raw"],
         "dedup_key": "string",
+        "seen_in": "string",
         "first_seen": _ARRIVAL,
         "last_seen": _ARRIVAL,
         "event_date": "date",
@@ -154,7 +156,7 @@ API_USAGE_TRACKER = TableSpec(
 WEATHER_AGGREGATES = TableSpec(
     "weather_aggregates",
     {"id": "bigint", **WINDOW, "inserted_at": "timestamp", "event_date": "date"},
-    key=("city", "window_start", "window_end"),
+    key=WINDOW_KEY,
     serial="id",
     partition_by="event_date",
     defaults=_INSERTED_NOW,

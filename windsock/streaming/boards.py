@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from windsock.feeds.flights import arrival_order, stage_sightings
+from windsock.feeds.flights import Arrival, stage_sightings
 from windsock.feeds.messages import accepted, decode_readings, decode_sightings
 from windsock.functions.flights import ROUTE, cancellation_rate, is_cancelled, summed_flight_counts
 from windsock.operators.frames import cached
@@ -74,7 +74,7 @@ def maintain_route_cancellations(topic: Topic, staging: Staging, run: StreamRun)
     def handle(messages: DataFrame, batch: Batch) -> None:
         valid = accepted(decode_sightings(messages))
         with cached(valid.select("msg_offset", *FLIGHT)) as sightings:
-            stage_sightings(sightings, flights, arrival_order("msg_offset"), batch)
+            stage_sightings(sightings, flights, Arrival.by_offset(batch), batch)
         changes = flights.changes_for(routes)
         routes.update(lambda stored: _recount(stored, changes), batch=changes.batch)
 

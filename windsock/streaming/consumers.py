@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from windsock.feeds.flights import arrival_order, stage_sightings
+from windsock.feeds.flights import Arrival, stage_sightings
 from windsock.feeds.messages import accepted, decode_readings, decode_sightings, rejected
 from windsock.feeds.weather import stage_readings
 from windsock.operators.frames import cached, concurrently
@@ -34,7 +34,7 @@ def ingest_flights(
     """Merge every valid sighting into `table`. The highest offset sets a flight's status."""
 
     def store(sightings: DataFrame, batch: Batch) -> None:
-        stage_sightings(sightings, table, arrival_order("msg_offset"), batch)
+        stage_sightings(sightings, table, Arrival.by_offset(batch), batch)
 
     return _consume(topic, decode_sightings, store, quarantine, run)
 

@@ -13,26 +13,31 @@ from windsock.feeds.messages import accepted, decode_readings
 from windsock.feeds.weather import store_windows
 from windsock.functions.times import HOUR, MINUTE, floor_to, interval_text, shift, utc_date
 from windsock.operators.frames import cached, concurrently
-from windsock.operators.summaries import PARTIAL_COLUMNS, add_partials, partials, summarise
-from windsock.schemas import READING, WEATHER_AGGREGATES, WINDOW, TableSpec
+from windsock.operators.summaries import (
+    PARTIAL_COLUMNS,
+    add_partials,
+    partials,
+    summarise,
+    window_partials,
+    with_window_bounds,
+)
+from windsock.schemas import READING, WINDOW, WINDOW_KEY, TableSpec
 from windsock.sources.files import Folder
 from windsock.sources.stores import Staging
 from windsock.sources.tables import Batch
 from windsock.sources.topics import Topic
 from windsock.streaming.runner import StreamRun
 
-_WINDOW_KEY = WEATHER_AGGREGATES.key
-
 WINDOW_PARTIALS = TableSpec(
     "weather_window_partials",
-    {**{name: WINDOW[name] for name in _WINDOW_KEY}, **PARTIAL_COLUMNS, "event_date": "date"},
-    key=(*_WINDOW_KEY, "weathercode"),
+    {**{name: WINDOW[name] for name in WINDOW_KEY}, **PARTIAL_COLUMNS, "event_date": "date"},
+    key=(*WINDOW_KEY, "weathercode"),
     partition_by="event_date",
 )
 CLOSED_WINDOWS = TableSpec(
     "closed_weather_windows",
     {**WINDOW, "reading_count": "bigint", "event_date": "date"},
-    key=_WINDOW_KEY,
+    key=WINDOW_KEY,
     partition_by="event_date",
 )
 UNTIMELY_READINGS = TableSpec(
@@ -43,7 +48,11 @@ UNTIMELY_READINGS = TableSpec(
 
 
 def maintain_windows(
-    topic: Topic, staging: Staging, run: StreamRun, length: timedelta = HOUR
+    topic: Topic,
+    staging: Staging,
+    run: StreamRun,
+    length: timedelta = HOUR,
+    slide: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep `weather_aggregates` current, correcting a window however late a reading comes.
 
@@ -51,20 +60,18 @@ def maintain_windows(
     table partitioned by date, of which each batch reads and writes only the dates it touches.
     """
     sums = staging.upsert_table(WINDOW_PARTIALS)
-    start = floor_to("event_timestamp", length)
-    end = shift(start, length)
-    keys = {"window_start": start, "window_end": end, "event_date": utc_date(start)}
+    keys = (*WINDOW_KEY, "event_date")
 
     def handle(messages: DataFrame, batch: Batch) -> None:
-        readings = accepted(decode_readings(messages)).withColumns(keys)
-        with cached(partials(readings, "city", *keys)) as arrived:
+        new = window_partials(accepted(decode_readings(messages)), length, slide)
+        with cached(new.withColumn("event_date", utc_date("window_start"))) as arrived:
             sums.update(
-                lambda stored: add_partials(stored.unionByName(arrived), "city", *keys),
+                lambda stored: add_partials(stored.unionByName(arrived), *keys),
                 sums.partitions_of(arrived),
                 batch,
             )
         changes = sums.changes_for(staging.weather_aggregates)
-        windows = summarise(changes.after(), *_WINDOW_KEY)
+        windows = summarise(changes.after(), *WINDOW_KEY)
         store_windows(windows, staging.weather_aggregates, changes.partitions, changes.batch)
 
     return run.start(topic.stream(), handle)
@@ -99,8 +106,7 @@ def close_windows(
     sums = partials(timely, "city", F.window("event_timestamp", interval_text(length)))
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        windows = summarise(rows.where("window IS NOT NULL").withColumns(bounds), *_WINDOW_KEY)
+        windows = summarise(with_window_bounds(rows.where("window IS NOT NULL")), *WINDOW_KEY)
         dated = windows.withColumn("event_date", utc_date("window_start"))
         window_end = shift(floor_to("event_timestamp", length), length)
         missed = window_end <= _closed_through(rows.sparkSession, run.checkpoint, batch)
