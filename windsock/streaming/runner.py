@@ -15,6 +15,13 @@ from windsock.sources.tables import Batch
 
 Handler = Callable[[DataFrame, Batch], None]
 
+# Set on the stream's own copy of the session. What it caches lives for one batch only, so that is
+# not worth compressing, and a small batch should not keep hundreds of near-empty partitions.
+_BATCH_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -37,8 +44,8 @@ class StreamRun:
         """
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            # The session is the stream's own copy, and what it caches lives for just one batch.
-            rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
+            for name, value in _BATCH_SETTINGS.items():
+                rows.sparkSession.conf.set(name, value)
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(rows, Batch(query_id or self.checkpoint, number))
 
