@@ -76,14 +76,13 @@ def bag(rows, *columns) -> Counter:
 
 
 def run_sql(data_dir: str, statement: str) -> list[dict]:
-    """The result of a DuckDB statement over the inputs of a data folder."""
+    """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUTS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return _as_dicts(pa.table(connection.sql(statement)))
 
 
