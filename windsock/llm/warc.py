@@ -6,6 +6,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import datetime, timezone
 from itertools import islice
 
@@ -139,20 +140,19 @@ def _list_records(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _uncompressed(content: bytes) -> Iterator[bytes]:
-    """A file in blocks. A broken gzip member is passed on as it is, up to the next member."""
+    """A file in blocks. Where a gzip member breaks off, its bytes up to the next come as they are."""
     if content.startswith(_RECORD_START):
         yield from (content[at : at + _BLOCK_BYTES] for at in range(0, len(content), _BLOCK_BYTES))
         return
     position = 0
     while position < len(content):
-        member = zlib.decompressobj(wbits=31)
-        try:
+        member, block_start = zlib.decompressobj(wbits=31), position
+        with suppress(zlib.error):
             while not member.eof and position < len(content):
-                block = content[position : position + _BLOCK_BYTES]
+                block_start, block = position, content[position : position + _BLOCK_BYTES]
                 yield member.decompress(block)
                 position += len(block) - len(member.unused_data)
-        except zlib.error:
-            following = content.find(_GZIP_START, position + 1)
-            following = len(content) if following < 0 else following
-            yield content[position:following]
-            position = following
+        if not member.eof:
+            following = content.find(_GZIP_START, block_start + 1)
+            position = len(content) if following < 0 else following
+            yield content[block_start:position]
