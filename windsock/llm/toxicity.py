@@ -37,7 +37,7 @@ class Tagger:
     def marginals(self, words: Words) -> np.ndarray:
         """Each word's probability of being toxic, given its whole text."""
         evidence = self.weights[_features(words)].sum(axis=0, dtype=np.float64)
-        pairs, _ = _forward_backward(evidence + _PRIOR_LOG_ODDS, self.transitions, _opens(words))
+        pairs, _ = forward_backward(evidence + _PRIOR_LOG_ODDS, self.transitions, _opens(words))
         return pairs[0, 1] + pairs[1, 1]
 
 
@@ -125,7 +125,7 @@ def _fit(texts: Sequence[str], spans: Sequence[Spans], penalty: float = 0.1) ->
         loss, slopes = penalty / 2 * np.sum(point**2), penalty * point
         for features, opens, tags, steps in examples:
             log_odds = weights[features].sum(axis=0) + _PRIOR_LOG_ODDS
-            pairs, log_total = _forward_backward(log_odds, transitions.reshape(2, 2), opens)
+            pairs, log_total = forward_backward(log_odds, transitions.reshape(2, 2), opens)
             loss += log_total - np.sum(log_odds * tags) - np.sum(transitions * steps)
             excess = pairs[0, 1] + pairs[1, 1] - tags
             for template in features:
@@ -151,7 +151,7 @@ def _tags(words: Words, spans: Sequence[Spans]) -> np.ndarray:
     return tags
 
 
-def _forward_backward(
+def forward_backward(
     log_odds: np.ndarray, transitions: np.ndarray, opens: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """P(tag before, tag) at each word as a 2 x 2 x n array, and the log of the total weight.
