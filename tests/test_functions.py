@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import random
 from datetime import date, datetime, timezone
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal, localcontext
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -45,6 +46,8 @@ def test_mean_rounds_halves_away_from_zero(spark):
         ([None], None),
         ([1e300, 1e300], 1e300),
         ([2_000_000.0, 1.0], 1_000_000.5),
+        ([1_000_000.97, 3.2], 500_002.09),
+        ([1e300, -1e300, 3.2], 1.07),
     ]
     assert spark_means(spark, [values for values, _ in cases]) == [mean for _, mean in cases]
 
@@ -62,6 +65,21 @@ def test_mean_is_exact_on_ties_with_many_decimals(spark):
     assert spark_means(spark, groups) == [decimal_mean(values) for values in groups]
 
 
+def test_mean_is_exact_at_any_size(spark):
+    rng = random.Random(2)
+
+    def value(digits: int) -> float:
+        return round(rng.uniform(-1, 1) * 10**digits, rng.choice([2, 2, 3, 12]))
+
+    groups = [[value(rng.randrange(5, 25)), value(2)] for _ in range(3000)]
+    groups += [[large, small, -large] for large, small in groups[:500]] + [[9.9e23] * 5000]
+    with localcontext(Context(prec=60)):
+        expected = [decimal_mean(values) for values in groups]
+    for found, exact in zip(spark_means(spark, groups), expected, strict=True):
+        # Where doubles have no hundredths, Java prints some with a digit more than Python does.
+        assert found == (exact if abs(exact) < 1e14 else pytest.approx(exact, rel=3e-16))
+
+
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.decimals(-500, 500, places=6), min_size=1), min_size=20, max_size=40))
 def test_partial_means_add_up(spark, groups):

@@ -12,8 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# No real measure comes near this size. Larger ones are summed as doubles and cannot overflow.
-_OUTSIZED = "1e6"
+# Decimals end near this size. Doubles beyond it lie 10^8 apart, and are summed as they are.
+_OUTSIZED = "1e24"
+_MILLION = 10**6
+_DIGIT_GROUP = 10**9
 _STEPS_PER_THOUSANDTH = "1e15"
 
 
@@ -54,6 +56,8 @@ class ExactMean:
         return {
             f"{self.column}_count": "bigint",
             f"{self.column}_thousandths": "bigint",
+            f"{self.column}_millions": "bigint",
+            f"{self.column}_quadrillions": "bigint",
             f"{self.column}_remainder": "double",
             f"{self.column}_outsized": "double",
         }
@@ -72,25 +76,47 @@ class ExactMean:
 
 
 def _sums(value: str) -> list[str]:
-    """Sum values as whole thousandths. Only one with more decimal places pays for a decimal."""
-    ordinary = f"abs({value}) < {_OUTSIZED}"
+    """Sum values in groups of nine digits, from thousandths up, so that no sum overflows.
+
+    Only a value with more than three decimal places, or of a million or more, pays for a decimal.
+    """
+    decimal = f"cast({value} AS decimal(36, 12))"
+
+    def total(of_small: str, of_large: str) -> str:
+        large = f"if(abs({value}) < {_OUTSIZED}, {of_large}, NULL)"
+        return f"sum(if(abs({value}) < {_MILLION}, {of_small}, {large}))"
+
     thousandths = f"bigint(rint(({value}) * 1000))"
-    has_remainder = f"{ordinary} AND rint(({value}) * 1000) / 1000 != ({value})"
+    has_remainder = f"rint(({value}) * 1000) / 1000 != ({value})"
     remainder = f"double(cast({value} AS decimal(25, 18)) * 1000 - {thousandths})"
     return [
         f"count({value})",
-        f"sum(if({ordinary}, {thousandths}, NULL))",
-        f"sum(if({has_remainder}, rint({remainder} * {_STEPS_PER_THOUSANDTH}), NULL))",
-        f"sum(if({ordinary}, NULL, {value}))",
+        total(thousandths, f"bigint({decimal} % {_MILLION} * 1000)"),
+        total("NULL", f"({decimal} div {_MILLION}) % {_DIGIT_GROUP}"),
+        total("NULL", f"{decimal} div {_MILLION * _DIGIT_GROUP}"),
+        total(
+            f"if({has_remainder}, rint({remainder} * {_STEPS_PER_THOUSANDTH}), NULL)",
+            f"rint(double({decimal} % 0.001 * 1000) * {_STEPS_PER_THOUSANDTH})",
+        ),
+        f"sum(if(abs({value}) < {_OUTSIZED}, NULL, {value}))",
     ]
 
 
-def _mean(count: str, thousandths: str, remainder: str, outsized: str) -> str:
+def _mean(
+    count: str, thousandths: str, millions: str, quadrillions: str, remainder: str, outsized: str
+) -> str:
     """Divide in integers. Ties fall on whole thousandths, so the total can be cut to those."""
     carry = f"coalesce({remainder}, 0) / {_STEPS_PER_THOUSANDTH}"
-    total_plus_half = f"""{thousandths} + if(
-        {thousandths} + {carry} < 0, ceil({carry}) - {count} * 5, floor({carry}) + {count} * 5
+
+    def plus_half(total: str) -> str:
+        away = f"ceil({carry}) - {count} * 5, floor({carry}) + {count} * 5"
+        return f"({total} + if({total} + {carry} < 0, {away}))"
+
+    upper = f"cast({quadrillions} AS decimal(38, 0)) * {_DIGIT_GROUP} + {millions}"
+    wide = plus_half(f"({upper}) * {_DIGIT_GROUP} + {thousandths}")
+    exact = f"""if(
+        {millions} IS NULL,
+        ({plus_half(thousandths)} div nullif({count} * 10, 0)) / 100,
+        double(({wide} - {wide} % ({count} * 10)) / ({count} * 1000))
     )"""
-    exact = f"(({total_plus_half}) div nullif({count} * 10, 0)) / 100"
-    approximate = f"round((coalesce({thousandths}, 0) / 1000 + {outsized}) / {count}, 2)"
-    return f"if({outsized} IS NULL, {exact}, {approximate})"
+    return f"(coalesce({exact}, 0) + coalesce({outsized}, 0) / nullif({count}, 0))"
