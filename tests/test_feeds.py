@@ -48,6 +48,9 @@ def test_weather_message_faults(spark):
         (whole + b" x", "malformed", None),
         (whole + whole, "malformed", None),
         (whole + b"," + whole, "malformed", None),
+        (whole + b",null]} junk", "malformed", None),
+        (whole + b',null],"x":[0', "malformed", None),
+        (whole + b'],"items":[' + whole, "malformed", None),
         (b"[" + whole + b"]", "malformed", None),
         (whole.replace(b'"', b"'"), "malformed", None),
         (whole.replace(b"Aru", b"\xe9ru"), "malformed", None),
@@ -135,6 +138,11 @@ def test_weather_response_faults(spark):
     assert in_order(parsed, "response_id", "reason", "body") == expected
 
 
+def test_a_board_cannot_hide_trailing_text(spark):
+    landed = frame(spark, "flight_responses", [response(1, "{},null]} <html>"), response(2, "{}")])
+    assert in_order(parse_boards(landed), "response_id", "reason") == [("malformed",), (None,)]
+
+
 def test_board_faults_and_units(spark):
     cases = [
         ({}, None, 0),

@@ -7,6 +7,8 @@ is slower, so callers parse into plain types first and use variants only for row
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ _STRICT = {
 }
 _NUMBER = r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?"
 _INT_RANGE = (-(2**31), 2**31 - 1)
+# A key that no sender can know.
+_SEAL = f"seal_{token_hex(8)}"
 
 
 def utf8_text(data: Column) -> Column:
@@ -28,14 +32,17 @@ def parse_object(text: Column, fields: str) -> Column:
     """Parse `text` into a struct of `fields`; null unless it is one JSON object that fits them.
 
     The text is parsed as the first item of a list of two, which turns anything that trails the
-    object into a syntax error or a surplus item.
+    object into a syntax error or a surplus item. The list and its second item bear a secret key,
+    so a text can neither close the list itself nor open another in its place.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items array<struct<{fields}>>, unparsed string", _STRICT)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<{fields}, {_SEAL}: boolean>>, unparsed string"
+    parsed = F.from_json(wrapped, schema, _STRICT)
 
     def first_item(result: Column) -> Column:
-        complete = result["unparsed"].isNull() & (F.array_size(result["items"]) == 2)
-        return F.when(complete, F.get(result["items"], 0))
+        items = result[_SEAL]
+        complete = result["unparsed"].isNull() & F.get(items, 1)[_SEAL]
+        return F.when(complete, F.get(items, 0).dropFields(_SEAL))
 
     return F.get(F.transform(F.array(parsed), first_item), 0)
 
