@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from tests.support import at, bag, dicts, frame, reading, tuples
 from windsock.feeds.messages import keyed_sightings
 from windsock.models import cancellation_risk, queries, temperature_forecast
 from windsock.models.climate_clusters import cluster_cities
+from windsock.operators.frames import kept
 from windsock.reports.queries import approx_city_percentiles
 from windsock.reports.sightings import distinct_flights
 from windsock.reports.weather import city_percentiles
@@ -137,6 +139,26 @@ def test_forecast_needs_both_earlier_hours_and_no_training_rows(spark):
     assert np.isfinite(list(temperature_forecast.train(examples).values())).all()
 
 
+def test_a_large_change_of_temperature_is_learnt_as_it_is(spark):
+    rows = [reading(n, time=f"03-08 0{n}:30", temperature=35.0 * n * n) for n in range(3)]
+    examples = temperature_forecast.hourly_examples(frame(spark, "weather_raw", rows))
+    assert tuples(examples, "last_change", "change") == [(35.0, 105.0)]
+
+
+def test_both_iterative_fits_run_on_all_cores(spark, tmp_path):
+    partitions = []
+
+    def noting(rows):
+        partitions.append(rows.select("*").rdd.getNumPartitions())
+        return kept(rows)
+
+    with mock.patch.object(cancellation_risk, "kept", noting):
+        cancellation_risk.train(frame(spark, DEPARTURE, [("Quill", 3, 1.0)]), f"{tmp_path}/model")
+    with mock.patch("windsock.models.climate_clusters.kept", noting):
+        cluster_cities(frame(spark, "weather_raw", [reading(1, temperature=1.0, windspeed=2.0)]))
+    assert partitions == [spark.sparkContext.defaultParallelism] * 2
+
+
 def test_clusters_are_tight_and_repeatable(spark, large_sample_dir):
     result = queries.city_climate_clusters(spark, large_sample_dir)
     cities = result.toPandas()

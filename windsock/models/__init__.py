@@ -1 +1 @@
-"""Models trained with MLlib on the staged history."""
+"""Models trained on the staged history."""

@@ -1,62 +1,91 @@
 """How likely a departure is to be cancelled, given its airline and the weather at its origin.
 
 Both functions take the rows of `reports.operations.with_departure_weather`, whose readings are
-never later than the departure.
+never later than the departure. The model is a logistic regression with one effect per feature
+value. MLlib's adds floats in the order in which tasks finish, so two fits on several partitions
+differ. This one adds decimals, and gives the same model on any layout.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import json
+import math
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windsock.functions.flights import is_cancelled
-from windsock.operators.frames import cached
+from windsock.operators.frames import constants, kept
+from windsock.sources.files import Folder
 
-# Each feature has a bounded set of values, and null where it is unknown.
+# Each feature is a number from 0 up to below its size. An unknown value has a number of its own.
 _FEATURES = {
-    "airline_bucket": "pmod(xxhash64(upper(trim(coalesce(airline, '')))), 4096)",
-    "condition": "if(weathercode BETWEEN 0 AND 99, weathercode, NULL)",
-    "wind_band": "width_bucket(windspeed, 0, 80, 8)",
+    "airline_bucket": ("pmod(xxhash64(upper(trim(coalesce(airline, '')))), 4096)", 4096),
+    "condition": ("if(weathercode BETWEEN 0 AND 99, weathercode, 100)", 101),
+    "wind_band": ("coalesce(width_bucket(windspeed, 0, 80, 8), 10)", 11),
 }
-_WIDTH = 2**14
 # Shrinks the effect of a value seen on few flights towards none. It fades as flights add up.
 _PRIOR_STRENGTH = 8.0
+_MAX_SWEEPS = 25
+_SETTLED_STEP = 0.02
+
+
+@dataclass
+class _Model:
+    base: float
+    effects: dict[str, list[float]]
+
+    def risk(self) -> Column:
+        terms = (F.get(constants(values, "double"), name) for name, values in self.effects.items())
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.base))))
 
 
 def train(departures: DataFrame, path: str) -> None:
-    """Fit a logistic regression and store it at `path`, which must be new.
+    """Fit the model and store it in the folder `path`, which must be new.
 
-    Flights are counted per combination of features and outcome in one pass. The optimiser then
-    iterates over those weighted cells, whose number does not grow with the flights.
+    Flights are counted per combination of features in one pass. The fit then iterates over those
+    cells, spread over all cores, whose number does not grow with the flights.
     """
-    cells = (
-        _with_features(departures)
-        .groupBy(*_FEATURES, is_cancelled().cast("double").alias("label"))
-        .agg(F.count("*").cast("double").alias("weight"))
-    )
-    # Half a flight of either outcome keeps the fit defined on a history without any cancellation.
-    prior = departures.sparkSession.sql("VALUES (0D, 0.5D), (1D, 0.5D) AS prior (label, weight)")
-    smoothed = cells.unionByName(prior, allowMissingColumns=True)
-    with cached(smoothed.orderBy(*_FEATURES, "label").coalesce(1)) as training:
-        flights = training.agg(F.sum("weight")).first()[0]
-        hasher = FeatureHasher(inputCols=[*_FEATURES], outputCol="features", numFeatures=_WIDTH)
-        regression = LogisticRegression(
-            weightCol="weight", regParam=_PRIOR_STRENGTH / flights, standardization=False
-        )
-        Pipeline(stages=[hasher, regression]).fit(training).save(path)
+    spark = departures.sparkSession
+    counted = _with_features(departures).groupBy(*_FEATURES)
+    cells = counted.agg(F.count("*").alias("flights"), F.count_if(is_cancelled()).alias("cancelled"))
+    with kept(cells.repartition(spark.sparkContext.defaultParallelism)) as cells:
+        flights, cancelled = (n or 0 for n in cells.agg(F.sum("flights"), F.sum("cancelled")).first())
+        # Half a flight of either outcome keeps this finite on a history without any cancellation.
+        base = math.log((cancelled + 0.5) / (flights - cancelled + 0.5))
+        model = _Model(base, {name: [0.0] * size for name, (_, size) in _FEATURES.items()})
+        for _ in range(_MAX_SWEEPS if 0 < cancelled < flights else 0):
+            if max([_improve(model, name, cells) for name in _FEATURES]) < _SETTLED_STEP:
+                break
+    Folder(spark, path).create_text("model.json", json.dumps(asdict(model)))
 
 
 def score(departures: DataFrame, path: str) -> DataFrame:
     """Add `risk`, from 0 to 1, with the model stored at `path`. Unseen values have no effect."""
-    scored = PipelineModel.load(path).transform(_with_features(departures))
-    risk = F.round(vector_to_array("probability")[1], 6)
-    return scored.select(*departures.columns, risk.alias("risk"))
+    model = _Model(**json.loads(Folder(departures.sparkSession, path).read_text("model.json")))
+    risk = F.round(model.risk(), 6).alias("risk")
+    return _with_features(departures).select(*departures.columns, risk)
+
+
+def _improve(model: _Model, feature: str, cells: DataFrame) -> float:
+    """Take a damped Newton step in every effect of one feature, and return the largest."""
+    terms = ("cancelled - flights * risk", "flights * risk * (1 - risk)")
+    sums = (F.expr(f"double(sum(cast({term} AS decimal(28, 9))))") for term in terms)
+    slopes = cells.withColumn("risk", model.risk()).groupBy(feature).agg(*sums).collect()
+    effects = model.effects[feature]
+    steps = {
+        value: math.tanh((slope - _PRIOR_STRENGTH * effects[value]) / (curve + _PRIOR_STRENGTH))
+        for value, slope, curve in slopes
+    }
+    # What all values have in common belongs in the base, where the prior does not pull at it.
+    common = math.fsum(effects[value] + step for value, step in steps.items()) / len(steps)
+    model.base += common
+    for value, step in steps.items():
+        effects[value] += step - common
+    return max(map(abs, steps.values()))
 
 
 def _with_features(departures: DataFrame) -> DataFrame:
-    categories = (f"string({value}) AS {name}" for name, value in _FEATURES.items())
-    return departures.selectExpr("*", *categories)
+    numbers = (f"int({value}) AS {name}" for name, (value, _) in _FEATURES.items())
+    return departures.selectExpr("*", *numbers)

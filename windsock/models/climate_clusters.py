@@ -1,62 +1,75 @@
-"""Groups of cities with similar temperature and wind, so that each is compared with its peers."""
+"""Groups of cities with similar temperature and wind, so that each is compared with its peers.
 
-from __future__ import annotations
+This is k-means. MLlib's draws its seeds per partition, so its groups change with the layout. Here
+seeds are drawn by hash and centres are exact decimal means, which no layout can change.
+"""
 
-from functools import partial
+from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windsock.functions.means import exact_mean
-from windsock.operators.frames import cached, concurrently
+from windsock.operators.frames import constants, kept
 from windsock.sources.scratch import materialize
 
 _MEANS = ("mean_temperature", "mean_windspeed")
-_CITIES_PER_PARTITION = 200_000
-
+_SEED_CANDIDATES = 256
+_SEED_DRAWS = 200
+_MAX_PASSES = 100
+_SETTLED_MOVE = 0.003
 
-def cluster_cities(readings: DataFrame, groups: int = 5, restarts: int = 4) -> DataFrame:
-    """Give each city that has both means a `cluster_id`, numbered from the coldest group up.
 
-    K-means runs on the standardised means from several seeds, and the tightest result is kept.
-    """
+def cluster_cities(readings: DataFrame, groups: int = 5) -> DataFrame:
+    """Give each city that has both means a `cluster_id`, numbered from the coldest group up."""
     means = readings.groupBy("city").agg(
         exact_mean("temperature").alias("mean_temperature"),
         exact_mean("windspeed").alias("mean_windspeed"),
     )
     cities = materialize(means.dropna(), "city-means")
-    count = cities.count()
-    if count == 0:
+    if cities.isEmpty():
         return cities.withColumn("cluster_id", F.lit(0))
-    points = cities.withColumn("features", _standardised(cities))
-    centres = _best_centres(points, count, groups, restarts)
-    distances = F.array(
-        *(F.hypot(F.col("features")[0] - x, F.col("features")[1] - y) for x, y in centres)
-    )
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return points.select(*cities.columns, nearest.cast("int").alias("cluster_id"))
+    points = cities.withColumns(dict(zip("xy", _standardised(cities))))
+    cores = readings.sparkSession.sparkContext.defaultParallelism
+    with kept(points.select("x", "y").repartition(cores)) as spread:
+        centres = _settle(spread, _seeds(spread, groups))
+    return points.select(*cities.columns, _nearest(centres).alias("cluster_id"))
 
 
-def _standardised(cities: DataFrame) -> Column:
+def _standardised(cities: DataFrame) -> list[Column]:
     moments = cities.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in _MEANS)).first()
     scaled = []
     for name, (mean, deviation) in zip(_MEANS, moments):
         mean, deviation = round(mean, 6), round(deviation, 6)
         scaled.append((F.col(name) - mean) / deviation if deviation else F.lit(0.0))
-    return F.array(*scaled)
-
-
-def _best_centres(points: DataFrame, count: int, groups: int, restarts: int) -> list[list[float]]:
-    distinct = points.select("features").distinct().take(groups + 1)
-    if len(distinct) <= groups:
-        return sorted(row.features for row in distinct)
-    # Seeding samples each partition, so the layout is made to depend on nothing but the cities.
-    partitions = count // _CITIES_PER_PARTITION + 1
-    laid_out = points.repartition(partitions, "city").sortWithinPartitions("city")
-    with cached(laid_out.select(array_to_vector("features").alias("features"))) as features:
-        fits = (KMeans(k=groups, seed=seed, maxIter=100, tol=0.003).fit for seed in range(restarts))
-        models = concurrently(points.sparkSession, *(partial(fit, features) for fit in fits))
-    best = min(models, key=lambda model: round(model.summary.trainingCost / count, 8))
-    return sorted(centre.round(8).tolist() for centre in best.clusterCenters())
+    return scaled
+
+
+def _seeds(points: DataFrame, groups: int) -> np.ndarray:
+    """Of many draws from the first points in hash order, the one that leaves those closest."""
+    first = points.distinct().orderBy(F.xxhash64("x", "y")).take(_SEED_CANDIDATES)
+    candidates, random = np.array(first), np.random.default_rng(0)
+    distances = ((candidates[:, None] - candidates) ** 2).sum(axis=2)
+    draws = (random.permutation(len(candidates))[:groups] for _ in range(_SEED_DRAWS))
+    return candidates[min(draws, key=lambda draw: distances[draw].min(axis=0).sum())]
+
+
+def _settle(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Move each centre to the mean of its points, one aggregate per pass, until they all rest."""
+    means = [F.avg(F.col(axis).cast("decimal(20, 9)")).cast("double") for axis in "xy"]
+    for _ in range(_MAX_PASSES):
+        before = centres.copy()
+        for group, *centre in points.groupBy(_nearest(before)).agg(*means).collect():
+            centres[group] = centre
+        if np.abs(centres - before).max() <= _SETTLED_MOVE:
+            break
+    return np.array(sorted(centres.tolist()))
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    distances = F.zip_with(
+        *(constants(axis, "double") for axis in centres.T.tolist()),
+        lambda x, y: F.hypot(F.col("x") - x, F.col("y") - y),
+    )
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

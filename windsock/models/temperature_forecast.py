@@ -18,8 +18,6 @@ from windsock.functions.means import exact_mean
 from windsock.functions.times import HOUR, hour_of_day, shift, utc_hour
 
 FEATURES = ("last_change", "usual_change", "usual_last_change")
-# A larger change within an hour is a sensor fault, and must not dominate a least-squares fit.
-_PLAUSIBLE_CHANGE = 20.0
 
 
 def hourly_examples(readings: DataFrame) -> DataFrame:
@@ -38,8 +36,8 @@ def hourly_examples(readings: DataFrame) -> DataFrame:
     steps = means.withColumns(
         {
             "previous_temperature": previous,
-            "change": _plausible(F.col("actual_temperature") - previous),
-            "last_change": _plausible(previous - before_that),
+            "change": F.col("actual_temperature") - previous,
+            "last_change": previous - before_that,
             "unbroken": F.lag("hour", 2).over(in_order) == shift("hour", -2 * HOUR),
         }
     )
@@ -70,7 +68,3 @@ def forecast(examples: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     change = sum(F.col(name) * weight for name, weight in weights.items())
     predicted = (F.col("previous_temperature") + change).alias("predicted_temperature")
     return examples.select("city", "hour", "actual_temperature", "previous_temperature", predicted)
-
-
-def _plausible(change: Column) -> Column:
-    return F.greatest(F.least(change, F.lit(_PLAUSIBLE_CHANGE)), F.lit(-_PLAUSIBLE_CHANGE))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -42,17 +43,31 @@ def spread(source: DataFrame, *unique: str) -> DataFrame:
     return source.repartition(cores, *unique)
 
 
+def constants(values: Iterable[float], data_type: str) -> Column:
+    """A literal array of numbers. Unlike `lit`, it takes one call to Spark however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{data_type}>")
+
+
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute `rows` and keep them for several actions. Lost blocks are rebuilt from lineage."""
+def kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` from the first action on them to the last. Lost blocks are rebuilt from lineage."""
+    # Without this, adaptive execution may neither split nor join the partitions of a cached plan.
+    rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
     rows.persist()
     try:
-        rows.count()
         yield rows
     finally:
         rows.unpersist()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `kept`, but computes `rows` first, so that concurrent actions do not each do so."""
+    with kept(rows):
+        rows.count()
+        yield rows
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side. All finish before the first failure is raised."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from windsock.functions.times import HOUR, MINUTE, floor_to, shift
 from windsock.operators.picks import last_per_key
-
-_MAX_SPLIT_MINUTES = 1000
+from windsock.sources.scratch import materialize
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -63,7 +62,7 @@ def as_of_join(
         return F.floor(F.unix_seconds(time) / bucket.total_seconds())
 
     details = [name for name in events.columns if name not in (key, event_time)]
-    slotted = events.withColumn("slot", _slot(rows, row_time, event_time))
+    slotted = _with_slots(events, rows, key, row_time, event_time)
     latest = last_per_key(slotted, [key, "slot"], [event_time, tie_break]).select(
         key,
         F.col(event_time).alias(row_time),
@@ -89,17 +88,21 @@ def as_of_join(
     return lookup(rows, matches, [key, row_time])
 
 
-def _slot(rows: DataFrame, row_time: str, event_time: str) -> Column:
-    """A value shared by events that no row time separates, so that only the last of them matters.
+def _with_slots(
+    events: DataFrame, rows: DataFrame, key: str, row_time: str, event_time: str
+) -> DataFrame:
+    """Add a `slot` shared by events that no row time separates, so that only the last one matters.
 
     Timetables run on whole minutes, which leaves one event per key and minute. Within a minute that
-    some row time does fall inside, or in all minutes if very many do, each instant is its own slot.
+    a row time of its key does fall inside, each instant is its own slot. Those minutes are stored
+    first, so that Spark knows how few they are when it plans the join.
     """
     minute = floor_to(row_time, MINUTE)
-    inside = rows.where(F.col(row_time) != minute).select(F.unix_seconds(minute)).distinct()
-    split_minutes = [row[0] for row in inside.take(_MAX_SPLIT_MINUTES + 1)]
-    if len(split_minutes) > _MAX_SPLIT_MINUTES:
-        return F.col(event_time)
-    start = floor_to(shift(event_time, -timedelta.resolution), MINUTE)
-    is_split = F.unix_seconds(start).isin(split_minutes)
-    return F.when(is_split, F.col(event_time)).otherwise(shift(start, MINUTE))
+    inside = rows.where(F.col(row_time) != minute).select(key, minute.alias("minute")).distinct()
+    split = materialize(inside, "split-minutes").withColumn("is_split", F.lit(True))
+    slot = F.when(F.col("is_split"), F.col(event_time)).otherwise(shift("minute", MINUTE))
+    return (
+        events.withColumn("minute", floor_to(shift(event_time, -timedelta.resolution), MINUTE))
+        .join(split, [key, "minute"], "left")
+        .select(*events.columns, slot.alias("slot"))
+    )

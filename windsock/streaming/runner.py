@@ -16,11 +16,8 @@ from windsock.sources.tables import Batch
 Handler = Callable[[DataFrame, Batch], None]
 
 # Set on the stream's own copy of the session. What it caches lives for one batch only, so that is
-# not worth compressing, and a small batch should not keep hundreds of near-empty partitions.
-_BATCH_SETTINGS = {
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
+# not worth compressing.
+_BATCH_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 @dataclass(frozen=True)
