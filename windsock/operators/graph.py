@@ -7,34 +7,27 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windsock.sources.scratch import scratch_folder
+from windsock.sources.scratch import materialize
 
 
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Search along `edges` (`source`, `target`) from `starts` (`node`), to any depth.
 
     Gives each reachable `node`, its `hops` and `previous`, the lowest node one hop nearer that has
-    an edge to it. Every level is written once to the shared folder and read back, so the plan does
-    not grow with the depth and a lost executor costs one level at most. `edges` is read once per
-    level and should be stored.
+    an edge to it. What has been reached is stored after each level, so neither the plan nor the
+    files to list grow with the depth, and a lost executor costs one level at most. `edges` is read
+    once per level and should be stored.
     """
-    spark = edges.sparkSession
-    folder = scratch_folder(spark, "paths")
-    node_type = starts.schema["node"].dataType.simpleString()
-
-    def read_levels(path: str) -> DataFrame:
-        reader = spark.read.schema(f"node {node_type}, previous {node_type}, hops int")
-        return reader.option("basePath", folder).parquet(path)
-
-    level = starts.select("node", F.lit(None).cast(node_type).alias("previous"))
+    no_node = F.lit(None).cast(starts.schema["node"].dataType)
+    reached = starts.select("node", no_node.alias("previous"), F.lit(0).alias("hops"))
     for hops in count():
-        level.write.parquet(f"{folder}/hops={hops}")
-        frontier, reached = read_levels(f"{folder}/hops={hops}"), read_levels(folder)
+        reached = materialize(reached, "paths")
+        frontier = reached.where(F.col("hops") == hops)
         if frontier.isEmpty():
             return reached
-        level = (
+        reached = reached.unionByName(
             edges.join(frontier.select(F.col("node").alias("source")), "source", "left_semi")
             .groupBy(F.col("target").alias("node"))
-            .agg(F.min("source").alias("previous"))
+            .agg(F.min("source").alias("previous"), F.lit(hops + 1).alias("hops"))
             .join(reached, "node", "left_anti")
         )

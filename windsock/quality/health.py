@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from windsock.feeds.responses import succeeded
 from windsock.functions.means import exact_difference, exact_mean
 from windsock.functions.times import DAY, HOUR, MINUTE, micros, utc_date, utc_hour
-from windsock.operators.joins import lookup
 from windsock.operators.sequences import gaps
 from windsock.schemas import MEASURES
+from windsock.sources.scratch import materialize
 
 LATENESS_BANDS = {"under_1m": MINUTE, "under_1h": HOUR, "under_1d": DAY}
 
@@ -21,24 +21,24 @@ def freshness(responses: DataFrame, places: DataFrame) -> DataFrame:
     Both inputs have a `place` column. `seconds_behind` is measured from the feed's newest call.
     """
     outcomes = responses.select("response_id", "place", "fetched_at", succeeded().alias("ok"))
-    calls = outcomes.distinct()
-    totals = calls.groupBy("place").agg(
+    totals = outcomes.distinct().groupBy("place").agg(
         F.count("*").alias("calls"),
         F.count_if(~F.col("ok")).alias("failed_calls"),
+        F.max(F.when(F.col("ok"), F.col("fetched_at"))).alias("last_success_at"),
+        F.max("fetched_at").alias("last_call_at"),
     )
-    successes = responses.where(succeeded()).groupBy("place")
-    last_success = successes.agg(F.max("fetched_at").alias("last_success_at"))
+    totals = materialize(totals, "calls")
     failing = (
-        lookup(calls.where("NOT ok"), last_success, ["place"])
+        outcomes.where("NOT ok")
+        .join(totals, "place")
         .where("last_success_at IS NULL OR fetched_at > last_success_at")
         .groupBy("place")
-        .agg(F.count("*").alias("failures_since"))
+        .agg(F.count_distinct("response_id").alias("failures_since"))
     )
-    newest_call = responses.agg(F.max("fetched_at")).scalar()
+    newest_call = totals.agg(F.max("last_call_at")).scalar()
     return (
         places.select("place")
-        .join(totals, "place", "left")
-        .join(last_success, "place", "left")
+        .join(totals.drop("last_call_at"), "place", "left")
         .join(failing, "place", "left")
         .fillna(0, ["calls", "failed_calls", "failures_since"])
         .withColumn("behind", F.unix_micros(newest_call) - F.unix_micros("last_success_at"))
