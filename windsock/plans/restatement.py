@@ -1,61 +1,92 @@
-"""Correcting the facts when messages arrive late, and reporting what changed."""
+"""Correcting the facts when messages arrive late, and reporting what changed.
+
+A report covers everything since the last one that `deliver` took without an error. So a run that
+stops at any point, or that has no `deliver`, leaves its changes to the next run's report.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windsock.plans.facts import FLIGHT_DAILY_KEY, FLIGHT_MEASURES, WEATHER_HOURLY_KEY
 from windsock.plans.warehouse import refresh_flights, refresh_weather, with_names
+from windsock.schemas import HOURLY_MEASURES
+from windsock.sources.files import Folder
 from windsock.sources.stores import Staging, Warehouse
-from windsock.sources.tables import Changes
+from windsock.sources.tables import Changes, Table
 from windsock.sources.topics import Topic
 from windsock.streaming.consumers import ingest_flights, ingest_weather
 from windsock.streaming.runner import StreamRun
 
+Deliver = Callable[[DataFrame], None]
+
 
 def restate_weather(
-    topic: Topic, staging: Staging, warehouse: Warehouse, checkpoint: str
+    topic: Topic,
+    staging: Staging,
+    warehouse: Warehouse,
+    checkpoint: str,
+    deliver: Deliver | None = None,
 ) -> DataFrame:
-    """Stage the waiting readings, restate their dates and return the hours that gained any.
+    """Stage the waiting readings, restate their dates and report the hours that gained any.
 
     Rounded means and commonest codes cannot be patched, so a touched date is computed again from
     its staged readings. Other dates are neither read nor written.
     """
-    fact = warehouse.fact_weather_hourly
-    starting_version = fact.state().version
+    reports = _Reports(warehouse.fact_weather_hourly, checkpoint)
     quarantine = staging.rejected_messages("weather")
     ingest_weather(topic, staging.weather_raw, quarantine, StreamRun(checkpoint)).awaitTermination()
     refresh_weather(staging.weather_raw, warehouse)
-    previous = {"reading_count": "previous_count"}
-    changed = _changed_rows(fact.changes_since(starting_version), previous)
-    return with_names(warehouse, fact, changed).select(
-        *WEATHER_HOURLY_KEY,
-        "previous_count",
-        "reading_count",
-        "avg_temperature",
-        "avg_windspeed",
-        "max_windspeed",
-        "dominant_weathercode",
-    )
+    measures = [name for name in HOURLY_MEASURES if name != "reading_count"]
+    columns = [*WEATHER_HOURLY_KEY, "previous_count", "reading_count", *measures]
+    return reports.issue(warehouse, {"reading_count": "previous_count"}, columns, deliver)
 
 
 def restate_flights(
-    topic: Topic, staging: Staging, warehouse: Warehouse, checkpoint: str
+    topic: Topic,
+    staging: Staging,
+    warehouse: Warehouse,
+    checkpoint: str,
+    deliver: Deliver | None = None,
 ) -> DataFrame:
-    """Merge the waiting sightings, restate their dates and return the fact rows that changed."""
-    fact = warehouse.fact_flight_daily
-    starting_version = fact.state().version
+    """Merge the waiting sightings, restate their dates and report the fact rows that changed."""
+    reports = _Reports(warehouse.fact_flight_daily, checkpoint)
     quarantine = staging.rejected_messages("flight")
     ingest_flights(topic, staging.flight_raw, quarantine, StreamRun(checkpoint)).awaitTermination()
     refresh_flights(staging.flight_raw, warehouse)
     previous = dict(zip(FLIGHT_MEASURES, ("previous_scheduled", "previous_cancelled")))
-    changed = _changed_rows(fact.changes_since(starting_version), previous)
-    return with_names(warehouse, fact, changed).select(
-        *FLIGHT_DAILY_KEY, *previous.values(), *FLIGHT_MEASURES
-    )
+    columns = [*FLIGHT_DAILY_KEY, *previous.values(), *FLIGHT_MEASURES]
+    return reports.issue(warehouse, previous, columns, deliver)
+
+
+class _Reports:
+    """Remembers, as a file name in the checkpoint, up to which version a fact has been reported."""
+
+    def __init__(self, fact: Table, checkpoint: str):
+        self._fact = fact
+        self._marks = Folder(fact.spark, f"{checkpoint}/reported")
+        if not self._marks.names():
+            self._marks.create_text(str(fact.state().version), "")
+
+    def issue(
+        self,
+        warehouse: Warehouse,
+        previous_names: Mapping[str, str],
+        columns: Sequence[str],
+        deliver: Deliver | None,
+    ) -> DataFrame:
+        """The rows that changed since the last delivered report. Delivering them moves that on."""
+        changes = self._fact.changes_since(max(map(int, self._marks.names())))
+        changed = _changed_rows(changes, previous_names)
+        report = with_names(warehouse, self._fact, changed).select(*columns)
+        if deliver:
+            deliver(report)
+            if changes.batch.number > changes.since_version:
+                self._marks.create_text(str(changes.batch.number), "")
+        return report
 
 
 def _changed_rows(changes: Changes, previous_names: Mapping[str, str]) -> DataFrame:
