@@ -75,6 +75,18 @@ def bag(rows, *columns) -> Counter:
     return Counter(tuples(rows, *columns))
 
 
+def counting(rows):
+    """The same rows, and an accumulator of how many of them Spark has computed."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(noted, rows.schema), seen
+
+
 def run_sql(data_dir: str, statement: str) -> list[dict]:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -288,7 +288,7 @@ def test_closed_windows_account_for_every_reading(spark, feed, staging):
 
     def run():
         topic = feed.topic("weather_messages")
-        windows.close_windows(topic, staging, feed.run, allowed_delay=HOUR).awaitTermination()
+        windows.close_windows(topic, staging, feed.run, allowed_delay=HOUR)
 
     send(("01:10", "01:10", 1.0), ("00:10", "01:11", 9.0), ("20:00", "01:12", 9.0))
     run()
@@ -312,9 +312,36 @@ def test_closed_windows_account_for_every_reading(spark, feed, staging):
         (at("03-08 02:59"), "window_closed"),
         (at("03-08 20:00"), "premature"),
     ]
-    state = spark.read.format("statestore").load(feed.run.checkpoint)
-    still_open = [(at("03-08 04:00"),), (at("03-08 05:00"),)]
-    assert sorted(tuples(state, "key.window.start")) == still_open
+    send(("05:11", "05:11", 6.0))
+    run()
+    state = staging.upsert_table(windows.OPEN_WINDOWS).read()
+    assert sorted(tuples(state, "window_start")) == [(at("03-08 04:00"),), (at("03-08 05:00"),)]
+
+
+def prompt(offset: int, city: str, time: str) -> dict:
+    return message(offset, weather_payload(city=city, timestamp=f"2026-{time}"), time)
+
+
+@pytest.mark.parametrize("bytes_per_batch", [1, None])
+def test_the_cut_of_a_backlog_closes_no_window_early(spark, feed, staging, bytes_per_batch):
+    for offset, time in enumerate(["03-08 09:00", "03-08 05:00", "03-07 20:00", "03-08 01:00"]):
+        path = land(feed.dir, "weather_messages", [prompt(offset, "Aru", time)])
+    windows.close_windows(FolderTopic(spark, path, bytes_per_batch), staging, feed.run)
+    closed = sorted(tuples(staging.append_table(windows.CLOSED_WINDOWS).read(), "window_start"))
+    assert closed == [(at("03-07 20:00"),), (at("03-08 01:00"),), (at("03-08 05:00"),)]
+    assert staging.append_table(windows.UNTIMELY_READINGS).read().isEmpty()
+    assert len(staging.upsert_table(windows.OPEN_WINDOWS).state().partition_versions) == 1
+
+
+@pytest.mark.parametrize(
+    "ahead", [[("Aru", "09-01 10:00")], [("Bel", f"09-01 {hour}:00") for hour in range(10, 20)]]
+)
+def test_a_sender_whose_clock_is_months_ahead_closes_nothing(feed, staging, ahead):
+    for sent in ([("Aru", "03-08 10:00"), ("Aru", "03-08 11:00"), *ahead], [("Aru", "03-08 10:30")]):
+        land(feed.dir, "weather_messages", [prompt(n, *one) for n, one in enumerate(sent)])
+        windows.close_windows(feed.topic("weather_messages"), staging, feed.run)
+    for spec in (windows.CLOSED_WINDOWS, windows.UNTIMELY_READINGS):
+        assert staging.append_table(spec).read().isEmpty()
 
 
 def test_a_stream_with_an_interval_keeps_running(feed, staging):

@@ -8,12 +8,16 @@ from unittest import mock
 
 import pytest
 
-from tests.support import bag, frame, stopping_before_commit_of, tuples
+from tests.support import bag, counting, frame, stopping_before_commit_of, tuples
 from windsock.operators.frames import concurrently
 from windsock.operators.merge import upsert_accumulate
+from windsock.operators.numbering import numbered
 from windsock.schemas import TableSpec
+from windsock.sources.files import Folder
+from windsock.sources.inputs import stream_files
 from windsock.sources.scratch import scratch_folder
-from windsock.sources.tables import AppendTable, Batch, UpsertTable
+from windsock.sources.tables import AS_GIVEN, AppendTable, Batch, UpsertTable
+from windsock.streaming.runner import StreamRun
 
 LOADED = {"name": "string", "day": "date", "amount": "bigint"}
 SPEC = TableSpec(
@@ -64,6 +68,96 @@ def test_one_date_of_an_append_table_is_read_from_its_own_loads(spark, log):
     assert sorted(tuples(monday, "amount")) == [(0,), (2,)]
     assert len(monday.inputFiles()) == 2
     assert log.read(version=2).count() == 2
+    with mock.patch.object(Folder, "read_text", autospec=True, side_effect=Folder.read_text) as opened:
+        assert AppendTable(spark, log.path, SPEC).read(["2026-03-09"]).count() == 3
+    assert opened.call_count == 1
+
+
+def test_ids_are_consecutive_however_many_tasks_write(spark, log):
+    rows = frame(spark, LOADED, [(f"n{n}", MONDAY, n) for n in range(400)]).repartition(20)
+    for _ in range(2):
+        log.append(rows, order=AS_GIVEN)
+    assert sorted(tuples(log.read(), "id")) == [(n,) for n in range(1, 801)]
+
+
+def test_ids_are_the_same_when_the_kept_rows_are_lost(spark):
+    rows = spark.range(0, 90, 1, 7).selectExpr("id AS n", "if(id % 3 = 0, id, NULL) AS id")
+    with numbered(rows, "id", floor=5) as load:
+        first = bag(load.rows)
+        rows.unpersist(blocking=True)
+        assert bag(load.rows.select("*")) == first
+    assert load.highest == 147 and sorted(id_ for _, id_ in first)[30:] == list(range(88, 148))
+
+
+def test_a_load_does_not_read_the_one_before(spark, log, tmp_path):
+    log.append(frame(spark, {"id": "bigint", **LOADED}, [(70, "x", MONDAY, 1)]))
+    for path in tmp_path.rglob("*.parquet"):
+        path.write_bytes(b"unreadable on purpose")
+    log.append(frame(spark, LOADED, [("y", TUESDAY, 1)]))
+    assert tuples(log.read(["2026-03-10"]), "id") == [(71,)]
+
+
+def test_a_load_without_rows_makes_no_version(spark, log):
+    for _ in range(2):
+        log.insert_absent(frame(spark, LOADED, [("x", MONDAY, 1)]))
+    assert log.state().version == 1
+
+
+def test_an_ordered_update_is_computed_once_and_numbers_new_rows_in_order(spark, totals):
+    add(totals, [(f"old{n}", MONDAY, 0) for n in range(20)])
+    new = frame(spark, LOADED, [(f"new{n}", MONDAY, n) for n in (3, 1, 2)])
+    merged, seen = counting(totals.read().unionByName(new, allowMissingColumns=True))
+    totals.update(lambda _: merged, order=["amount"])
+    assert seen.value == 23
+    assert bag(totals.read().where("id > 20"), "id", "amount").keys() == {(21, 1), (22, 2), (23, 3)}
+
+
+def test_merging_files_changes_no_row_and_repeats_none_downstream(spark, log, tmp_path):
+    received = []
+
+    def follow():
+        stream = stream_files(spark, log.path, {"id": "bigint"})
+        run = StreamRun(f"{tmp_path}/follower")
+        run.start(stream, lambda rows, _: received.extend(tuples(rows))).awaitTermination()
+
+    def load(amount):
+        log.append(frame(spark, LOADED, [("x", MONDAY, amount), ("x", TUESDAY, amount)]))
+
+    def files(day):
+        return len(log.read([day]).inputFiles())
+
+    for _ in range(3):
+        load(1)
+    follow()
+    rows = bag(log.read_with_version())
+    with stopping_before_commit_of("things"):
+        log.merge_files(["2026-03-09"], 2**20)
+    assert bag(log.read_with_version()) == rows and files("2026-03-09") == 3
+    for _ in range(2):
+        log.merge_files(["2026-03-09"], 2**20)
+    assert bag(log.read_with_version()) == rows and log.state().version == 4
+    assert (files("2026-03-09"), files("2026-03-10"), log.changes_since(3).partitions) == (1, 3, [])
+    assert len(log.superseded(keep_versions=1)) == 3
+
+    load(2)
+    log.merge_files(["2026-03-09", "2026-03-10"], 2**20)
+    follow()
+    assert sorted(received) == sorted(tuples(log.read(), "id")) == [(n,) for n in range(1, 9)]
+    assert len(log.read().inputFiles()) == 2 and bag(log.read_with_version(version=3)) == rows
+
+
+def test_a_load_during_a_merge_is_kept(spark, log):
+    rows = frame(spark, LOADED, [("x", MONDAY, 1)])
+    for _ in range(2):
+        log.append(rows)
+
+    def sizes_then_load(state, partition):
+        AppendTable(spark, log.path, SPEC).append(rows)
+        return AppendTable.file_sizes(log, state, partition)
+
+    with mock.patch.object(log, "file_sizes", sizes_then_load):
+        log.merge_files(["2026-03-09"], 2**20)
+    assert (log.read().count(), len(log.read().inputFiles())) == (3, 2)
 
 
 def test_a_batch_is_taken_once_per_writer(totals):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tests.support import (
     archive_body,
     at,
     bag,
+    counting,
     dicts,
     flight,
     frame,
@@ -76,19 +78,26 @@ def test_a_refresh_restates_only_touched_dates_and_keeps_ids(spark, staging, war
     assert fact.state().version == 2
 
 
+def test_each_load_reads_staging_once(spark, warehouse):
+    for load, name in ((load_weather, "weather_raw"), (load_flights, "flight_raw")):
+        staged, seen = counting(frame(spark, name, awkward_inputs()[name]))
+        load(staged, warehouse)
+        assert seen.value == len(awkward_inputs()[name])
+
+
 def test_both_loads_at_once_leave_a_sound_warehouse(spark, sample_dir):
     checks = dicts(warehouse_integrity_audit(spark, sample_dir))
     assert Counter(check["check_name"] for check in checks if check["violations"] == 0) == {
-        "unique_key": 6,
+        "unique_key": 8,
         "unique_id": 6,
         "foreign_keys": 3,
         "matches_staging": 2,
     }
 
 
-def test_the_audits_notice_damage(spark, warehouse):
+def test_the_audits_notice_damage(spark, staging, warehouse):
     readings = frame(spark, "weather_raw", [reading(1), reading(2, "Bel", "03-09 10:00")])
-    flights = frame(spark, "flight_raw", [flight(1)])
+    flights = frame(spark, "flight_raw", [flight(1), flight(2)])
     load_weather(readings.where("id = 1"), warehouse)
     load_flights(flights, warehouse)
     assert sorted(tuples(missing_members(warehouse, readings, flights))) == [
@@ -99,10 +108,16 @@ def test_the_audits_notice_damage(spark, warehouse):
 
     warehouse.dim_city.append(warehouse.dim_city.read().drop("city_id"))
     warehouse.fact_flight_daily.update(lambda rows: rows.withColumn("origin_airport_id", F.lit(-1)))
-    assert sorted(tuples(integrity(warehouse, readings, flights).where("violations > 0"))) == [
+    staging_jobs.import_readings(readings, staging.weather_raw)
+    staging_jobs.import_flights(flights, staging.flight_raw)
+    usage = [(id_, "skyfeed", "board", date(2026, 3, 8), 1, 1) for id_ in (1, 2)]
+    staging_jobs.import_usage(frame(spark, "api_usage_tracker", usage), staging.api_usage_tracker)
+    assert sorted(tuples(integrity(staging, warehouse).where("violations > 0"))) == [
+        ("api_usage_tracker", "unique_key", 1),
         ("dim_city", "unique_key", 1),
         ("fact_flight_daily", "foreign_keys", 1),
         ("fact_weather_hourly", "matches_staging", 1),
+        ("flight_raw", "unique_key", 1),
     ]
 
 
@@ -131,6 +146,25 @@ def test_a_longer_backfill_adds_only_the_older_hours(spark, staging):
     assert tuples(staging.rejected_responses.read(), "body", "reason") == [("<html>", "malformed")]
 
 
+def test_a_backfill_opens_only_its_own_dates(spark, staging, tmp_path):
+    older = frame(spark, "weather_raw", [reading(1, time="01-01 10:00")])
+    staging_jobs.import_readings(older, staging.weather_raw)
+    for path in tmp_path.rglob("*.parquet"):
+        path.write_bytes(b"unreadable on purpose")
+    responses = frame(spark, "weather_responses", [response(1, archive_body(), "archive")])
+    staging_jobs.load_backfill(responses, frame(spark, "tracked_cities", [("Aru", 1, 2)]), staging)
+    assert staging.weather_raw.read(["2026-03-07"]).count() == 2
+
+
+def test_only_dates_beyond_the_backfill_horizon_are_merged(spark, staging):
+    table = staging.weather_raw
+    for load in range(2):
+        rows = [reading(10 * load + day, time=f"03-0{day} 10:00") for day in (4, 5)]
+        staging_jobs.import_readings(frame(spark, "weather_raw", rows), table)
+    staging_jobs.merge_small_files(table, date(2026, 3, 12))
+    assert [len(table.file_sizes(table.state(), f"2026-03-0{day}")) for day in (4, 5)] == [1, 2]
+
+
 def test_compacting_again_keeps_the_same_readings(spark, staging):
     table = staging.upsert_table(staging_jobs.COMPACTED_READINGS)
     readings = awkward_inputs()["weather_raw"]

@@ -9,7 +9,8 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,6 @@ from windsock.session import create_session
 from windsock.sources.inputs import read_files, read_input, stream_files
 from windsock.sources.jdbc import Database
 from windsock.sources.stores import Staging, Warehouse
-from windsock.sources.tables import UpsertTable
 from windsock.sources.topics import open_topic
 from windsock.streaming import alerts, boards, consumers, producers, windows
 from windsock.streaming import queries as stream_queries
@@ -84,6 +84,8 @@ _OPTIONS = {
     "slide": (seconds, "seconds between the starts of overlapping windows"),
     "allowed_delay": (seconds, "seconds by which a reading may be late"),
     "days_back": (int, "days of history to keep before each fetch"),
+    "run_date": (date.fromisoformat, "ISO date of the run; dates over a week older are settled"),
+    "target_bytes": (int, "size in bytes that merged files should come near"),
     "rules": (rules_file, "JSON list of alert_type, measure, comparison and threshold"),
     "model": (str, "folder of the stored model"),
     "until": (instant, "ISO date or time before which flights are learnt from"),
@@ -187,13 +189,15 @@ def run_flight_feed(spark, *, responses, airports, routes, staging, warehouse, c
 @job
 def restate_weather(spark, *, topic, staging, warehouse, checkpoint, output=None):
     """Ingest and load the waiting readings, and report the hours that changed."""
-    _emit(restatement.restate_weather(topic, staging, warehouse, checkpoint), output)
+    deliver = partial(_emit, output=output)
+    restatement.restate_weather(topic, staging, warehouse, checkpoint, deliver)
 
 
 @job
 def restate_flights(spark, *, topic, staging, warehouse, checkpoint, output=None):
     """Ingest and load the waiting sightings, and report the fact rows that changed."""
-    _emit(restatement.restate_flights(topic, staging, warehouse, checkpoint), output)
+    deliver = partial(_emit, output=output)
+    restatement.restate_flights(topic, staging, warehouse, checkpoint, deliver)
 
 
 @job
@@ -221,6 +225,13 @@ def compact_weather(spark, *, staging):
     staging_jobs.compact_readings(changes.after(), compacted, changes.batch)
 
 
+@job
+def merge_small_files(spark, *, staging, run_date, target_bytes=staging_jobs.TARGET_FILE_BYTES):
+    """Fold the small files of settled dates, in the readings and the alerts, into large ones."""
+    for table in (staging.weather_raw, staging.weather_alerts):
+        staging_jobs.merge_small_files(table, run_date, target_bytes)
+
+
 @job
 def replay_weather(spark, *, staging, topic):
     """Publish the staged readings again."""
@@ -246,8 +257,7 @@ def close_windows(
     spark, *, topic, staging, checkpoint, length=HOUR, allowed_delay=2 * HOUR, every=None
 ):
     """Append each weather window once it closes, and set late readings aside."""
-    run = StreamRun(checkpoint, every)
-    windows.close_windows(topic, staging, run, length, allowed_delay).awaitTermination()
+    windows.close_windows(topic, staging, StreamRun(checkpoint, every), length, allowed_delay)
 
 
 @job
@@ -313,8 +323,8 @@ def export_flights(spark, *, staging, url, table="flight_raw", properties=None):
 
 @job
 def audit(spark, *, staging, warehouse):
-    """Check the warehouse's keys and totals after a refresh, and fail if any check does."""
-    checks = integrity(warehouse, staging.weather_raw.read(), staging.flight_raw.read())
+    """Check the stored keys and totals after a refresh, and fail if any check does."""
+    checks = integrity(staging, warehouse)
     if failed := checks.where("violations > 0").collect():
         raise SystemExit("\n".join("{}: {} has {} violations".format(*check) for check in failed))
 
@@ -325,6 +335,7 @@ def list_superseded(spark, *, staging, warehouse, keep_versions=24):
     derived = (
         staging_jobs.COMPACTED_READINGS,
         windows.WINDOW_PARTIALS,
+        windows.OPEN_WINDOWS,
         alerts.FLIGHTS_UNDER_ALERT,
         boards.CURRENT_CONDITIONS,
         boards.COUNTED_FLIGHTS,
@@ -332,9 +343,8 @@ def list_superseded(spark, *, staging, warehouse, keep_versions=24):
     )
     published = (*staging.published_tables(), *warehouse.published_tables())
     for table in (*published, *map(staging.upsert_table, derived)):
-        if isinstance(table, UpsertTable):
-            for pattern in table.superseded(keep_versions):
-                print(pattern)
+        for pattern in table.superseded(keep_versions):
+            print(pattern)
 
 
 @job

@@ -122,4 +122,4 @@ def stage_sightings(
         merged = upsert_partial(known, events, "dedup_key", UPDATED_COLUMNS, "arrival")
         return merged.withColumns(stamps)
 
-    table.update(merge, table.partitions_of(events), batch, order=["first_seen", "id"])
+    table.update(merge, table.partitions_of(events), batch, order=["first_seen"])

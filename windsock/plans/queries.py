@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +11,10 @@ from pyspark.sql import functions as F
 from windsock.feeds.messages import WEATHER_FIELDS, as_sent
 from windsock.feeds.weather import store_windows
 from windsock.functions.times import HOUR
-from windsock.operators.frames import concurrently
 from windsock.operators.summaries import windowed_weather
 from windsock.plans import dimensions, end_to_end, facts, restatement, staging
 from windsock.plans.publish import export_flights, publish, row_counts
-from windsock.plans.warehouse import (
-    load_flights,
-    load_weather,
-    refresh_flights,
-    refresh_weather,
-    with_names,
-)
+from windsock.plans.warehouse import load_flights, load_weather, with_names
 from windsock.schemas import (
     CITY,
     DAILY_MEASURES,
@@ -34,6 +28,7 @@ from windsock.sources.inputs import input_path, read_input, read_inputs, stream_
 from windsock.sources.jdbc import Database
 from windsock.sources.scratch import scratch_folder
 from windsock.sources.stores import Warehouse, Workspace
+from windsock.sources.tables import AppendTable
 from windsock.sources.topics import FolderTopic
 
 # The loads that run twice first see staging as it stood at this moment, and then all of it.
@@ -76,9 +71,7 @@ def dim_city_load(
     """Load the city dimension twice as staging grows, and tell which load added each city."""
     table = Workspace(spark, "dim-city").warehouse.dim_city
     readings = read_input(spark, data_dir, "weather_raw")
-    for staged in (staging.as_of(readings, first_load_at), readings):
-        table.insert_absent(dimensions.cities(staged))
-    return table.read_with_version().withColumnRenamed("version", "added_in_load")
+    return _load_twice(table, dimensions.cities, readings, first_load_at)
 
 
 def dim_airport_load(
@@ -87,30 +80,23 @@ def dim_airport_load(
     """Load the airport dimension twice as staging grows, and tell which load added each code."""
     table = Workspace(spark, "dim-airport").warehouse.dim_airport
     flights = read_input(spark, data_dir, "flight_raw")
-    for staged in (staging.as_of(flights, first_load_at), flights):
-        table.insert_absent(dimensions.airports(staged))
-    return table.read_with_version().withColumnRenamed("version", "added_in_load")
+    return _load_twice(table, dimensions.airports, flights, first_load_at)
 
 
 def dim_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the shared calendar from weather and then flights, and tell which added each date."""
     table = Workspace(spark, "dim-date").warehouse.dim_date
     table.insert_absent(dimensions.reading_dates(read_input(spark, data_dir, "weather_raw")))
+    added_by = F.when(F.col("version") <= table.state().version, "weather").otherwise("flight")
     table.insert_absent(dimensions.flight_dates(read_input(spark, data_dir, "flight_raw")))
-    added_by = F.when(F.col("version") == 1, "weather").otherwise("flight")
     return table.read_with_version().withColumn("added_by", added_by).drop("version")
 
 
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load staging and the star schema, publish them, and count the rows of each object by name."""
     work = Workspace(spark, "publish")
-    usage = read_input(spark, data_dir, "api_usage_tracker")
-    concurrently(
-        spark,
-        lambda: _start_weather(work, read_input(spark, data_dir, "weather_raw")),
-        lambda: _start_flights(work, read_input(spark, data_dir, "flight_raw")),
-        lambda: staging.import_usage(usage, work.staging.api_usage_tracker),
-    )
+    staged = read_inputs(spark, data_dir, "weather_raw", "flight_raw", "api_usage_tracker")
+    end_to_end.adopt(*staged, work.staging, work.warehouse)
     return row_counts(spark, publish(work.staging, work.warehouse))
 
 
@@ -144,7 +130,8 @@ def flight_boards_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the weather facts, let the topic's readings arrive, and return the restated hours."""
     work = Workspace(spark, "weather-restatement")
-    _start_weather(work, read_input(spark, data_dir, "weather_raw"))
+    readings = read_input(spark, data_dir, "weather_raw")
+    end_to_end.adopt_readings(readings, work.staging, work.warehouse)
     topic = FolderTopic(spark, input_path(data_dir, "weather_messages"))
     return restatement.restate_weather(topic, work.staging, work.warehouse, work.checkpoint)
 
@@ -152,7 +139,8 @@ def weather_late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the flight fact, let the topic's sightings arrive, and return the rows that changed."""
     work = Workspace(spark, "flight-restatement")
-    _start_flights(work, read_input(spark, data_dir, "flight_raw"))
+    flights = read_input(spark, data_dir, "flight_raw")
+    end_to_end.adopt_flights(flights, work.staging, work.warehouse)
     topic = FolderTopic(spark, input_path(data_dir, "flight_messages"))
     return restatement.restate_flights(topic, work.staging, work.warehouse, work.checkpoint)
 
@@ -209,14 +197,13 @@ def staging_database_export(
     return database.read(export_flights(flights, database))
 
 
-def _start_weather(work: Workspace, readings: DataFrame) -> None:
-    staging.import_readings(readings, work.staging.weather_raw)
-    refresh_weather(work.staging.weather_raw, work.warehouse)
-
-
-def _start_flights(work: Workspace, flights: DataFrame) -> None:
-    staging.import_flights(flights, work.staging.flight_raw)
-    refresh_flights(work.staging.flight_raw, work.warehouse)
+def _load_twice(
+    table: AppendTable, members: Callable, staged: DataFrame, first_load_at: datetime
+) -> DataFrame:
+    table.insert_absent(members(staging.as_of(staged, first_load_at)))
+    load = F.when(F.col("version") <= table.state().version, 1).otherwise(2)
+    table.insert_absent(members(staged))
+    return table.read_with_version().withColumn("added_in_load", load).drop("version")
 
 
 def _flight_fact(warehouse: Warehouse) -> DataFrame:

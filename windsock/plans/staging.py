@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from windsock.feeds import weather
 from windsock.feeds.flights import with_staging_keys
 from windsock.feeds.messages import accepted, rejected_entries
 from windsock.feeds.responses import rejected_responses
-from windsock.operators.frames import cached, concurrently
+from windsock.operators.frames import concurrently, kept
 from windsock.operators.merge import absent_rows
 from windsock.operators.picks import last_per_key
 from windsock.schemas import RESPONSE_ENTRY, WEATHER_RAW
@@ -20,6 +20,8 @@ from windsock.sources.stores import Staging
 from windsock.sources.tables import AppendTable, Batch, UpsertTable
 from windsock.sources.topics import Topic
 
+BACKFILL_DAYS = 7
+TARGET_FILE_BYTES = 128 * 2**20
 COMPACTED_READINGS = replace(
     WEATHER_RAW,
     name="weather_compacted",
@@ -47,8 +49,11 @@ def import_flights(flights: DataFrame, table: UpsertTable) -> None:
     rows = with_staging_keys(flights)
 
     def add_absent(stored: DataFrame) -> DataFrame:
-        absent = absent_rows(stored, absent_rows(stored, rows, ["id"]), table.spec.key)
-        return stored.unionByName(absent, allowMissingColumns=True)
+        unseen, keyed = absent_rows(stored, rows, ["id"]), F.col("dedup_key").isNotNull()
+        # Null keys go around the join, where they would all meet in one task.
+        absent = absent_rows(stored, unseen.where(keyed), table.spec.key)
+        added = absent.unionByName(unseen.where(~keyed))
+        return stored.unionByName(added, allowMissingColumns=True)
 
     table.update(add_absent)
 
@@ -59,20 +64,24 @@ def import_usage(usage: DataFrame, table: UpsertTable) -> None:
 
 
 def load_backfill(
-    responses: DataFrame, cities: DataFrame, staging: Staging, days_back: int = 7
+    responses: DataFrame, cities: DataFrame, staging: Staging, days_back: int = BACKFILL_DAYS
 ) -> None:
     """Stage the hourly history in archive responses, as far as `days_back` before each fetch.
 
     Readings remember their response, so a second run adds only those that are not staged yet.
+    Only the dates of the backfill are read from staging.
     """
     archives = responses.where(F.col("endpoint") == "archive")
-    with cached(weather.tracked_weather_responses(archives, cities)) as parsed:
-        checked = weather.validate_entries(weather.weather_entries(parsed))
+    with (
+        kept(weather.tracked_weather_responses(archives, cities)) as parsed,
+        kept(weather.validate_entries(weather.weather_entries(parsed))) as checked,
+    ):
         readings = weather.within_backfill_horizon(accepted(checked), days_back)
         dated, source = weather.with_event_date(readings), [*RESPONSE_ENTRY]
+        dates = staging.weather_raw.partitions_of(dated)
         concurrently(
             staging.spark,
-            lambda: staging.weather_raw.insert_absent(dated, key=source, order=source),
+            lambda: staging.weather_raw.insert_absent(dated, source, source, dates),
             lambda: staging.rejected_responses.insert_absent(rejected_responses(parsed, "weather")),
             lambda: staging.rejected_entries.insert_absent(rejected_entries(checked, "weather")),
         )
@@ -90,6 +99,20 @@ def compact_readings(readings: DataFrame, table: UpsertTable, batch: Batch | Non
     table.update(lambda _: dated, batch=batch)
 
 
+def settled_dates(table: AppendTable, run_date: date) -> list[str]:
+    """The stored dates that lie beyond the backfill horizon, and so hardly gain rows any more."""
+    horizon = (run_date - timedelta(days=BACKFILL_DAYS)).isoformat()
+    # Years after 9999 are written with a plus sign, which sorts before the digits.
+    return [day for day in table.state().partition_versions if "0" <= day < horizon]
+
+
+def merge_small_files(
+    table: AppendTable, run_date: date, target_bytes: int = TARGET_FILE_BYTES
+) -> None:
+    """Fold the many small files of each settled date into few. No row changes."""
+    table.merge_files(settled_dates(table, run_date), target_bytes)
+
+
 def replay_readings(readings: DataFrame, topic: Topic) -> None:
     """Publish staged readings again in their order of arrival, without any loss of detail."""
     entries = readings.withColumnsRenamed({"id": "reading_id", "event_timestamp": "timestamp"})

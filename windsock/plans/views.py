@@ -1,7 +1,7 @@
 """The seven dashboard views as Spark SQL, which is the only form that a catalog can keep.
 
 `{staging}` stands for the namespace. Each view returns what its counterpart in `windsock.reports`
-returns.
+returns. A filter on the daily view's `day` opens only that date's files.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from windsock.functions.flights import CANCELLED_STATUS
 from windsock.functions.means import exact_mean_sql, percentage_sql
 
 _HOUR = "timestamp_seconds(floor(unix_seconds(event_timestamp) / 3600) * 3600)"
-_DAY = "date_from_unix_date(int(floor(unix_seconds(event_timestamp) / 86400)))"
 _SCHEDULE_TIME = "coalesce(scheduled_departure, scheduled_arrival)"
 _CANCELLED = f"count_if(status = '{CANCELLED_STATUS}')"
 
@@ -27,7 +26,7 @@ VIEWS = {
         ORDER BY city, hour
     """,
     "v_daily_climate_summary": f"""
-        SELECT city, {_DAY} AS day,
+        SELECT city, event_date AS day,
                round(min(temperature), 2) AS min_temperature,
                round(max(temperature), 2) AS max_temperature,
                {exact_mean_sql("temperature")} AS avg_temperature,

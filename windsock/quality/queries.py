@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from windsock.feeds.messages import FLIGHT_FIELDS, WEATHER_FIELDS
 from windsock.feeds.responses import PLACE_COLUMNS
-from windsock.operators.frames import concurrently
-from windsock.plans.warehouse import load_flights, load_weather
+from windsock.plans.end_to_end import adopt
 from windsock.quality import health, keys, quarantine, star_schema
 from windsock.sources.inputs import read_input, read_inputs
 from windsock.sources.stores import Workspace
@@ -54,13 +53,11 @@ def unique_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both warehouse loads at once, then check the stored keys and totals."""
-    warehouse = Workspace(spark, "integrity").warehouse
-    readings, flights = read_inputs(spark, data_dir, "weather_raw", "flight_raw")
-    concurrently(
-        spark, lambda: load_weather(readings, warehouse), lambda: load_flights(flights, warehouse)
-    )
-    return star_schema.integrity(warehouse, readings, flights)
+    """Stage the folder's rows and run both loads at once, then check the stored keys and totals."""
+    work = Workspace(spark, "integrity")
+    staged = read_inputs(spark, data_dir, "weather_raw", "flight_raw", "api_usage_tracker")
+    adopt(*staged, work.staging, work.warehouse)
+    return star_schema.integrity(work.staging, work.warehouse)
 
 
 def flight_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from windsock.operators.constraints import duplicate_keys, orphans
 from windsock.operators.frames import union_all
 from windsock.plans import facts
 from windsock.plans.warehouse import foreign_keys
-from windsock.sources.stores import Warehouse
+from windsock.sources.stores import Staging, Warehouse
 from windsock.sources.tables import Table
 
 
@@ -27,22 +27,28 @@ def missing_members(warehouse: Warehouse, readings: DataFrame, flights: DataFram
         used = rows.select(*(F.col(link.natural_key).alias(link.column) for link in links))
         return orphans(used, members).select(F.lit(fact.spec.name).alias("fact_table"), "*")
 
+    by_code = facts.weather_partials(readings)
     return union_all(
         [
-            audit(warehouse.fact_weather_hourly, facts.weather_hourly(readings)),
-            audit(warehouse.fact_weather_daily, facts.weather_daily(readings)),
-            audit(warehouse.fact_flight_daily, facts.flight_daily(flights)),
+            audit(warehouse.fact_weather_hourly, facts.weather_hourly(by_code)),
+            audit(warehouse.fact_weather_daily, facts.weather_daily(by_code)),
+            audit(warehouse.fact_flight_daily, facts.flight_daily(facts.flight_partials(flights))),
         ]
     )
 
 
-def integrity(warehouse: Warehouse, readings: DataFrame, flights: DataFrame) -> DataFrame:
+def integrity(staging: Staging, warehouse: Warehouse) -> DataFrame:
     """One row per `table_name` and `check_name`, with `violations` of 0 in a sound warehouse.
 
     'unique_key' and 'unique_id' count values that occur twice, 'foreign_keys' counts links to a
     missing member, and 'matches_staging' counts dates whose total differs from the staged rows'.
+    The keys of the staged flights and of the usage counters are checked as well.
     """
-    results = []
+    readings, flights = staging.weather_raw.read(), staging.flight_raw.read()
+    results = [
+        _verdict(table, "unique_key", duplicate_keys(table.read(), table.spec.key))
+        for table in (staging.flight_raw, staging.api_usage_tracker)
+    ]
     for table in warehouse.published_tables():
         stored = table.read()
         results += [

@@ -18,7 +18,8 @@ class TableSpec:
     """The layout of a stored table.
 
     `key` is the unique business key, if any. `serial` names a surrogate id that rows receive when
-    first stored. `defaults` holds SQL expressions for columns that a load leaves out.
+    first stored. `defaults` holds SQL expressions for columns that a load leaves out. `internal`
+    columns are bookkeeping that dashboards do not see.
     """
 
     name: str
@@ -27,6 +28,12 @@ class TableSpec:
     serial: str | None = None
     partition_by: str | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
+    internal: tuple[str, ...] = ()
+
+    @property
+    def public_columns(self) -> Columns:
+        """All but the `internal` columns."""
+        return {name: kind for name, kind in self.columns.items() if name not in self.internal}
 
     @property
     def id_column(self) -> str:
@@ -130,6 +137,7 @@ WEATHER_RAW = TableSpec(
     serial="id",
     partition_by="event_date",
     defaults=_INSERTED_NOW,
+    internal=("msg_offset", *RESPONSE_ENTRY),
 )
 FLIGHT_RAW = TableSpec(
     "flight_raw",
@@ -145,6 +153,7 @@ FLIGHT_RAW = TableSpec(
     serial="id",
     partition_by="event_date",
     defaults=_INSERTED_NOW,
+    internal=("seen_in", "first_seen", "last_seen"),
 )
 API_USAGE_TRACKER = TableSpec(
     "api_usage_tracker",
@@ -220,6 +229,7 @@ DIM_DATE = TableSpec(
         "is_weekend": "boolean",
     },
     key=("full_date",),
+    serial="date_id",
 )
 FACT_WEATHER_HOURLY = TableSpec(
     "fact_weather_hourly",

@@ -6,7 +6,7 @@ from hashlib import sha256
 
 from windsock.schemas import ddl
 from windsock.sources.scratch import is_scratch
-from windsock.sources.tables import UNPARTITIONED, State, Table, UpsertTable
+from windsock.sources.tables import UNPARTITIONED, AppendTable, State, Table
 
 _SOURCE = "windsock.source"
 _VERSION = "windsock.version"
@@ -21,18 +21,17 @@ def register(table: Table, namespace: str) -> None:
     """
     spark, state = table.spark, table.state()
     name = f"`{namespace}`.`{table.spec.name}`"
-    by_partition = isinstance(table, UpsertTable) and bool(table.spec.partition_by)
     location = table.path
     if UNPARTITIONED in state.partition_versions:
-        [location] = table.folders(state, [UNPARTITIONED])
+        [location] = table.folders(state, UNPARTITIONED).values()
 
     shown_version = 0
     if spark.catalog.tableExists(name):
         shown_version = _shown_version(table, name)
         spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
     else:
-        _create(table, name, location, by_partition)
-    if by_partition:
+        _create(table, name, location)
+    if table.spec.partition_by:
         _point_partitions(table, name, state, shown_version)
     spark.sql(f"ALTER TABLE {name} SET {_properties(table, state.version)}")
     spark.catalog.refreshTable(name)
@@ -43,13 +42,16 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _create(table: Table, name: str, location: str, by_partition: bool) -> None:
-    spec = table.spec
-    if by_partition:
-        columns, layout = spec.columns, f"PARTITIONED BY ({spec.partition_by})"
-    else:
-        columns = {key: kind for key, kind in spec.columns.items() if key != spec.partition_by}
-        layout = "OPTIONS (recursiveFileLookup = true)"
+def _partition_columns(table: Table) -> list[str]:
+    """A catalog partition is one folder, and an appended date has one for each of its loads."""
+    return [table.spec.partition_by] + ["version"] * isinstance(table, AppendTable)
+
+
+def _create(table: Table, name: str, location: str) -> None:
+    columns, layout = dict(table.spec.public_columns), "OPTIONS (recursiveFileLookup = true)"
+    if table.spec.partition_by:
+        columns |= {column: columns.get(column, "int") for column in _partition_columns(table)}
+        layout = f"PARTITIONED BY ({', '.join(_partition_columns(table))})"
     table.spark.sql(
         f"CREATE TABLE {name} ({ddl(columns)}) USING parquet {layout} "
         f"LOCATION {quoted(location)} {_properties(table, 0)}"
@@ -75,21 +77,27 @@ def _shown_version(table: Table, name: str) -> int:
 
 
 def _point_partitions(table: Table, name: str, state: State, shown_version: int) -> None:
-    """Switch each partition to its newest folder. Readers see old rows or new, never both."""
-    spark = table.spark
-    listed = {row[0].split("=")[1] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-
-    def clause(partition: str) -> str:
-        return f"PARTITION ({table.spec.partition_by} = {quoted(partition)})"
-
-    added = []
-    for partition, version in state.partition_versions.items():
-        location = f"LOCATION {quoted(table.folders(state, [partition])[0])}"
-        if partition not in listed:
-            added.append(f"{clause(partition)} {location}")
-        elif version > shown_version:
-            spark.sql(f"ALTER TABLE {name} {clause(partition)} SET {location}")
+    """List the folders in use. A rewritten date switches at once from its old rows to the new."""
+    spark, columns = table.spark, _partition_columns(table)
+    listed = {
+        tuple(part.split("=")[1] for part in row[0].split("/"))
+        for row in spark.sql(f"SHOW PARTITIONS {name}").collect()
+    }
+
+    def clause(values: tuple[str, ...]) -> str:
+        pairs = (f"{column} = {quoted(value)}" for column, value in zip(columns, values))
+        return f"PARTITION ({', '.join(pairs)})"
+
+    added, gone = [], set(listed)
+    for partition in state.partition_loads:
+        for version, folder in table.folders(state, partition).items():
+            values = (partition, str(version))[: len(columns)]
+            gone.discard(values)
+            if values not in listed:
+                added.append(f"{clause(values)} LOCATION {quoted(folder)}")
+            elif version > shown_version:
+                spark.sql(f"ALTER TABLE {name} {clause(values)} SET LOCATION {quoted(folder)}")
+    if gone:
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(clause, gone))}")
     if added:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
-    if gone := listed - state.partition_versions.keys():
-        spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(clause, gone))}")

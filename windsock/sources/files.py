@@ -22,6 +22,11 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(folder)]
 
+    def sizes(self, suffix: str) -> list[int]:
+        """The bytes of each file in this folder whose name ends in `suffix`."""
+        entries = self._fs.listStatus(self._resolve("."))
+        return [entry.getLen() for entry in entries if entry.getPath().getName().endswith(suffix)]
+
     def exists(self, name: str) -> bool:
         """Whether there is an entry of that name."""
         return self._fs.exists(self._resolve(name))

@@ -7,23 +7,28 @@ So a load is an ordinary Spark write into a hidden folder, which is then renamed
     flight_raw/version=7/_state.json
 
 The rename must be atomic, as it must for Structured Streaming's own checkpoints. Nothing is ever
-overwritten or deleted; `UpsertTable.superseded` lists what a retention job may remove.
+overwritten or deleted; `Table.superseded` lists what a retention job may remove.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import asdict, dataclass, field, replace
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windsock.operators.frames import kept, union_all
 from windsock.operators.merge import absent_rows
+from windsock.operators.numbering import Numbered, numbered
 from windsock.schemas import TableSpec, ddl
 from windsock.sources.files import Folder
 
@@ -32,7 +37,8 @@ UNPARTITIONED = ""
 Order = Sequence[str] | None
 AS_GIVEN = None
 _COMMIT_ATTEMPTS = 10
-_CACHED_STATES = 4096
+_CACHED_STATES = 64
+_MERGED = "_merged"
 
 
 class Batch(NamedTuple):
@@ -46,27 +52,23 @@ class Batch(NamedTuple):
 class State:
     """What a version carries forward from all loads up to itself.
 
-    `serial_floor` is the highest id of all earlier versions, `partition_versions` the last version
-    that wrote each partition, and `last_batches` the last batch number of each writer.
+    `partition_versions` has the last version that changed each partition's rows, and
+    `partition_loads` all versions whose files now make it up. `merge_runs` names the folder of each
+    of those that merged files. `last_batches` has the last batch number of each writer.
     """
 
     version: int = 0
     identity: str = field(default_factory=lambda: uuid4().hex)
-    serial_floor: int = 0
+    highest_serial: int = 0
     partition_versions: dict[str, int] = field(default_factory=dict)
+    partition_loads: dict[str, list[int]] = field(default_factory=dict)
+    merge_runs: dict[str, str] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
 
     def has(self, batch: Batch | None) -> bool:
         """Whether `batch` was loaded already."""
         return batch is not None and self.last_batches.get(batch.writer, -1) >= batch.number
 
-    def after_load(self, partitions: list[str], batch: Batch | None, serial_floor: int) -> State:
-        """The state of the next version, which wrote `partitions`."""
-        version = self.version + 1
-        partition_versions = self.partition_versions | dict.fromkeys(partitions, version)
-        last_batches = self.last_batches | dict([batch] if batch else [])
-        return State(version, self.identity, serial_floor, partition_versions, last_batches)
-
 
 @dataclass(frozen=True)
 class Changes:
@@ -124,8 +126,15 @@ class Table(ABC):
         if not wanted:
             nulls = ", ".join(f"cast(NULL AS {kind}) AS {name}" for name, kind in columns.items())
             return self.spark.sql(f"SELECT {nulls} LIMIT 0")
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        return reader.parquet(*self.folders(state, wanted)).where(f"version <= {state.version}")
+        folders = [folder for name in wanted for folder in self.folders(state, name).values()]
+        merged = f"{self.path}/{_MERGED}/"
+        reader = self.spark.read.schema(ddl(columns))
+        scans = (
+            reader.option("basePath", base).parquet(*own).selectExpr(*columns)
+            for base in (self.path, merged)
+            if (own := [path for path in folders if path.startswith(merged) == (base == merged)])
+        )
+        return union_all(scans).where(f"version <= {state.version}")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` fall into: one short value per calendar date."""
@@ -143,17 +152,42 @@ class Table(ABC):
         identity = self.state().identity
         return self.changes_since(min(t.state().last_batches.get(identity, 0) for t in derived))
 
+    def folders(self, state: State, partition: str) -> dict[int, str]:
+        """The folders that hold a stored partition's rows, by the version that wrote each."""
+        return {
+            version: self._partition_folder(state, version, partition)
+            for version in state.partition_loads[partition]
+        }
+
+    def file_sizes(self, state: State, partition: str) -> list[int]:
+        """The bytes of each data file that a stored partition uses."""
+        folders = self.folders(state, partition).values()
+        return [size for path in folders for size in Folder(self.spark, path).sizes(".parquet")]
+
+    def superseded(self, keep_versions: int = 24) -> list[str]:
+        """Patterns of the data files that none of the last `keep_versions` versions reads.
+
+        Keep enough versions to cover running queries, and derived tables and streams that lag.
+        """
+        patterns, in_use = [], set()
+        for version in range(1, self.state().version - keep_versions + 2):
+            state, before = self.state(version), in_use
+            folders = (self.folders(state, partition) for partition in state.partition_loads)
+            in_use = {path for own in folders for path in own.values()}
+            patterns += [f"{path}/*.parquet" for path in sorted(before - in_use)]
+        return patterns
+
     @abstractmethod
-    def folders(self, state: State, partitions: Collection[str]) -> list[str]:
-        """The folders that hold the rows of these stored partitions."""
+    def _loads_kept(self, state: State, partition: str) -> list[int]:
+        """Those of a partition's loads that still count after another one has written to it."""
 
     def _load_state(self, version: int) -> State:
         if version == 0:
             return State()
         return State(**json.loads(self._folder.read_text(f"version={version}/_state.json")))
 
-    def _partition_folder(self, version: int, partition: str) -> str:
-        folder = f"{self.path}/version={version}"
+    def _partition_folder(self, state: State, version: int, partition: str) -> str:
+        folder = f"{self.path}/" + state.merge_runs.get(str(version), f"version={version}")
         return f"{folder}/{self.spec.partition_by}={partition}" if partition else folder
 
     def _versions(self) -> list[int]:
@@ -173,17 +207,35 @@ class Table(ABC):
         allowed_partitions: Collection[str] | None = None,
     ) -> None:
         """Store what `build` makes of the newest state, starting over if another load wins."""
-        for _ in range(_COMMIT_ATTEMPTS):
-            state = self.state()
+
+        def write(state: State, draft: str) -> State | None:
             if state.has(batch):
-                break
-            draft, serial_floor = f"_draft-{uuid4().hex}", self._highest_serial(state)
-            rows = self._prepare(build(state), order, serial_floor)
-            rows.write.parquet(f"{self.path}/{draft}", partitionBy=self.spec.partition_by)
-            written = self._partitions_in(draft)
+                return None
+            with self._prepared(build(state), order, state.highest_serial) as load:
+                if load.is_empty and batch is None:
+                    return None
+                load.rows.write.parquet(f"{self.path}/{draft}", partitionBy=self.spec.partition_by)
+            written, version = self._partitions_in(draft), state.version + 1
             if allowed_partitions is not None and not set(written) <= set(allowed_partitions):
                 raise ValueError(f"A load of {self.path} would replace partitions it has not read.")
-            following = state.after_load(written, batch, serial_floor)
+            loads = {name: [*self._loads_kept(state, name), version] for name in written}
+            return replace(
+                state,
+                highest_serial=load.highest,
+                partition_versions=state.partition_versions | dict.fromkeys(written, version),
+                partition_loads=state.partition_loads | loads,
+                last_batches=state.last_batches | dict([batch] if batch else []),
+            )
+
+        self._advance(write)
+
+    def _advance(self, change: Callable[[State, str], State | None]) -> None:
+        """Make a version of what `change` returns, if anything, and of the draft that it fills."""
+        for _ in range(_COMMIT_ATTEMPTS):
+            state, draft = self.state(), f"_draft-{uuid4().hex}"
+            if not (changed := change(state, draft)):
+                break
+            following = replace(changed, version=state.version + 1)
             self._folder.create_text(f"{draft}/_state.json", json.dumps(asdict(following)))
             if self._folder.rename_if_free(draft, f"version={following.version}"):
                 break
@@ -192,33 +244,34 @@ class Table(ABC):
         if self.on_commit:
             self.on_commit(self)
 
-    def _prepare(self, rows: DataFrame, order: Order, serial_floor: int) -> DataFrame:
-        """Fill in omitted columns, cluster the rows into files and number the new ones."""
+    @contextmanager
+    def _prepared(self, rows: DataFrame, order: Order, highest_serial: int) -> Iterator[Numbered]:
+        """Cluster the rows into files, fill in omitted columns and number the new rows."""
         spec = self.spec
-        clustering = [spec.partition_by] if spec.partition_by else []
-        # Either way a large partition is spread over many tasks and small ones share a task.
+        with ExitStack() as stack:
+            if order and spec.serial in rows.columns:
+                # The order only serves to number the new rows, so the others are not sorted.
+                rows, is_new = stack.enter_context(kept(rows)), F.isnull(spec.serial)
+                inserted = self._clustered(rows.where(is_new), order)
+                rows = inserted.union(self._clustered(rows.where(~is_new), ()))
+            else:
+                rows = self._clustered(rows, order)
+            given = set(rows.columns)
+            values = {n: n if n in given else spec.defaults.get(n, "NULL") for n in spec.columns}
+            rows = rows.selectExpr(
+                *(f"cast({values[n]} AS {kind}) AS {n}" for n, kind in spec.columns.items())
+            )
+            if spec.serial:
+                yield stack.enter_context(numbered(rows, spec.serial, highest_serial))
+            else:
+                yield Numbered(rows, highest_serial, is_empty=False)
+
+    def _clustered(self, rows: DataFrame, order: Order) -> DataFrame:
+        """Either way a large partition is spread over many tasks and small ones share a task."""
+        clustering = [self.spec.partition_by] if self.spec.partition_by else []
         if order:
-            rows = rows.orderBy(*clustering, *order)
-        elif order is not AS_GIVEN:
-            rows = rows.hint("rebalance", *clustering)
-        given = set(rows.columns)
-        values = {n: n if n in given else spec.defaults.get(n, "NULL") for n in spec.columns}
-        if spec.serial:
-            # Drawn in the task that writes the row, so a retried task cannot reuse another's ids.
-            fresh = f"{serial_floor}L + 1 + monotonically_increasing_id()"
-            values[spec.serial] = f"coalesce({values[spec.serial]}, {fresh})"
-        return rows.selectExpr(
-            *(f"cast({values[name]} AS {kind}) AS {name}" for name, kind in spec.columns.items())
-        )
-
-    def _highest_serial(self, state: State) -> int:
-        """Only the ids of the newest load are read; its state covers all loads before."""
-        newest = [name for name, last in state.partition_versions.items() if last == state.version]
-        if not (self.spec.serial and newest):
-            return state.serial_floor
-        reader = self.spark.read.schema(f"{self.spec.serial} bigint")
-        ids = reader.parquet(*(self._partition_folder(state.version, name) for name in newest))
-        return max(state.serial_floor, ids.agg(F.max(self.spec.serial)).first()[0] or 0)
+            return rows.orderBy(*clustering, *order)
+        return rows if order is AS_GIVEN else rows.hint("rebalance", *clustering)
 
 
 class AppendTable(Table):
@@ -232,26 +285,68 @@ class AppendTable(Table):
         self._commit(lambda _: rows, batch, order)
 
     def insert_absent(
-        self, rows: DataFrame, key: Sequence[str] | None = None, order: Order = ()
+        self,
+        rows: DataFrame,
+        key: Sequence[str] | None = None,
+        order: Order = (),
+        partitions: Collection[str] | None = None,
     ) -> None:
-        """Add the rows whose key is not stored yet, even while another job does the same."""
+        """Add the rows whose key is not stored yet, even while another job does the same.
+
+        Where a key fixes its partition, naming the `partitions` of `rows` spares all others.
+        """
 
         def unseen(state: State) -> DataFrame:
-            return absent_rows(self.read(version=state.version), rows, key or self.spec.key)
+            return absent_rows(self.read(partitions, state.version), rows, key or self.spec.key)
 
-        self._commit(unseen, None, order)
+        self._commit(unseen, None, order, partitions)
 
-    def folders(self, state: State, partitions: Collection[str]) -> list[str]:
-        if len(partitions) == len(state.partition_versions):
-            return [self.path]
-        # Step back from load to load of each partition, so that older history costs nothing.
-        found = []
-        for partition in partitions:
-            version = state.partition_versions[partition]
-            while version:
-                found.append(self._partition_folder(version, partition))
-                version = self.state(version - 1).partition_versions.get(partition)
-        return found
+    def merge_files(self, partitions: Collection[str], target_bytes: int) -> None:
+        """Copy those of `partitions` that have too many files into files of about `target_bytes`.
+
+        Readers of the table switch to the copies in one commit. These lie in a hidden folder, so a
+        stream that follows the table's folder never sees them, and they count as no change of rows.
+        Loads may go on meanwhile.
+        """
+        before = self.state()
+        counts = {name: self._fewer_files(before, name, target_bytes) for name in partitions}
+        if not (counts := {name: count for name, count in counts.items() if count}):
+            return
+        run, column = f"{_MERGED}/run=r{uuid4().hex}", self.spec.partition_by
+        tasks = dict(zip(counts, zip(accumulate(counts.values(), initial=0), counts.values())))
+        own = F.from_json(F.lit(json.dumps(tasks)), "map<string, array<int>>")
+        own = own[F.col(column).cast("string")]
+        task = own[0] + F.pmod(F.hash(*self.spec.key), own[1])
+        rows = self.read_with_version(counts, before.version)
+        rows = rows.repartitionById(sum(counts.values()), task)
+        rows.write.parquet(f"{self.path}/{run}", partitionBy=column)
+
+        def switch(state: State, _: str) -> State:
+            loads, version = dict(state.partition_loads), state.version + 1
+            for name in counts:
+                copied = before.partition_loads[name]
+                if loads[name][: len(copied)] == copied:
+                    loads[name] = [version, *loads[name][len(copied) :]]
+            runs = state.merge_runs | {str(version): run}
+            in_use = runs.keys() & {str(versions[0]) for versions in loads.values()}
+            return replace(state, partition_loads=loads, merge_runs={v: runs[v] for v in in_use})
+
+        self._advance(switch)
+
+    def folders(self, state: State, partition: str) -> dict[int, str]:
+        return super().folders(state, partition) if partition else {state.version: self.path}
+
+    def _loads_kept(self, state: State, partition: str) -> list[int]:
+        # Without partitions the whole folder is read, so no list has to grow with the loads.
+        return state.partition_loads.get(partition, []) if partition else []
+
+    def _fewer_files(self, state: State, partition: str, target_bytes: int) -> int:
+        """The number of files that a partition should have, or 0 if it is best left as it is."""
+        if not partition or str(state.partition_loads[partition][-1]) in state.merge_runs:
+            return 0
+        sizes = self.file_sizes(state, partition)
+        count = math.ceil(sum(sizes) / target_bytes)
+        return count if count < len(sizes) else 0
 
 
 class UpsertTable(Table):
@@ -272,18 +367,19 @@ class UpsertTable(Table):
             lambda state: change(self.read(partitions, state.version)), batch, order, partitions
         )
 
-    def superseded(self, keep_versions: int = 24) -> list[str]:
-        """Patterns of the data files that none of the last `keep_versions` versions reads.
+    def drop(self, partitions: Collection[str]) -> None:
+        """Take whole partitions out of the table. Their files become superseded."""
 
-        Keep enough versions to cover running queries and derived tables that lag behind.
-        """
-        oldest_kept = self.state(max(self.state().version - keep_versions + 1, 0))
-        return [
-            f"{self._partition_folder(version, partition)}/*.parquet"
-            for version in range(1, oldest_kept.version)
-            for partition in sorted(self._partitions_in(f"version={version}"))
-            if oldest_kept.partition_versions[partition] > version
-        ]
-
-    def folders(self, state: State, partitions: Collection[str]) -> list[str]:
-        return [self._partition_folder(state.partition_versions[name], name) for name in partitions]
+        def without(state: State, _: str) -> State | None:
+            names = state.partition_loads.keys() - set(partitions)
+            smaller = replace(
+                state,
+                partition_versions={name: state.partition_versions[name] for name in names},
+                partition_loads={name: state.partition_loads[name] for name in names},
+            )
+            return smaller if smaller != state else None
+
+        self._advance(without)
+
+    def _loads_kept(self, state: State, partition: str) -> list[int]:
+        return []

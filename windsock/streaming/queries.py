@@ -90,7 +90,7 @@ def stream_weather_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closed_weather_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly windows that the watermark has closed, over the readings sent in time."""
+    """The hourly windows that have closed, over the readings sent in time."""
     staging = _close_windows(spark, data_dir)
     return staging.append_table(windows.CLOSED_WINDOWS).read().drop("event_date")
 
@@ -150,7 +150,7 @@ def stream_route_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 def _close_windows(spark: SparkSession, data_dir: str) -> Staging:
     work = Workspace(spark, "closed-windows")
     topic = _topic(spark, data_dir, "weather")
-    windows.close_windows(topic, work.staging, StreamRun(work.checkpoint)).awaitTermination()
+    windows.close_windows(topic, work.staging, StreamRun(work.checkpoint))
     return work.staging
 
 

@@ -1,28 +1,26 @@
-"""Weather windows from the topic: either corrected for ever, or closed by a watermark."""
+"""Weather windows from the topic: either corrected for ever, or closed once their time is over."""
 
 from __future__ import annotations
 
-import json
+import time
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windsock.feeds.messages import accepted, decode_readings
 from windsock.feeds.weather import store_windows
-from windsock.functions.times import HOUR, MINUTE, floor_to, interval_text, shift, utc_date
-from windsock.operators.frames import cached, concurrently
+from windsock.functions.times import DAY, HOUR, MINUTE, floor_to, micros, shift, utc_date
+from windsock.operators.frames import cached, concurrently, kept
 from windsock.operators.summaries import (
     PARTIAL_COLUMNS,
     add_partials,
     partials,
     summarise,
     window_partials,
-    with_window_bounds,
 )
 from windsock.schemas import READING, WINDOW, WINDOW_KEY, TableSpec
-from windsock.sources.files import Folder
 from windsock.sources.stores import Staging
 from windsock.sources.tables import Batch
 from windsock.sources.topics import Topic
@@ -34,6 +32,17 @@ WINDOW_PARTIALS = TableSpec(
     key=(*WINDOW_KEY, "weathercode"),
     partition_by="event_date",
 )
+OPEN_WINDOWS = TableSpec(
+    "open_weather_windows",
+    {
+        **{name: WINDOW[name] for name in WINDOW_KEY},
+        **PARTIAL_COLUMNS,
+        "newest": "timestamp",
+        "end_day": "int",
+    },
+    key=(*WINDOW_KEY, "weathercode"),
+    partition_by="end_day",
+)
 CLOSED_WINDOWS = TableSpec(
     "closed_weather_windows",
     {**WINDOW, "reading_count": "bigint", "event_date": "date"},
@@ -45,6 +54,9 @@ UNTIMELY_READINGS = TableSpec(
     {"msg_offset": "bigint", "sent_at": "timestamp", **READING, "reason": "string"},
     key=("msg_offset",),
 )
+# The closed windows are loaded under this name, numbered by the instant up to which they reach.
+_CLOSED_THROUGH = "closed-through"
+_QUORUM = 3
 
 
 def maintain_windows(
@@ -84,51 +96,89 @@ def close_windows(
     length: timedelta = HOUR,
     allowed_delay: timedelta = 2 * HOUR,
     clock_skew: timedelta = 5 * MINUTE,
-) -> StreamingQuery:
-    """Append each window to `CLOSED_WINDOWS` once, when the watermark passes its end.
+) -> None:
+    """Append each window to `CLOSED_WINDOWS` once, when no timely reading can still come for it.
 
-    Only open windows are held in state. A reading that cannot count goes to `UNTIMELY_READINGS`:
-    as 'overdue' if it was sent more than `allowed_delay` after its time, as 'premature' if it lies
-    further ahead of its sender's clock than `clock_skew` and would close windows early, and as
-    'window_closed' if it was sent in time but reached this job after its window was written.
+    All waiting messages are first added to the sums in `OPEN_WINDOWS`, and only then are windows
+    closed, so the cut and order of a backlog make no difference. With an interval, that repeats.
+
+    A reading that cannot count goes to `UNTIMELY_READINGS`: as 'overdue' if it was sent more than
+    `allowed_delay` after its time, as 'premature' if it lies further ahead of its sender's clock
+    than `clock_skew`, and as 'window_closed' if it was sent in time but reached the topic after its
+    window was written.
     """
+    still_open = staging.upsert_table(OPEN_WINDOWS)
     closed = staging.append_table(CLOSED_WINDOWS)
     untimely = staging.append_table(UNTIMELY_READINGS)
-    event_time = F.col("event_timestamp")
-    reason = F.when(event_time < shift("sent_at", -allowed_delay), "overdue").when(
-        event_time > shift("sent_at", clock_skew), "premature"
-    )
-    readings = accepted(decode_readings(topic.stream())).withColumn("reason", reason)
-    readings = readings.select(*UNTIMELY_READINGS.columns)
-    timely = readings.where("reason IS NULL").withWatermark(
-        "event_timestamp", interval_text(allowed_delay + clock_skew)
-    )
-    sums = partials(timely, "city", F.window("event_timestamp", interval_text(length)))
-
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        windows = summarise(with_window_bounds(rows.where("window IS NOT NULL")), *WINDOW_KEY)
-        dated = windows.withColumn("event_date", utc_date("window_start"))
-        window_end = shift(floor_to("event_timestamp", length), length)
-        missed = window_end <= _closed_through(rows.sparkSession, run.checkpoint, batch)
-        refused = (
-            rows.where("window IS NULL")
-            .withColumn("reason", F.coalesce("reason", F.when(missed, "window_closed")))
-            .where("reason IS NOT NULL")
-        )
-        concurrently(
-            rows.sparkSession,
-            lambda: closed.append(dated, batch),
-            lambda: untimely.append(refused, batch),
+    keys = (*WINDOW_KEY, "end_day")
+
+    def closed_through() -> int:
+        return closed.state().last_batches.get(_CLOSED_THROUGH, -(2**63))
+
+    def handle(messages: DataFrame, batch: Batch) -> None:
+        timed, is_closed = F.col("event_timestamp"), _ends_by(closed_through())
+        reason = (
+            F.when(timed < shift("sent_at", -allowed_delay), "overdue")
+            .when(timed > shift("sent_at", clock_skew), "premature")
+            .when(is_closed, "window_closed")
         )
+        readings = _with_window(accepted(decode_readings(messages)).drop("payload"), length)
+        with kept(readings.withColumn("reason", reason)) as judged:
+            timely = judged.where("reason IS NULL")
+            days = still_open.partitions_of(timely)
+            new = partials(timely, *keys, extra=[F.max(timed).alias("newest")])
+
+            def add(stored: DataFrame) -> DataFrame:
+                both = stored.where(~is_closed).unionByName(new)
+                return add_partials(both, *keys, extra=[F.max("newest").alias("newest")])
+
+            concurrently(
+                judged.sparkSession,
+                lambda: still_open.update(add, days, batch),
+                lambda: untimely.append(judged.where("reason IS NOT NULL"), batch),
+            )
+
+    while True:
+        StreamRun(run.checkpoint).start(topic.stream(), handle).awaitTermination()
+        sums = still_open.read().where(~_ends_by(closed_through()))
+        if (now := _feed_clock(sums, length)) is not None:
+            end = (now - micros(allowed_delay + clock_skew)) // micros(length) * micros(length)
+            windows = summarise(sums.where(_ends_by(end)), *WINDOW_KEY)
+            dated = windows.withColumn("event_date", utc_date("window_start"))
+            closed.append(dated, Batch(_CLOSED_THROUGH, end))
+        days = still_open.state().partition_versions
+        still_open.drop([day for day in days if int(day) < closed_through() // micros(DAY)])
+        if run.interval is None:
+            return
+        time.sleep(run.interval.total_seconds())
+
+
+def _with_window(readings: DataFrame, length: timedelta) -> DataFrame:
+    start = floor_to("event_timestamp", length)
+    end = shift(start, length)
+    end_day = F.unix_date(utc_date(end))
+    return readings.withColumns({"window_start": start, "window_end": end, "end_day": end_day})
 
-    # One query carries both outputs, so that they agree on where each batch ends.
-    both = sums.unionByName(readings, allowMissingColumns=True)
-    return run.start_stateful(both, handle, "append")
 
+def _ends_by(instant: int) -> Column:
+    return F.unix_micros("window_end") <= instant
 
-def _closed_through(spark: SparkSession, checkpoint: str, batch: Batch) -> Column:
-    """The watermark of the batch before. Spark silently drops rows of windows that end by then."""
-    if batch.number == 0:
-        return F.timestamp_millis(F.lit(0))
-    log = Folder(spark, checkpoint).read_text(f"offsets/{batch.number - 1}")
-    return F.timestamp_millis(F.lit(json.loads(log.splitlines()[1])["batchWatermarkMs"]))
+
+def _feed_clock(sums: DataFrame, length: timedelta) -> int | None:
+    """How far the feed has got, in microseconds, by evidence that no one sender can make up.
+
+    A city has reached its newest reading that follows another window of its own within a day. The
+    feed has reached what three cities have (most of them, in a smaller feed), and never the future.
+    """
+    previous_end = F.lag("window_end").over(Window.partitionBy("city").orderBy("window_end"))
+    follows = F.col("window_end") <= shift(previous_end, DAY + length)
+    leaders = (
+        sums.groupBy("city", "window_end")
+        .agg(F.least(F.max("newest"), F.current_timestamp()).alias("newest"))
+        .withColumn("reached", F.when(follows, F.unix_micros("newest")))
+        .groupBy("city")
+        .agg(F.max("reached").alias("reached"))
+        .orderBy(F.desc("reached"))
+        .take(2 * _QUORUM - 1)
+    )
+    return leaders[len(leaders) // 2].reached if leaders else None
