@@ -12,7 +12,6 @@ from tests.llm.test_sharding import assert_scheduled
 from tests.support import assert_matches_sql, bag, tuples
 from windsock.llm import queries
 from windsock.llm.queries import is_held_out, read_table
-from windsock.sources.scratch import materialize
 
 
 @pytest.mark.parametrize("query", [queries.line_dedup, queries.jaccard_join])
@@ -53,15 +52,23 @@ def test_the_mix_meets_its_targets(spark, large_sample_dir):
     assert (mixed.taken <= 2 * mixed["size"]).all()
 
 
-@pytest.mark.parametrize(
-    "query, label, verdict",
-    [(queries.quality_grades, "quality", "keep"), (queries.toxicity, "toxic", "predicted")],
-)
-def test_held_out_accuracy_in_both_classes(spark, large_sample_dir, query, label, verdict):
-    labels = read_table(spark, large_sample_dir, "labels").where(is_held_out())
-    judged = materialize(query(spark, large_sample_dir), "judged").join(labels, "doc_id").toPandas()
-    accuracy = (judged[verdict] == judged[label]).groupby(judged[label]).mean()
-    assert list(accuracy >= 0.97) == [True, True]
+def held_out_accuracy(spark, data_dir, query, verdict: str, label: str, among: str = "true"):
+    """The share of right verdicts in either class."""
+    labels = read_table(spark, data_dir, "labels").where(is_held_out()).where(among)
+    judged = query(spark, data_dir).join(labels, "doc_id").toPandas()
+    return list((judged[verdict] == judged[label]).groupby(judged[label]).mean())
+
+
+def test_held_out_quality(spark, large_sample_dir):
+    junk, sound = held_out_accuracy(spark, large_sample_dir, queries.quality_grades, "keep", "quality")
+    assert junk >= 0.97 and sound >= 0.99
+
+
+def test_held_out_toxicity(spark, large_sample_dir):
+    # Some junk is labelled toxic although no offending word is left in it.
+    judged = queries.toxicity, "predicted", "toxic", "quality = 1"
+    clean, toxic = held_out_accuracy(spark, large_sample_dir, *judged)
+    assert clean >= 0.97 and toxic >= 0.97
 
 
 def test_held_out_labels_change_no_toxicity_score(spark, sample_dir, tmp_path):

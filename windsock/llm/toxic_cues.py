@@ -11,11 +11,11 @@ from windsock.llm.words import Words
 
 Spans = Sequence[tuple[int, int]]
 
-_PREFIX_LENGTHS = (3, 4, 5)
-_MIN_LIFT = 20
-_MIN_BLAME = 1.2
-_MIN_SHARE = 0.05
-_BLAME_ROUNDS = 4
+_PREFIX_LENGTHS = (3, 4, 5, 7)
+_MIN_LIFT = 6
+_MIN_EVIDENCE = 8
+_MIN_SHARE = 0.03
+_BLAME_ROUNDS = 2
 
 
 def word_cues(words: Words) -> np.ndarray:
@@ -29,23 +29,26 @@ def infer_spans(texts: Sequence[str], toxic: Sequence[int]) -> list[Spans]:
     """For each text, the offsets of the words that best explain its label; none if it is clean.
 
     A word is suspect if it, or a prefix of it, is far commoner in toxic texts than in clean ones.
-    Each toxic text then shares one unit of blame among its suspects, in proportion to the blame
-    that they gather elsewhere. Words that only happen to stand beside the real ones lose theirs.
+    Each toxic text then shares one unit of blame among its suspects, in proportion to the evidence
+    against them. Words that only stand beside the real ones, as in many copies of one text, get next
+    to none and are let off.
     """
     toxic = np.asarray(toxic, bool)
     spans = [[] for _ in texts]
     if toxic.all() or not toxic.any():
         return spans
     owners, starts, ends, cues = _all_words(texts)
-    support = np.stack([_support(kind, owners, toxic) for kind in cues])
-    suspects = np.flatnonzero(toxic[owners] & support.any(axis=0))
-    _, cue_of = np.unique(cues[support[:, suspects].argmax(axis=0), suspects], return_inverse=True)
+    _, once = np.unique(cues[-1] + owners.view(np.uint64), return_index=True)
+    evidence = np.stack([_evidence(kind, once, toxic[owners[once]]) for kind in cues])
+    suspects = np.flatnonzero(toxic[owners] & (evidence.max(axis=0) >= _MIN_EVIDENCE))
+    best = evidence[:, suspects].argmax(axis=0), suspects
+    _, first, cue_of = np.unique(cues[best], return_index=True, return_inverse=True)
 
     cue, text = np.unique(np.stack([cue_of, owners[suspects]]), axis=1)
-    blame = texts_with = np.bincount(cue)
+    blame = evidence[best][first]
     for _ in range(_BLAME_ROUNDS):
         blame = np.bincount(cue, blame[cue] / np.bincount(text, blame[cue])[text])
-    guilty = (blame >= _MIN_BLAME) & (blame >= _MIN_SHARE * texts_with)
+    guilty = blame >= _MIN_SHARE * np.bincount(cue)
     for word in suspects[guilty[cue_of]]:
         spans[owners[word]].append((int(starts[word]), int(ends[word])))
     return spans
@@ -62,11 +65,14 @@ def _all_words(texts: Sequence[str]) -> list[np.ndarray]:
     return [np.hstack(arrays) for arrays in zip(*parts)]
 
 
-def _support(cues: np.ndarray, owners: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Per word, the number of toxic texts with its cue; 0 if too many clean texts have it too."""
+def _evidence(cues: np.ndarray, counted: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Per word, the log likelihood ratio that its cue favours toxic texts; 0 unless it does by far.
+
+    Only the `counted` words, one per text and spelling, are evidence. `toxic` has their labels.
+    """
     distinct, cue_of = np.unique(cues, return_inverse=True)
-    cue, text = np.divmod(np.unique_counts(cue_of * len(toxic) + owners).values, len(toxic))
-    in_toxic = np.bincount(cue[toxic[text]], minlength=len(distinct))
-    in_clean = np.bincount(cue[~toxic[text]], minlength=len(distinct))
-    telling = in_toxic / np.sum(toxic) >= _MIN_LIFT * in_clean / np.sum(~toxic)
-    return np.where(telling, in_toxic, 0).astype(np.int32)[cue_of]
+    counts = np.stack([np.bincount(cue_of[counted], side, len(distinct)) for side in (toxic, ~toxic)])
+    shares = (counts.sum(axis=1, keepdims=True) + 1) / (len(counted) + 2)
+    rates = counts / counts.sum(axis=0) / shares
+    ratio = np.sum(counts * np.log(np.where(counts, rates, 1)), axis=0, dtype=np.float32)
+    return np.where(rates[0] >= _MIN_LIFT * rates[1], ratio, 0)[cue_of]

@@ -9,7 +9,7 @@ on a bounded sample. It has a fixed size, and tagging a corpus is one scan witho
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +25,19 @@ _BUCKET_BITS = 20
 # Words are clean until there is evidence, also under a model that has seen nothing.
 _PRIOR_LOG_ODDS = -6.0
 _MAX_LOG_ODDS = 60.0
+_TIPPING_POINTS = (0.25, 0.5, 0.75, 1.0, 1.25, 1.5, 2.5)
 
 
 @dataclass(frozen=True)
 class Tagger:
-    """Log weights: of a toxic tag per feature bucket, and of each tag after each other (2 by 2)."""
+    """Log weights: of a toxic tag per feature bucket, and of each tag after each other (2 by 2).
+
+    A document with `tipping_point` toxic words is as likely to count as toxic as not.
+    """
 
     weights: np.ndarray
     transitions: np.ndarray
+    tipping_point: float = _TIPPING_POINTS[0]
 
     def marginals(self, words: Words) -> np.ndarray:
         """Each word's probability of being toxic, given its whole text."""
@@ -67,30 +72,33 @@ def fit_tagger_on_labels(
 
 
 def tag_toxicity(docs: DataFrame, tagger: Tagger, threshold: float = 0.5) -> DataFrame:
-    """Add `score`, the probability of the likeliest toxic word, and the offending `spans`.
+    """Add a `score` from 0 to 1, which passes 0.5 at the tagger's tipping point, and the `spans`.
 
     A span is a run of words whose probability reaches `threshold`, from `start` up to `end` in code
-    points. Taking the maximum keeps long clean texts from adding up to a high score. Whole texts
-    are tagged, each row on its own; one without words scores 0.
+    points. Whole texts are tagged, each row on its own; a null or wordless one scores 0.
     """
 
     def tagged(texts: list[str]) -> list:
         words = Words(texts)
-        marginals = np.minimum(tagger.marginals(words), 1.0)
-        scores = np.zeros(len(texts))
-        np.maximum.at(scores, words.text_index, marginals)
+        marginals = tagger.marginals(words)
+        odds = (_toxic_words(words, marginals) / tagger.tipping_point) ** 2
         toxic = np.flatnonzero(marginals >= threshold)
         # Leaving a gap between texts ends a run at the end of its text.
         spaced = toxic + words.text_index[toxic]
         first = toxic[np.diff(spaced, prepend=-2) > 1]
         last = toxic[np.diff(spaced, append=np.inf) > 1]
         spans = pa.StructArray.from_arrays(words.offsets(first, last), ["start", "end"])
-        return [scores, as_lists(spans, np.searchsorted(first, words.bounds))]
+        return [odds / (1 + odds), as_lists(spans, np.searchsorted(first, words.bounds))]
 
     columns = "score double, spans array<struct<start: int, end: int>>"
     return with_text_columns(docs, columns, tagged)
 
 
+def _toxic_words(words: Words, marginals: np.ndarray) -> np.ndarray:
+    """A soft count per text. Squaring keeps the faint doubts of a long clean text from adding up."""
+    return np.bincount(words.text_index, marginals**2, len(words.counts))
+
+
 def _features(words: Words) -> np.ndarray:
     """Buckets, a row per template: the word, its prefixes, its ending and both its neighbours."""
     ending = words.hash_chars(np.maximum(words.ends - 3, words.starts), words.ends)
@@ -133,10 +141,21 @@ def _fit(texts: Sequence[str], spans: Sequence[Spans], penalty: float = 0.1) ->
             slopes[-4:] += pairs.sum(axis=2).ravel() - steps
         return loss, slopes
 
-    point = minimize(objective, seen.sum() + 4, iterations=50)
+    point = minimize(objective, seen.sum() + 4, iterations=30)
     weights = np.zeros(len(seen), np.float32)
     weights[seen] = point[:-4]
-    return Tagger(weights, point[-4:].reshape(2, 2))
+    return _calibrated(Tagger(weights, point[-4:].reshape(2, 2)), texts, spans)
+
+
+def _calibrated(tagger: Tagger, texts: Sequence[str], spans: Sequence[Spans]) -> Tagger:
+    """Choose the lowest of the tipping points that misjudge the fewest texts."""
+    pieces = map(Words, in_pieces(texts))
+    counts = [count for words in pieces for count in _toxic_words(words, tagger.marginals(words))]
+
+    def mistakes(point: float) -> int:
+        return sum((count >= point) != bool(own) for count, own in zip(counts, spans))
+
+    return replace(tagger, tipping_point=min(_TIPPING_POINTS, key=mistakes))
 
 
 def _tags(words: Words, spans: Sequence[Spans]) -> np.ndarray:
