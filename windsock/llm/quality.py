@@ -20,6 +20,8 @@ from windsock.llm.words import CharTable, Words, scramble
 
 _BUCKET_BITS = 18
 _BUCKETS = 2**_BUCKET_BITS
+# Of words, shapes and layout. The fewer features a family has, the less it needs reining in.
+_FAMILY_SCALES = np.array([1.0, 3.0, 6.0])
 
 
 @dataclass(frozen=True)
@@ -121,12 +123,14 @@ class _Features:
         for back in (1, 2):
             layout[back:] |= (within_text[back:] == within_text[:-back]) << back
         hashed = scramble(np.stack([words.hashes, shapes.view(np.uint64), layout.view(np.uint64)]))
-        cells = words.text_index << _BUCKET_BITS | (hashed >> 64 - _BUCKET_BITS).view(np.int64)
-        cells, counts = np.unique(cells, return_counts=True)
+        # The two lowest bits of a bucket tell its family.
+        buckets = (hashed >> 64 - _BUCKET_BITS).view(np.int64) & ~3 | np.arange(3)[:, None]
+        cells, counts = np.unique(words.text_index << _BUCKET_BITS | buckets, return_counts=True)
         self.has_words = words.counts > 0
         self._rows = (cells >> _BUCKET_BITS).astype(np.int32)
         self._buckets = (cells & _BUCKETS - 1).astype(np.int32)
-        self._values = np.sqrt(counts / words.counts[self._rows]).astype(np.float32)
+        shares = counts / words.counts[self._rows]
+        self._values = (np.sqrt(shares) * _FAMILY_SCALES[cells & 3]).astype(np.float32)
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self._rows, weights[self._buckets] * self._values, len(self.has_words))
