@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from windsock.llm.frames import attach, lookup_table, text_digest, with_text_columns
+from windsock.llm.batches import with_text_columns
+from windsock.llm.frames import attach, lookup_table, text_digest
 from windsock.llm.words import RollingHash, Words, as_lists
 from windsock.operators.joins import lookup
 from windsock.sources.scratch import materialize

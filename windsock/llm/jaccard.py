@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windsock.llm.batches import with_text_columns
 from windsock.llm.components import components
-from windsock.llm.frames import attach, free_name, lookup_table, text_digest, with_text_columns
+from windsock.llm.frames import attach, free_name, lookup_table, text_digest
 from windsock.llm.words import Words, as_lists, bounds_of, scramble
 from windsock.operators.joins import lookup
 from windsock.sources.scratch import materialize

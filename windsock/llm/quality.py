@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windsock.llm.frames import in_pieces, with_text_columns
+from windsock.llm.batches import in_pieces, with_text_columns
 from windsock.llm.training import labelled_sample, minimize
 from windsock.llm.words import CharTable, Words, scramble
 

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-from windsock.llm.frames import with_text_columns
+from windsock.llm.batches import with_text_columns
 from windsock.llm.transducer import SPACE, SYMBOLS, WORD_END, Transducer, running_counts
 from windsock.llm.words import CharTable, code_points
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from windsock.llm.frames import in_pieces
+from windsock.llm.batches import in_pieces
 from windsock.llm.words import Words
 
 Spans = Sequence[tuple[int, int]]

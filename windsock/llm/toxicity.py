@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windsock.llm.frames import in_pieces, with_text_columns
+from windsock.llm.batches import in_pieces, with_text_columns
 from windsock.llm.toxic_cues import Spans, infer_spans, word_cues
 from windsock.llm.training import labelled_sample, minimize
 from windsock.llm.words import Words, as_lists, scramble
