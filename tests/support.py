@@ -55,12 +55,14 @@ def land(data_dir, name: str, rows) -> str:
     return str(folder)
 
 
-def _in_utc(value):
+def _comparable(value):
+    if isinstance(value, list):
+        return tuple(value)
     return value.astimezone(timezone.utc) if isinstance(value, datetime) else value
 
 
 def _as_dicts(table: pa.Table) -> list[dict]:
-    return [{name: _in_utc(value) for name, value in row.items()} for row in table.to_pylist()]
+    return [{key: _comparable(value) for key, value in row.items()} for row in table.to_pylist()]
 
 
 def dicts(rows) -> list[dict]:

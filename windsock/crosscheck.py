@@ -6,15 +6,16 @@ such as the valid messages of a topic, which any statement may use like a table.
 
 from __future__ import annotations
 
+import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 
 def statement_for(query: Callable) -> str | None:
     """The complete statement for a function of a `queries` module; None if it has none."""
-    package = query.__module__.rpartition(".")[0]
-    own = files(package) / "sql" / f"{query.__name__}.sql"
+    own = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     if not own.is_file():
         return None
     text = own.read_text(encoding="utf-8")
