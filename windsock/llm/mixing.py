@@ -28,6 +28,7 @@ MAX_SOURCES = 100_000
 Weights = Mapping[str | None, float]
 
 _SETTLED = 1e-9
+_PANEL_UNITS = 128
 
 
 def word_count(text: Column | str = "text") -> Column:
@@ -36,7 +37,7 @@ def word_count(text: Column | str = "text") -> Column:
 
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> Weights:
-    """Give the sources, by code point and with null last, the weights of `pattern` over and over."""
+    """Give the sources, by code point and with null last, the weights of `pattern` in turn."""
     sources = [row.source for row in _per_source(docs.select("source").distinct())]
     return dict(zip(sorted(sources, key=lambda name: (name is None, name)), cycle(pattern)))
 
@@ -44,7 +45,7 @@ def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> Weights:
 def source_targets(
     sizes: Mapping[str | None, int], weights: Weights, share: float, max_repeats: float
 ) -> dict[str | None, float]:
-    """Split `share` of all sizes by weight. What exceeds `max_repeats` of a source goes to the rest.
+    """Split `share` of all sizes by weight, and what exceeds `max_repeats` of a source anew.
 
     A source without a positive weight gets nothing. If all are full, the mix stays smaller.
     """
@@ -81,12 +82,13 @@ def mix_sources(
     grouped = docs.groupBy(F.col("source").cast("string").alias("source"), key.alias("key"))
     units = materialize(grouped.agg(F.max(size).alias("size"), F.count("*").alias("rows")), "units")
     totals = _per_source(units.groupBy("source").agg(F.expr("sum(size * rows)"), F.count("*")))
-    targets = source_targets({name: words for name, words, _ in totals}, weights, share, max_repeats)
+    sizes = {name: words for name, words, _ in totals}
+    targets = source_targets(sizes, weights, share, max_repeats)
     plan = pa.table(
         {
-            "source": pa.array([name for name, _, _ in totals], pa.string()),
-            "source_size": pa.array([words for _, words, _ in totals], pa.int64()),
-            "target": pa.array([targets[name] for name, _, _ in totals], pa.float64()),
+            "source": pa.array(sizes.keys(), pa.string()),
+            "source_size": pa.array(sizes.values(), pa.int64()),
+            "target": pa.array(targets.values(), pa.float64()),
             "most_open": pa.array([number for _, _, number in totals], pa.int64()),
         }
     )
@@ -105,41 +107,51 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
     return mixed.withColumn(name, F.explode(F.array_repeat(F.lit(0), "copies"))).drop(name)
 
 
-def flight(chances: list[float], rows: list[int], words: list[int], luck: list[float]) -> list[int]:
-    """Drive `chances` to 0 or 1 in place, keeping their sums weighted by `rows` and by `words`.
+def flight(chances: np.ndarray, amounts: np.ndarray, luck: np.ndarray) -> np.ndarray:
+    """Drive `chances` to 0 or 1, keeping their sum as weighted by each row of `amounts`.
 
-    Three open units always have a direction that keeps both sums, and each step along it settles
-    at least one. `luck` holds a uniform draw per unit. Returns the at most two that stay open.
+    Each step moves a panel of open units, drawn evenly from their order, along the null space of
+    those rows until one of them is settled. `luck` has a uniform draw for each step to choose the
+    sense. No more units than there are rows stay open.
     """
-    still_open = []
-    for unit, draw in enumerate(luck):
-        if 0 < chances[unit] < 1:
-            still_open.append(unit)
-        if len(still_open) < 3:
-            continue
-        a, b, c = still_open
-        cross = [rows[i] * words[j] - rows[j] * words[i] for i, j in ((b, c), (c, a), (a, b))]
-        direction = cross if any(cross) else [rows[b], -rows[a], 0]
-        moving = [(i, slope) for i, slope in zip(still_open, direction) if slope]
-        ahead = min(((slope > 0) - chances[i]) / slope for i, slope in moving)
-        back = min((chances[i] - (slope < 0)) / slope for i, slope in moving)
-        step = ahead if draw * (ahead + back) < back else -back
-        for i, slope in moving:
-            moved = chances[i] + step * slope
-            chances[i] = moved if _SETTLED < moved < 1 - _SETTLED else float(round(moved))
-        still_open = [i for i in still_open if 0 < chances[i] < 1]
-    return still_open
-
-
-def _land(chances: list[float], words: list[int], still_open: list[int]) -> None:
-    """Round the last open units in the way that comes closest to their expected words."""
-
-    def miss(rounded: tuple[float, ...]) -> tuple[float, float]:
-        changes = [(new - chances[i], words[i]) for i, new in zip(still_open, rounded)]
-        return abs(sum(step * size for step, size in changes)), sum(abs(step) for step, _ in changes)
-
-    for i, new in zip(still_open, min(product((0.0, 1.0), repeat=len(still_open)), key=miss)):
-        chances[i] = new
+    chances = np.array(chances, float)
+    for draw in luck:
+        still_open = np.flatnonzero((chances > 0) & (chances < 1))
+        if len(still_open) <= len(amounts):
+            break
+        panel = still_open[:: len(still_open) // _PANEL_UNITS + 1]
+        now = chances[panel]
+        direction = _balanced_direction(amounts[:, panel], now * (1 - now))
+        ahead = 1 / np.maximum(direction / (1 - now), -direction / now).max()
+        back = 1 / np.maximum(-direction / (1 - now), direction / now).max()
+        moved = now + (ahead if draw * (ahead + back) < back else -back) * direction
+        chances[panel] = np.where(moved * (1 - moved) > _SETTLED, moved, moved > 0.5)
+    return chances
+
+
+def _balanced_direction(amounts: np.ndarray, freedom: np.ndarray) -> np.ndarray:
+    """A push on the first unit that can move at all, made up for by all by their `freedom`."""
+    basis = np.zeros(amounts.shape)
+    for row, amount in zip(basis, amounts):
+        rest = amount - (basis @ (freedom * amount)) @ basis
+        if (spread := rest**2 @ freedom) > _SETTLED**2 * (amount**2 @ freedom):
+            row += rest / math.sqrt(spread)
+    lead = np.argmax(freedom * (basis**2).sum(axis=0) < 0.999)
+    direction = -freedom * (basis[:, lead] @ basis)
+    direction[lead] += 1
+    return direction
+
+
+def _landed(chances: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """Round the last open units so as to miss the last row of `amounts` least, then the others."""
+    still_open = np.flatnonzero(chances % 1)
+
+    def misses(rounded: tuple[float, ...]) -> list[float]:
+        return np.abs(amounts[::-1, still_open] @ (rounded - chances[still_open])).tolist()
+
+    landed = chances.copy()
+    landed[still_open] = min(product((0.0, 1.0), repeat=len(still_open)), key=misses)
+    return landed
 
 
 def _draw(units: DataFrame, largest: int, seed: int, block_rows: int) -> DataFrame:
@@ -163,12 +175,11 @@ def _draw(units: DataFrame, largest: int, seed: int, block_rows: int) -> DataFra
 def _fly_block(block):
     # Large documents go first, so that small ones are left for the landing.
     block = block.sort_by([("size", "descending"), ("luck", "ascending")])
-    chances, rows = block["chance"].to_pylist(), block["rows"].to_pylist()
-    words = (block["rows"].to_numpy() * block["size"].to_numpy()).tolist()
-    luck = (block["luck"].to_numpy().astype(np.uint32) / 2**32).tolist()
-    still_open = flight(chances, rows, words, luck)
+    amounts = block["rows"].to_numpy() * np.stack([np.ones(len(block)), block["size"].to_numpy()])
+    luck = block["luck"].to_numpy().astype(np.uint32) / 2**32
+    chances = flight(block["chance"].to_numpy(), amounts, luck)
     if block["lands"][0].as_py():
-        _land(chances, words, still_open)
+        chances = _landed(chances, amounts)
     index = block.schema.get_field_index("chance")
     return block.set_column(index, block.field(index), pa.array(chances, pa.float64()))
 
