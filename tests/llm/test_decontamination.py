@@ -69,7 +69,8 @@ def test_a_reordered_item_is_found_with_its_offsets(spark):
     text = "😀 ZETA eta—theta iota kappa lambda; then alpha, beta gamma\ndelta epsilon! Mu nu."
     [overlap] = dicts(find_overlaps(documents(spark, [text]), frame(spark, ITEM, [(7, item)])))
     assert overlap["coverage"] == 11 / 13
-    assert [(text[tile["start"] : tile["end"]], tile["item_word"]) for tile in overlap["tiles"]] == [
+    tiles = overlap["tiles"]
+    assert [(text[tile["start"] : tile["end"]], tile["item_word"]) for tile in tiles] == [
         ("ZETA eta—theta iota kappa lambda", 5),
         ("alpha, beta gamma\ndelta epsilon", 0),
     ]

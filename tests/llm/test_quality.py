@@ -74,5 +74,5 @@ def test_the_sample_is_bounded_whole_and_blind_to_partitioning(spark):
 
 def test_the_optimiser_finds_the_bottom_of_a_narrow_valley():
     scales, bottom = np.array([1.0, 30.0, 1000.0]), np.array([2.0, -1.0, 0.5])
-    found = minimize(lambda x: (np.sum(scales * (x - bottom) ** 2), 2 * scales * (x - bottom)), 3, 50)
+    found = minimize(lambda x: (scales @ (x - bottom) ** 2, 2 * scales * (x - bottom)), 3, 50)
     assert found == pytest.approx(bottom, abs=0.01)

@@ -60,7 +60,8 @@ def held_out_accuracy(spark, data_dir, query, verdict: str, label: str, among: s
 
 
 def test_held_out_quality(spark, large_sample_dir):
-    junk, sound = held_out_accuracy(spark, large_sample_dir, queries.quality_grades, "keep", "quality")
+    judged = queries.quality_grades, "keep", "quality"
+    junk, sound = held_out_accuracy(spark, large_sample_dir, *judged)
     assert junk >= 0.97 and sound >= 0.99
 
 
@@ -77,5 +78,4 @@ def test_held_out_labels_change_no_toxicity_score(spark, sample_dir, tmp_path):
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
     docs = read_table(spark, sample_dir, "documents").select("doc_id", "text")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    scores = [bag(queries.toxicity(spark, str(d)), "doc_id", "score") for d in (sample_dir, tmp_path)]
-    assert scores[0] == scores[1]
+    assert bag(queries.toxicity(spark, str(tmp_path))) == bag(queries.toxicity(spark, sample_dir))

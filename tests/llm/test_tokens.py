@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import random
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,10 +20,11 @@ from windsock.llm.tokens import TokenCounter, count_tokens
 from windsock.llm.transducer import SPACE, SYMBOLS, WORD_END, Transducer, running_counts
 
 FRAGMENTS = [
-    *"' ' 's 't 're 've 'm 'll 'd 'S 'LL s t l e the ing 0 12 ½ Ⅷ ! ?! ... _ é İ ΟΣ ß ǅ 😀 中".split(),
-    *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "</w>", "́", "̸", ">"],
-    *[" ", " ", "\n", "\t", "\x00", "\x1c", "\x85", "\xa0", "᠎", "​", " ", "Å"],
-    *["ᄀ", "ᅡ", "ᆨ", "﻿", "\U00010d50"],
+    *"' ' 's 't 're 've 'm 'll 'd 'S 'LL s t l e the ing".split(),
+    *"0 12 ½ Ⅷ ! ?! ... _ é İ ΟΣ ß ǅ 😀 中 > <| </w>".split(),
+    *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
+    *"  \n\t\x00\x1c\x85\xa0᠎​ ﻿",
+    *"̸́Å각\U00010d50",
 ]
 
 
@@ -85,7 +87,7 @@ def test_random_merges_cut_into_tiny_chunks(seed):
     for _ in range(60):
         word = [*rng.choices([1, 1, 2], k=rng.randrange(40)), rng.choice([1, 2]) + WORD_END]
         symbols += word
-        while found := [(merges.index(p), i) for i, p in enumerate(zip(word, word[1:])) if p in merges]:
+        while found := [(merges.index(p), i) for i, p in enumerate(pairwise(word)) if p in merges]:
             rank, at = min(found)
             word[at : at + 2] = [SYMBOLS + rank]
         expected += len(word)

@@ -5,7 +5,7 @@ unmarked words, and so on. The tiles may lie in any order, so an item is found e
 were shuffled or spread out.
 
 Documents and items are joined on seeds, the hashes of their shortest possible tiles. A Bloom filter
-of bounded size stands before that join, so a document without any seed is read once and never moves.
+of bounded size stands before that join, so a document without any seed never moves.
 """
 
 from __future__ import annotations
@@ -41,9 +41,9 @@ def find_overlaps(
     """A row per document and item (`item_id`, `text`) that it holds, with `coverage` and `tiles`.
 
     A document holds an item if tiles of `min_match` words or more cover at least `threshold` of the
-    item's words. Case and punctuation are ignored. A null text, or one too short for a tile, neither
-    holds nor is held, and repeated items count once. A tile has its `start` and `end` in code points
-    of the document, the index of its first `item_word`, and its number of `words`.
+    item's words. Case and punctuation are ignored. A null text, or one too short for a tile,
+    neither holds nor is held, and repeated items count once. A tile has its `start` and `end` in
+    code points of the document, the index of its first `item_word`, and its number of `words`.
     """
     overlaps = materialize(_overlaps(docs, benchmark, min_match, threshold), "overlaps")
     return attach(docs.select("doc_id", "text"), text_digest(), overlaps, "inner").drop("text")
@@ -254,7 +254,7 @@ def _mark_matches(ours: _Unmarked, theirs: _Unmarked, length: int) -> list[tuple
         while places[value] and theirs.is_free(word, length):
             start = places[value].pop()
             here, there = slice(start, start + length), slice(word, word + length)
-            if ours.is_free(start, length) and np.array_equal(ours.words[here], theirs.words[there]):
+            if ours.is_free(start, length) and (ours.words[here] == theirs.words[there]).all():
                 ours.free[here] = theirs.free[there] = False
                 tiles.append((start, word, length))
     return tiles

@@ -89,7 +89,8 @@ def locate_corruption(original: MerkleTrees, replica: MerkleTrees) -> DataFrame:
     return faults.unionByName(moved.withColumn("fault", F.lit("moved"))).select(
         "archive",
         "fault",
-        *(F.coalesce(f"ours.{name}", f"theirs.{name}").alias(name) for name in ("record_id", "url")),
+        F.coalesce("ours.record_id", "theirs.record_id").alias("record_id"),
+        F.coalesce("ours.url", "theirs.url").alias("url"),
         *place("ours", ""),
         *place("theirs", "replica_"),
     )

@@ -53,7 +53,7 @@ def production_mix(docs: DataFrame) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place among eight shards of near-equal bytes that keep equal texts together."""
+    """Each document's place in eight shards of near-equal bytes, with equal texts together."""
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id",
         stored_size().alias("size"),
@@ -106,7 +106,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity and offending spans, learnt from the labels that are not held out."""
+    """Each document's toxicity and offending spans, learnt without the held-out labels."""
     docs = _texts(spark, data_dir)
     tagger = fit_tagger_on_labels(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")

@@ -21,12 +21,17 @@ WITH lines AS (
     )
     WHERE levenshtein(translate(line, used, bytes), translate(earlier_line, used, bytes))
           <= least(2, chars // 10)
-), kept AS (
-    SELECT doc_id, string_agg(line, chr(10) ORDER BY position) AS remainder
+), judged AS (
+    SELECT doc_id, position, line,
+           CASE WHEN place != (doc_id, position) THEN 'repeated'
+                WHEN line IN (SELECT line FROM alike) THEN 'similar' END AS fate
     FROM lines LEFT JOIN firsts USING (line)
-    WHERE place IS NULL OR place = (doc_id, position) AND line NOT IN (SELECT line FROM alike)
-    GROUP BY doc_id
 )
-SELECT doc_id, if(text IS NULL, NULL, coalesce(remainder, '')) AS text,
-       if(text != '', len(string_split(text, chr(10))), 0)::INT AS n_lines
-FROM documents LEFT JOIN kept USING (doc_id)
+SELECT doc_id,
+       if(text IS NULL, NULL,
+          coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (fate IS NULL), '')) AS text,
+       coalesce(list(position::INT ORDER BY position) FILTER (fate = 'repeated'), []) AS repeated_lines,
+       coalesce(list(position::INT ORDER BY position) FILTER (fate = 'similar'), []) AS similar_lines,
+       if(text != '', count(*), 0)::INT AS n_lines
+FROM documents LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id, documents.text

@@ -19,7 +19,7 @@ _BLAME_ROUNDS = 2
 
 
 def word_cues(words: Words) -> np.ndarray:
-    """Hashes, a row per kind, of each word's prefixes, which its inflections share, and of itself."""
+    """Hashes of each word's prefixes, which its inflections share, and of itself: a row each."""
     cuts = (np.minimum(words.starts + length, words.ends) for length in _PREFIX_LENGTHS)
     prefixes = [words.hash_chars(words.starts, ends) for ends in cuts]
     return np.stack([hashes + kind for kind, hashes in enumerate([*prefixes, words.hashes])])
@@ -30,8 +30,8 @@ def infer_spans(texts: Sequence[str], toxic: Sequence[int]) -> list[Spans]:
 
     A word is suspect if it, or a prefix of it, is far commoner in toxic texts than in clean ones.
     Each toxic text then shares one unit of blame among its suspects, in proportion to the evidence
-    against them. Words that only stand beside the real ones, as in many copies of one text, get next
-    to none and are let off.
+    against them. Words that only stand beside the real ones, as in many copies of one text, get
+    next to none and are let off.
     """
     toxic = np.asarray(toxic, bool)
     spans = [[] for _ in texts]
@@ -71,7 +71,8 @@ def _evidence(cues: np.ndarray, counted: np.ndarray, toxic: np.ndarray) -> np.nd
     Only the `counted` words, one per text and spelling, are evidence. `toxic` has their labels.
     """
     distinct, cue_of = np.unique(cues, return_inverse=True)
-    counts = np.stack([np.bincount(cue_of[counted], side, len(distinct)) for side in (toxic, ~toxic)])
+    sides = (toxic, ~toxic)
+    counts = np.stack([np.bincount(cue_of[counted], side, len(distinct)) for side in sides])
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (len(counted) + 2)
     rates = counts / counts.sum(axis=0) / shares
     ratio = np.sum(counts * np.log(np.where(counts, rates, 1)), axis=0, dtype=np.float32)

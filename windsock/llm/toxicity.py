@@ -95,7 +95,7 @@ def tag_toxicity(docs: DataFrame, tagger: Tagger, threshold: float = 0.5) -> Dat
 
 
 def _toxic_words(words: Words, marginals: np.ndarray) -> np.ndarray:
-    """A soft count per text. Squaring keeps the faint doubts of a long clean text from adding up."""
+    """A soft count per text. Squaring keeps the faint doubts of a long text from adding up."""
     return np.bincount(words.text_index, marginals**2, len(words.counts))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -113,8 +114,8 @@ class Transducer:
                 break
         count, target = surplus + 1, START
         if symbol < WORD_END:
-            still_open = (x for node, before, more in extended for x in (node, before, more - count))
-            state = (*still_open, _ROOT, token, 0)
+            still_open = ((node, before, surplus - count) for node, before, surplus in extended)
+            state = (*chain.from_iterable(still_open), _ROOT, token, 0)
             target = self._numbers.setdefault(state, len(self._states))
             if target == len(self._states):
                 self._states.append(state)

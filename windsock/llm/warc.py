@@ -140,7 +140,7 @@ def _list_records(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _uncompressed(content: bytes) -> Iterator[bytes]:
-    """A file in blocks. Where a gzip member breaks off, its bytes up to the next come as they are."""
+    """A file in blocks. Where a gzip member breaks off, the raw bytes up to the next follow."""
     if content.startswith(_RECORD_START):
         yield from (content[at : at + _BLOCK_BYTES] for at in range(0, len(content), _BLOCK_BYTES))
         return
