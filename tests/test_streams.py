@@ -337,7 +337,8 @@ def test_the_cut_of_a_backlog_closes_no_window_early(spark, feed, staging, bytes
     "ahead", [[("Aru", "09-01 10:00")], [("Bel", f"09-01 {hour}:00") for hour in range(10, 20)]]
 )
 def test_a_sender_whose_clock_is_months_ahead_closes_nothing(feed, staging, ahead):
-    for sent in ([("Aru", "03-08 10:00"), ("Aru", "03-08 11:00"), *ahead], [("Aru", "03-08 10:30")]):
+    first = [("Aru", "03-08 10:00"), ("Aru", "03-08 11:00"), *ahead]
+    for sent in (first, [("Aru", "03-08 10:30")]):
         land(feed.dir, "weather_messages", [prompt(n, *one) for n, one in enumerate(sent)])
         windows.close_windows(feed.topic("weather_messages"), staging, feed.run)
     for spec in (windows.CLOSED_WINDOWS, windows.UNTIMELY_READINGS):

@@ -68,7 +68,8 @@ def test_one_date_of_an_append_table_is_read_from_its_own_loads(spark, log):
     assert sorted(tuples(monday, "amount")) == [(0,), (2,)]
     assert len(monday.inputFiles()) == 2
     assert log.read(version=2).count() == 2
-    with mock.patch.object(Folder, "read_text", autospec=True, side_effect=Folder.read_text) as opened:
+    watched = mock.patch.object(Folder, "read_text", autospec=True, side_effect=Folder.read_text)
+    with watched as opened:
         assert AppendTable(spark, log.path, SPEC).read(["2026-03-09"]).count() == 3
     assert opened.call_count == 1
 

@@ -22,7 +22,7 @@ from windsock.models import cancellation_risk
 from windsock.models import queries as model_queries
 from windsock.operators.alerts import DEFAULT_RULES, AlertRule
 from windsock.operators.summaries import windowed_weather
-from windsock.plans import end_to_end, publish, restatement
+from windsock.plans import database_sync, end_to_end, publish, restatement
 from windsock.plans import queries as load_queries
 from windsock.plans import staging as staging_jobs
 from windsock.plans import warehouse as warehouse_jobs
@@ -321,6 +321,12 @@ def export_flights(spark, *, staging, url, table="flight_raw", properties=None):
     publish.export_flights(staging.flight_raw.read(), Database(spark, url, properties or {}), table)
 
 
+@job
+def sync_database(spark, *, staging, warehouse, url, properties=None):
+    """Bring a relational database up to date with the star schema, readings and usage counters."""
+    database_sync.sync(staging, warehouse, Database(spark, url, properties or {}))
+
+
 @job
 def audit(spark, *, staging, warehouse):
     """Check the stored keys and totals after a refresh, and fail if any check does."""

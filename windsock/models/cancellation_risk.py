@@ -48,10 +48,10 @@ def train(departures: DataFrame, path: str) -> None:
     cells, spread over all cores, whose number does not grow with the flights.
     """
     spark = departures.sparkSession
-    counted = _with_features(departures).groupBy(*_FEATURES)
-    cells = counted.agg(F.count("*").alias("flights"), F.count_if(is_cancelled()).alias("cancelled"))
-    with kept(cells.repartition(spark.sparkContext.defaultParallelism)) as cells:
-        flights, cancelled = (n or 0 for n in cells.agg(F.sum("flights"), F.sum("cancelled")).first())
+    counts = F.count("*").alias("flights"), F.count_if(is_cancelled()).alias("cancelled")
+    counted = _with_features(departures).groupBy(*_FEATURES).agg(*counts)
+    with kept(counted.repartition(spark.sparkContext.defaultParallelism)) as cells:
+        flights, cancelled = cells.agg(F.sum("flights"), F.sum("cancelled")).fillna(0).first()
         # Half a flight of either outcome keeps this finite on a history without any cancellation.
         base = math.log((cancelled + 0.5) / (flights - cancelled + 0.5))
         model = _Model(base, {name: [0.0] * size for name, (_, size) in _FEATURES.items()})

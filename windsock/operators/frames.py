@@ -50,7 +50,7 @@ def constants(values: Iterable[float], data_type: str) -> Column:
 
 @contextmanager
 def kept(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` from the first action on them to the last. Lost blocks are rebuilt from lineage."""
+    """Keep `rows` from the first action to the last. Lost blocks are rebuilt from lineage."""
     # Without this, adaptive execution may neither split nor join the partitions of a cached plan.
     rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
     rows.persist()

@@ -26,7 +26,7 @@ class Numbered(NamedTuple):
 
 @contextmanager
 def numbered(rows: DataFrame, column: str, floor: int) -> Iterator[Numbered]:
-    """Fill the nulls of `column`, in row order, with the ids after `floor` and after all given ones.
+    """Fill the nulls of `column`, in row order, with the ids after `floor` and all given ones.
 
     The rows are counted per partition, and each partition gets a range of its own. So a task that
     runs again cannot take another's ids; if it ever found more rows than before, it would fail.

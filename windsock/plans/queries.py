@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from windsock.feeds.messages import WEATHER_FIELDS, as_sent
 from windsock.feeds.weather import store_windows
 from windsock.functions.times import HOUR
+from windsock.operators.frames import concurrently
 from windsock.operators.summaries import windowed_weather
-from windsock.plans import dimensions, end_to_end, facts, restatement, staging
+from windsock.plans import database_sync, dimensions, end_to_end, facts, restatement, staging
 from windsock.plans.publish import export_flights, publish, row_counts
 from windsock.plans.warehouse import load_flights, load_weather, with_names
 from windsock.schemas import (
@@ -197,6 +199,31 @@ def staging_database_export(
     return database.read(export_flights(flights, database))
 
 
+def warehouse_database_sync(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    first_load_at: datetime = FIRST_LOAD_AT,
+) -> DataFrame:
+    """Load and deliver the warehouse twice as staging grows, and total what the database holds.
+
+    Without a `database`, an embedded one stands in, which only a local session can use.
+    """
+    database = database or Database.embedded(spark, scratch_folder(spark, "database"))
+    work = Workspace(spark, "database-sync")
+    readings, flights = read_inputs(spark, data_dir, "weather_raw", "flight_raw")
+    usage = read_input(spark, data_dir, "api_usage_tracker")
+    staging.import_usage(usage, work.staging.api_usage_tracker)
+    for so_far in (partial(staging.as_of, moment=first_load_at), lambda rows: rows):
+        concurrently(
+            spark,
+            partial(end_to_end.adopt_readings, so_far(readings), work.staging, work.warehouse),
+            partial(load_flights, so_far(flights), work.warehouse),
+        )
+        tables = database_sync.sync(work.staging, work.warehouse, database)
+    return database_sync.daily_totals(database, tables)
+
+
 def _load_twice(
     table: AppendTable, members: Callable, staged: DataFrame, first_load_at: datetime
 ) -> DataFrame:
