@@ -98,6 +98,6 @@ def test_pruning_follows_the_posterior():
 
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(n, n + 1) for n in range(150)] + [(999, n) for n in range(500, 700)] + [(800, 800)]
-    labels = dict(tuples(components(frame(spark, {"a": "bigint", "b": "bigint"}, edges))))
+    labels = dict(tuples(components(frame(spark, {"a": "bigint", "b": "bigint"}, edges), 40)))
     groups = {frozenset(n for n in labels if labels[n] == label) for label in set(labels.values())}
     assert groups == {frozenset(range(151)), frozenset([*range(500, 700), 999])}

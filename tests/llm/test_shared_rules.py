@@ -39,7 +39,7 @@ OPERATORS = {
     "score spans": lambda docs: tag_toxicity(docs, Tagger(np.zeros(2**20), np.zeros((2, 2)))),
 }
 # The names of working columns, and one that needs quoting.
-WORKING_NAMES = "KEY key_ computed member group before n line hash values seeds rows repeated a.b"
+WORKING_NAMES = "KEY key_ computed member group before n line hash values seeds rows first a.b"
 
 
 @pytest.mark.parametrize("results", OPERATORS)

@@ -1,9 +1,12 @@
-"""Connected components by repeated contraction, in joins and aggregates."""
+"""Connected components by repeated contraction, within tasks and then between them."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +14,13 @@ from windsock.llm.frames import broadcast_if_small
 from windsock.sources.scratch import materialize
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, edges_per_task: int = 2**20) -> DataFrame:
     """Give each `node` of two columns of integer ends its `component`, named by one of its nodes.
 
-    In each pass every node merges into the first of itself and its neighbours, and finished
-    components drop out. Passes alternate between id order, which ends stars around their lowest
-    node at once, and a fresh hash order, which ends any graph in a logarithmic number of them.
-    Each pass is stored, so the loss of an executor repeats at most one.
+    In each pass, every task first turns its even share of the edges into stars. Then every node
+    merges into the first of itself and its neighbours, and finished components drop out. Passes
+    alternate between id order, which ends those stars at once, and a fresh hash order, which ends
+    any graph in a logarithmic number of them. Each is stored, and survives a lost executor.
     """
     edges = edges.toDF("node", "other")
     passes = []
@@ -26,14 +29,16 @@ def components(edges: DataFrame) -> DataFrame:
         remaining = edges.count()
         if not remaining:
             break
+        shares = edges.repartition(remaining // edges_per_task + 1)
+        stars = materialize(shares.mapInArrow(_stars, "node long, other long"), "stars")
         rank = F.xxhash64("other", F.lit(number)) if number % 2 else F.col("other")
-        neighbours = edges.select(
+        neighbours = stars.select(
             F.expr("stack(4, node, other, other, node, node, node, other, other) AS (node, other)")
         )
         merged = neighbours.groupBy("node").agg(F.min_by("other", rank).alias("component"))
         passes.append((materialize(merged, "merges"), 2 * remaining))
         merges = broadcast_if_small(*passes[-1])
-        edges = _renamed(_renamed(edges, "node", merges), "other", merges)
+        edges = _renamed(_renamed(stars, "node", merges), "other", merges)
 
     labels, size = edges.toDF("node", "component"), 0
     for merges, most_nodes in reversed(passes):
@@ -42,6 +47,24 @@ def components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to `size - 1`, the lowest one that the given edges connect it to."""
+    roots = np.arange(size)
+    while ((first := roots[left]) != (second := roots[right])).any():
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges from each node to the lowest that this task's edges connect it to."""
+    if parts := [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]:
+        nodes, ends = np.unique(np.hstack(parts), return_inverse=True)
+        centres = nodes[lowest_connected(len(nodes), *ends.reshape(2, -1))]
+        yield pa.record_batch({"node": nodes, "other": centres}).filter(nodes != centres)
+
+
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by what they merged into, if anything."""
     joined = rows.join(merges.toDF(column, "merged"), column, "left")

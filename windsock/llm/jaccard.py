@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windsock.llm.batches import with_text_columns
-from windsock.llm.components import components
+from windsock.llm.components import components, lowest_connected
 from windsock.llm.frames import attach, free_name, lookup_table, text_digest
 from windsock.llm.words import Words, as_lists, bounds_of, scramble
 from windsock.operators.joins import lookup
@@ -82,23 +82,21 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     Links chain into classes, named by their lowest `doc_id` (null if none of their rows has one).
     `n_links` counts the other rows that a row is linked to, its copies and repeats included.
     """
-    classes = _classes(docs, similarity).select("key", "first.doc_id", "n_links")
-    table = lookup_table(classes.withColumnRenamed("doc_id", "class_id"), "classes")
-    return attach(docs, text_digest(), table)
+    classes = _classes(docs, similarity).selectExpr("key", "first.doc_id AS class_id", "n_links")
+    return attach(docs, text_digest(), lookup_table(classes, "classes")).withColumns(
+        {"class_id": F.coalesce("class_id", "doc_id"), "n_links": F.zeroifnull("n_links")}
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of each class: that with the lowest `doc_id`, and only once if it is repeated."""
-    name = free_name(docs, "repeated")
-    firsts = _classes(docs, similarity).where("key = first.key")
-    keepers = firsts.select(
-        F.struct("doc_id", "key").alias("key"), (F.col("copies") > 1).alias(name)
-    )
-    row = F.struct("doc_id", text_digest().alias("key"))
-    kept = attach(docs, row, lookup_table(keepers, "keepers"), "inner")
-    # Only texts that occur more than once can be repeated rows, so only they are shuffled.
-    once = kept.where(F.col(name)).dropDuplicates(["doc_id", "text"])
-    return kept.where(~F.col(name)).unionByName(once).drop(name)
+    """Keep one row of each class: that with the lowest `doc_id`, once even if it is repeated."""
+    name = free_name(docs, "first")
+    firsts = _classes(docs, similarity).select("key", F.col("first").alias(name))
+    marked, first = attach(docs, text_digest(), lookup_table(firsts, "classes")), F.col(name)
+    is_first = first["doc_id"].eqNullSafe(F.col("doc_id")) & (first["key"] == text_digest())
+    # Only a linked row can be a repeated one, so all others pass without a shuffle.
+    once = marked.where(is_first).dropDuplicates(["doc_id", "text"])
+    return marked.where(first.isNull()).unionByName(once).drop(name)
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -125,23 +123,21 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per different text: `key`, `doc_id`, `copies`, `n_links` and the `first` text of its class."""
+    """Per text that has a copy or a link: its `key`, `n_links` and the `first` of its class."""
     texts = _distinct_texts(docs, similarity)
     schema = "text_no long, root long, links long"
     found = materialize(_join_in_tiles(docs, texts, similarity, _summary, schema), "links")
-    links = found.groupBy("text_no").agg(F.sum("links").alias("links"))
     labels = components(found.select("text_no", "root")).withColumnRenamed("node", "text_no")
-    linked = lookup_table(links.join(labels, "text_no"), "linked")
-    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
-    firsts = texts.join(linked, "text_no").groupBy("component").agg(F.min(rank).alias("first"))
-    members = lookup_table(lookup(links.join(labels, "text_no"), firsts, ["component"]), "members")
-    return texts.join(members, "text_no", "left").select(
+    linked = found.groupBy("text_no").agg(F.sum("links").alias("links")).join(labels, "text_no")
+    members = texts.join(linked, "text_no", "left").select(
         "key",
         "doc_id",
-        "copies",
         (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("first", rank).alias("first"),
+        F.coalesce("component", "text_no").alias("component"),
     )
+    members = materialize(members.where("n_links > 0"), "members")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("first")
+    return lookup(members, members.groupBy("component").agg(first), ["component"])
 
 
 def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -286,12 +282,10 @@ def _exact_jaccard(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.nd
 
 
 def _summary(tile: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> pa.Table:
-    """Per linked text, the rows that it is linked to here and the lowest text that it chains to."""
+    """Per linked text, the rows that it is linked to here and the first text that it chains to."""
     numbers, copies = tile["text_no"].to_numpy(), tile["copies"].to_numpy()
     ends, partners = np.concatenate([left, right]), np.concatenate([right, left])
     links = np.zeros(len(tile), np.int64)
     np.add.at(links, ends, copies[partners])
-    roots = numbers.copy()
-    while (roots[left] != roots[right]).any():
-        np.minimum.at(roots, ends, roots[partners])
+    roots = numbers[lowest_connected(len(tile), left, right)]
     return pa.table({"text_no": numbers, "root": roots, "links": links}).filter(links > 0)
