@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, without_broadcasts, words
 from tests.support import bag, frame, tuples
+from windsock.llm import jaccard
 from windsock.llm.components import components
 from windsock.llm.jaccard import Similarity, drop_near_duplicates, similar_pairs, similarity_classes
 
@@ -67,6 +69,26 @@ def test_classes_and_link_counts_are_exact(spark, similarity):
         assert sorted(tuples(result, "doc_id", "class_id", "n_links")) == expected
 
 
+def test_a_template_of_many_near_copies_is_not_compared_pair_by_pair(spark):
+    rng = random.Random(2)
+    stem = words(rng, 60)
+
+    def filled(blanks: tuple[int, ...]) -> str:
+        return " ".join(f"x{rng.random()}" if n in blanks else w for n, w in enumerate(stem))
+
+    # Linked to each other; linked only to other texts; and linked to none.
+    texts = [filled(blanks) for blanks in [(59,), (0, 1), (30, 58, 59), (10, 30, 50)] * 40]
+    texts += [f"{' '.join(stem)} {prose(rng, 9)}" for _ in range(40)] + texts[:9] + [filled(())]
+    similarity = Similarity(block_weight=5000)
+    links = plain_links(texts, similarity)
+    degrees = Counter(node for pair in links for node in pair)
+    expected = [(n, low, degrees[n]) for n, low in plain_classes(range(len(texts)), links).items()]
+    with mock.patch.object(jaccard, "_join_in_tiles", wraps=jaccard._join_in_tiles) as tiled:
+        result = similarity_classes(documents(spark, texts), similarity)
+    assert sorted(tuples(result, "doc_id", "class_id", "n_links")) == expected
+    assert tiled.call_args.args[1].count() < 15
+
+
 def test_each_pair_of_different_texts_comes_once_with_its_similarity(spark):
     texts = list(dict.fromkeys(text or "" for text in corpus()))
     expected = Counter((*pair, score) for pair, score in plain_links(texts, Similarity()).items())

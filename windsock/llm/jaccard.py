@@ -8,7 +8,9 @@ that last are verified on their n-gram sets (Satuluri and Parthasarathy 2012).
 2. A value that no other text has cannot agree with any. A text with too many such values would be
    dropped against every partner, and leaves now. That is most texts, boilerplate or not.
 3. Shared bands of values link the rest into families, outside of which nothing is compared.
-4. A family is pruned and verified in tiles of bounded size. A tile returns a count and a label per
+4. In a very large family, texts that differ only by n-grams of their own, such as a date or a name
+   in a template, are equally similar to every other text. One of them stands for all.
+5. A family is pruned and verified in tiles of bounded size. A tile returns a count and a label per
    text, so the pairs of a large group of near copies never become rows.
 """
 
@@ -36,6 +38,8 @@ _SCREEN_HASHES = 64
 _STEP = 32
 # What a text weighs in a block besides its n-grams. This bounds the pairs in a tile of short texts.
 _TEXT_WEIGHT = 512
+# From this many blocks on, a family's tiles cost more than a search for its interchangeable texts.
+_LARGE_FAMILY_BLOCKS = 16
 
 
 @dataclass(frozen=True)
@@ -111,10 +115,10 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         return pa.table({"text_no": numbers[left], "other_no": numbers[right], "jaccard": jaccard})
 
     texts = _distinct_texts(docs, similarity)
-    ids = texts.select("text_no", "doc_id")
+    signed, ids = _signed(docs, texts, similarity), texts.select("text_no", "doc_id")
     schema = "text_no long, other_no long, jaccard double"
     return (
-        _join_in_tiles(docs, texts, similarity, pairs, schema)
+        _join_in_tiles(signed, _families(signed), similarity, pairs, schema)
         .join(ids, "text_no")
         .join(ids.toDF("other_no", "other_id"), "other_no")
         .select(F.array_sort(F.array("doc_id", "other_id")).alias("ids"), "jaccard")
@@ -125,8 +129,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per text that has a copy or a link: its `key`, `n_links` and the `first` of its class."""
     texts = _distinct_texts(docs, similarity)
-    schema = "text_no long, root long, links long"
-    found = materialize(_join_in_tiles(docs, texts, similarity, _summary, schema), "links")
+    found = _links(_signed(docs, texts, similarity), similarity)
     labels = components(found.select("text_no", "root")).withColumnRenamed("node", "text_no")
     linked = found.groupBy("text_no").agg(F.sum("links").alias("links")).join(labels, "text_no")
     members = texts.join(linked, "text_no", "left").select(
@@ -197,17 +200,72 @@ def _signed(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     return materialize(with_text_columns(found, columns, sign).drop("text"), "signed")
 
 
+def _families(signed: DataFrame) -> DataFrame:
+    """The `family`, `copies` and `weight` of each text that shares a band with another."""
+    buckets = signed.select("text_no", F.explode("bands").alias("band"))
+    firsts = buckets.groupBy("band").agg(F.min("text_no").alias("first"), F.count("*").alias("n"))
+    stars = lookup(buckets, firsts.where("n > 1"), ["band"], "inner").select("text_no", "first")
+    sizes = signed.select("text_no", "copies", "weight")
+    return materialize(components(stars).toDF("text_no", "family").join(sizes, "text_no"), "family")
+
+
+def _with_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    blocks = F.least(F.ceil(F.sum("weight") / similarity.block_weight), F.count("*"))
+    return lookup(members, members.groupBy("family").agg(blocks.alias("blocks")), ["family"])
+
+
+def _links(signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows that add up to each text's `links` to other texts, and chain it to a `root`."""
+    members = _families(signed)
+    twins = _twins(signed, members, similarity)
+    leaders = (
+        members.join(twins, "text_no", "left")
+        .where("leader IS NULL OR leader = text_no")
+        .select("text_no", "family", "weight", F.coalesce("all_copies", "copies").alias("copies"))
+    )
+    schema = "text_no long, root long, links long"
+    found = materialize(_join_in_tiles(signed, leaders, similarity, _summary, schema), "links")
+    outside = found.groupBy(F.col("text_no").alias("leader")).agg(F.sum("links").alias("links"))
+    inherited = lookup(twins, outside, ["leader"]).selectExpr(
+        "text_no", "leader AS root", "among_twins + if(text_no = leader, 0, nvl(links, 0)) AS links"
+    )
+    return found.unionByName(materialize(inherited.where("links > 0"), "twin-links"))
+
+
+def _twins(signed: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """In large families, group the texts that have equal shared n-grams and as many of their own.
+
+    Gives each text its group's `leader` and `all_copies`, and its own links `among_twins`.
+    """
+    large = _with_blocks(members, similarity).where(F.col("blocks") >= _LARGE_FAMILY_BLOCKS)
+    texts = signed.join(lookup_table(large.select("text_no", "family"), "large"), "text_no")
+    private = (
+        texts.select("family", "text_no", F.explode("ngrams").alias("ngram"))
+        .groupBy("family", "ngram")
+        .agg(F.min("text_no").alias("text_no"), F.count("*").alias("owners"))
+        .where("owners = 1")
+        .groupBy("text_no")
+        .agg(F.count("*").alias("own"), F.bit_xor("ngram").alias("own_hash"))
+    )
+    whole_hash = "aggregate(ngrams, 0L, (so_far, ngram) -> so_far ^ ngram) AS whole_hash"
+    kind = "family, size, size - nvl(own, 0) AS shared, whole_hash ^ nvl(own_hash, 0) AS hash"
+    described = (
+        texts.selectExpr("text_no", "family", "copies", "size(ngrams) AS size", whole_hash)
+        .join(private, "text_no", "left")
+        .selectExpr("text_no", "copies", f"struct({kind}) AS kind")
+    )
+    described = materialize(described, "kinds")
+    totals = F.min("text_no").alias("leader"), F.sum("copies").alias("all_copies")
+    linked = F.expr("kind.shared / (2 * kind.size - kind.shared)") >= similarity.threshold
+    among_twins = F.when(linked, F.expr("all_copies - copies")).otherwise(0).alias("among_twins")
+    twins = lookup(described, described.groupBy("kind").agg(*totals), ["kind"])
+    return twins.select("text_no", "leader", "all_copies", among_twins)
+
+
 def _join_in_tiles(
-    docs: DataFrame, texts: DataFrame, similarity: Similarity, report: Callable, schema: str
+    signed: DataFrame, members: DataFrame, similarity: Similarity, report: Callable, schema: str
 ) -> DataFrame:
     """What `report(tile, left, right, jaccard)` says of each tile's links. No link is in two."""
-    signed = _signed(docs, texts, similarity)
-    buckets = signed.select("text_no", F.explode("bands").alias("band"))
-    leaders = buckets.groupBy("band").agg(F.min("text_no").alias("leader"), F.count("*").alias("n"))
-    stars = lookup(buckets, leaders.where("n > 1"), ["band"], "inner").select("text_no", "leader")
-    families = materialize(components(stars).toDF("text_no", "family"), "families")
-    blocks = F.least(F.ceil(F.sum("weight") / similarity.block_weight), F.count("*"))
-    sizes = families.join(signed, "text_no").groupBy("family").agg(blocks.alias("blocks"))
     needed = [similarity.fewest_matches(end) for end in range(_STEP, _HASHES + 1, _STEP)]
 
     def join_tile(key, tile):
@@ -221,8 +279,8 @@ def _join_in_tiles(
         return report(tile, left[linked], right[linked], jaccard[linked])
 
     return (
-        signed.drop("bands", "weight")
-        .join(lookup_table(lookup(families, sizes, ["family"]), "blocks"), "text_no")
+        signed.select("text_no", "ngrams", "values")
+        .join(lookup_table(_with_blocks(members, similarity), "blocks"), "text_no")
         .withColumn("block", F.pmod(F.xxhash64("text_no"), F.col("blocks")))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
