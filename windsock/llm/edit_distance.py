@@ -38,6 +38,11 @@ def edit_distance(first: Column, second: Column, max_edits: int) -> Column:
     """
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must be between 0 and {MAX_EDITS}.")
+    # Each mention of a column copies its value out of the row, so both are read once, here.
+    return let(F.array(first, second), lambda both: _distance(both[0], both[1], max_edits))
+
+
+def _distance(first: Column, second: Column, max_edits: int) -> Column:
     band = 2 ** (2 * max_edits + 1) - 1
     above = 2**max_edits - 1
     surplus = char_count(second) - char_count(first)

@@ -94,8 +94,7 @@ def similar_lines(
     lines = _lines(docs)
     tiles = _tiles(lines, _distinct_lines(lines, limit), limit, block_lines)
     pairs = _join_alike(tiles, limit, "inner").select("line", "earlier_line").distinct()
-    chars = F.array(fixed_width("line"), fixed_width("earlier_line"))
-    distance = let(chars, lambda both: edit_distance(both[0], both[1], limit.max_edits))
+    distance = edit_distance(fixed_width("line"), fixed_width("earlier_line"), limit.max_edits)
     return pairs.withColumn("distance", distance)
 
 
@@ -131,7 +130,7 @@ def _with_keys(lines: DataFrame, limit: EditLimit) -> DataFrame:
         length = char_count(chars) - shorter_by
         edits = limit.allowed(length)
         start, end = (
-            (length.cast("long") * cuts / (edits + 1)).cast("int") for cuts in (segment, segment + 1)
+            (length.cast("long") * nth / (edits + 1)).cast("int") for nth in (segment, segment + 1)
         )
         hashed = F.xxhash64(length, F.lit(segment), cut(chars, start + shift, end - start))
         return F.when(edits >= max(1, segment + abs(shorter_by - shift)), hashed)
@@ -168,7 +167,7 @@ def _suspects(distinct: DataFrame, limit: EditLimit) -> DataFrame:
 
 
 def _tiles(lines: DataFrame, distinct: DataFrame, limit: EditLimit, block_lines: int) -> DataFrame:
-    """Deal the lines of each shared key into tiles, each a block of its owners and one of probes."""
+    """Deal the lines of each shared key into tiles, each a block of owners and one of probes."""
     wanted = lookup_table(_suspects(distinct, limit), "suspect-hashes")
     found = lines.join(wanted, "hash", "left_semi").groupBy("line")
     numbered = found.agg(F.min("place").alias("place")).withColumn(
