@@ -83,7 +83,7 @@ def test_every_line_like_an_earlier_one_goes(spark):
             else:
                 kept.append(line)
             seen |= {line} if line.strip() else set()
-        expected.append((doc_id, "\n".join(kept), 5, repeated, similar))
+        expected.append((doc_id, "\n".join(kept), 5, tuple(repeated), tuple(similar)))
     with without_broadcasts(spark):
         result = dedup_lines(documents(spark, map("\n".join, texts)), block_lines=6)
         found = tuples(result, "doc_id", "text", "n_lines", "repeated_lines", "similar_lines")
@@ -91,6 +91,15 @@ def test_every_line_like_an_earlier_one_goes(spark):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(result))
 
 
+def test_the_lines_of_a_template_are_not_compared_pair_by_pair(spark):
+    rng = random.Random(4)
+    template = "Order {:010x} was sent to customer {:010x}. Thank you for shopping with us today!"
+    texts = [template.format(rng.getrandbits(40), rng.getrandbits(40)) for _ in range(20_000)]
+    planted = [text[:8] + text[9:40] + "#" + text[41:] for text in texts[:50]]
+    result = dedup_lines(documents(spark, texts + planted)).where("text = ''")
+    assert sorted(tuples(result, "doc_id")) == [(n,) for n in range(20_000, 20_050)]
+
+
 def test_odd_rows_stay_and_a_very_long_line_is_compared_to_its_end(spark):
     long_line = prose(random.Random(3), 20_000)
     near, far = f"#{long_line[1:-1]}#", f"#{long_line[1:-2]}##"

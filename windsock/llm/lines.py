@@ -6,14 +6,17 @@ of an equally long or slightly shorter line. All of it is built-in Spark functio
 
 1. Equal lines collapse on a 128-bit hash, so a line in every document enters the join once.
 2. Segments and probes meet as hashes. Most lines meet no other, and their text never moves.
-3. The rest are verified in tiles of bounded size, however many lines share a segment.
+3. Where very many lines share a segment, as those of a template do, they are cut anew, such that
+   each segment has an equal part of what varies among them.
+4. What still meets is verified in tiles of bounded size, however many lines share a key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windsock.llm.edit_distance import char_count, cut, edit_distance, fixed_width
@@ -22,6 +25,8 @@ from windsock.operators.joins import lookup
 from windsock.sources.scratch import materialize
 
 _TILE = ["key", "segment_block", "probe_block"]
+# A key that would take more tiles than this is worth the search for better segments.
+_HOT_TILES = 16
 
 
 @dataclass(frozen=True)
@@ -117,30 +122,39 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _with_keys(lines: DataFrame, limit: EditLimit) -> DataFrame:
-    """Add `keys`: the line's own `max_edits + 1` segments, then its other probes.
+def _slots(limit: EditLimit) -> list[tuple[int, int, int]]:
+    """What a line looks up: by how much the other line is shorter, its segment and the shift.
 
-    A key hashes a substring with the length of the line and the number of the segment that it may
-    be. Segment i need only be sought with at most i edits before it and the rest after it. Keys
-    that a short line does not need are null.
+    Segment i need only be sought with at most i edits before it and the rest after it. The first
+    `max_edits + 1` slots are the line's own segments.
+    """
+    return [
+        (shorter_by, segment, shift)
+        for shorter_by in range(limit.max_edits + 1)
+        for shift in sorted(range(-limit.max_edits, limit.max_edits + 1), key=abs)
+        for segment in range(abs(shift), limit.max_edits - abs(shorter_by - shift) + 1)
+    ]
+
+
+def _even_start(segment: int, length: Column, edits: Column) -> Column:
+    return (length.cast("long") * segment / (edits + 1)).cast("int")
+
+
+def _with_keys(lines: DataFrame, limit: EditLimit, start_of: Callable = _even_start) -> DataFrame:
+    """Add `keys`, one per slot, or null where a short line does not need it.
+
+    A key hashes a substring with the length of the line and the number of the segment it may be.
     """
     chars = F.col("chars")
 
     def key(shorter_by: int, segment: int, shift: int) -> Column:
         length = char_count(chars) - shorter_by
         edits = limit.allowed(length)
-        start, end = (
-            (length.cast("long") * nth / (edits + 1)).cast("int") for nth in (segment, segment + 1)
-        )
+        start, end = start_of(segment, length, edits), start_of(segment + 1, length, edits)
         hashed = F.xxhash64(length, F.lit(segment), cut(chars, start + shift, end - start))
         return F.when(edits >= max(1, segment + abs(shorter_by - shift)), hashed)
 
-    keys = [
-        key(shorter_by, segment, shift)
-        for shorter_by in range(limit.max_edits + 1)
-        for shift in sorted(range(-limit.max_edits, limit.max_edits + 1), key=abs)
-        for segment in range(abs(shift), limit.max_edits - abs(shorter_by - shift) + 1)
-    ]
+    keys = [key(*slot) for slot in _slots(limit)]
     encoded = lines.withColumn("chars", fixed_width("line"))
     return encoded.withColumn("keys", F.array(*keys)).drop("chars")
 
@@ -174,14 +188,12 @@ def _tiles(lines: DataFrame, distinct: DataFrame, limit: EditLimit, block_lines:
         "line_no", F.monotonically_increasing_id()
     )
     suspects = materialize(_with_keys(numbered, limit), "suspect-lines")
-    keyed = suspects.select("line_no", F.posexplode("keys").alias("slot", "key")).dropna()
-    owns = F.col("slot") <= limit.max_edits
-    sizes = (
-        keyed.groupBy("key")
-        .agg(F.count_if(owns).alias("owners"), F.count("*").alias("probes"))
-        .where("owners > 0 AND probes > 1")
-    )
-    shared = lookup(keyed, sizes, ["key"], "inner")
+    keyed = suspects.select("line_no", F.posexplode("keys").alias("slot", "key"))
+    shared = _in_shared_keys(keyed.withColumn("owns", F.col("slot") <= limit.max_edits))
+    is_hot = F.col("owners").cast("double") * F.col("probes") > _HOT_TILES * block_lines**2
+    if not shared.where(is_hot).isEmpty():
+        crowded = shared.where(is_hot).join(suspects.select("line_no", "line"), "line_no")
+        shared = shared.where(~is_hot).unionByName(_in_shared_keys(_cut_anew(crowded, limit)))
 
     def own_block(side: str) -> Column:
         return F.pmod(F.xxhash64("line_no"), F.ceil(F.col(side) / block_lines))
@@ -189,7 +201,7 @@ def _tiles(lines: DataFrame, distinct: DataFrame, limit: EditLimit, block_lines:
     def every_block(side: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.ceil(F.col(side) / block_lines) - 1))
 
-    owners = shared.where(owns).select(
+    owners = shared.where("owns").select(
         "key", own_block("owners"), every_block("probes"), "line_no", F.lit(True)
     )
     probes = shared.select(
@@ -204,6 +216,51 @@ def _tiles(lines: DataFrame, distinct: DataFrame, limit: EditLimit, block_lines:
     )
 
 
+def _in_shared_keys(keyed: DataFrame) -> DataFrame:
+    """The rows of keys at which lines meet, with the key's numbers of `owners` and `probes`."""
+    keyed = keyed.where("key IS NOT NULL")
+    counts = F.count_if("owns").alias("owners"), F.count("*").alias("probes")
+    sizes = keyed.groupBy("key").agg(*counts).where("owners > 0 AND probes > 1")
+    return materialize(lookup(keyed, sizes, ["key"], "inner"), "shared-keys")
+
+
+def _cut_anew(crowded: DataFrame, limit: EditLimit) -> DataFrame:
+    """Split each key by segments that tell its owners apart equally well.
+
+    Any cut finds all pairs, as long as a key's lines all use the same. A position is worth the log
+    of the odds against two owners having the same character there.
+    """
+    whole = Window.partitionBy("key")
+    middle = F.sum("worth").over(whole.orderBy("position")) - F.col("worth") / 2
+    segment = middle / F.sum("worth").over(whole) * (limit.allowed(F.count("*").over(whole)) + 1)
+    starts = (F.count_if(F.col("segment") < nth).cast("int") for nth in range(limit.max_edits + 2))
+    cuts = (
+        crowded.where("owns")
+        .select("key", F.posexplode(F.split("line", "")).alias("position", "char"))
+        .groupBy("key", "position", "char")
+        .count()
+        .groupBy("key", "position")
+        .agg(F.expr("ln(pow(sum(count), 2) / sum(pow(count, 2))) + 1e-6").alias("worth"))
+        .withColumn("segment", segment)
+        .groupBy("key")
+        .agg(F.array(*starts).alias("starts"))
+    )
+    lines = crowded.join(materialize(cuts, "cuts"), "key")
+    shorter_by = F.lit([slot[0] for slot in _slots(limit)])
+    return (
+        _with_keys(lines, limit, lambda nth, *_: F.col("starts")[nth])
+        .select("*", F.posexplode("keys").alias("new_slot", "new_key"))
+        .where("new_key IS NOT NULL")
+        .where(F.get(shorter_by, "slot") == F.get(shorter_by, "new_slot"))
+        .select(
+            "line_no",
+            "slot",
+            F.xxhash64("key", "new_key").alias("key"),
+            (F.col("owns") & (F.col("new_slot") <= limit.max_edits)).alias("owns"),
+        )
+    )
+
+
 def _join_alike(tiles: DataFrame, limit: EditLimit, how: str) -> DataFrame:
     """Join each line to the earlier, alike lines on the other side of its tiles."""
     earlier = tiles.toDF(*(f"earlier_{name}" for name in tiles.columns))
