@@ -14,6 +14,7 @@ from windsock.plans.staging import COMPACTED_READINGS, import_readings
 from windsock.plans.warehouse import with_names
 from windsock.streaming import queries as streams
 from windsock.streaming.alerts import FLIGHTS_UNDER_ALERT
+from windsock.streaming.producers import seen_by
 
 
 @pytest.fixture
@@ -88,6 +89,18 @@ def test_flights_are_scored_with_a_model_from_an_earlier_run(run, spark, staging
     assert bag(scored, "id") == bag(due, "id") != {}
 
 
+def test_merged_files_replace_the_small_ones(run, spark, staging, capsys):
+    seen = seen_by(staging, "any_job")
+    for number in (1, 2):
+        import_readings(frame(spark, "weather_raw", [reading(number)]), staging.weather_raw)
+        seen.append(spark.sql(f"SELECT {number} AS response_id, DATE '2026-03-08' AS fetch_date"))
+    run("merge-small-files", run_date="2026-03-16")
+    run("list-superseded", keep_versions=1)
+    assert len(capsys.readouterr().out.splitlines()) == 4
+    for table in (staging.weather_raw, seen):
+        assert (table.read().count(), len(table.read().inputFiles())) == (2, 1)
+
+
 def test_a_failed_audit_fails_the_command(run, spark, staging):
     import_readings(frame(spark, "weather_raw", [reading(1)]), staging.weather_raw)
     with pytest.raises(SystemExit, match="fact_weather_hourly: matches_staging"):

@@ -35,6 +35,7 @@ from windsock.session import create_session
 from windsock.sources.inputs import read_files, read_input, stream_files
 from windsock.sources.jdbc import Database
 from windsock.sources.stores import Staging, Warehouse
+from windsock.sources.tables import AppendTable
 from windsock.sources.topics import open_topic
 from windsock.streaming import alerts, boards, consumers, producers, windows
 from windsock.streaming import queries as stream_queries
@@ -227,8 +228,8 @@ def compact_weather(spark, *, staging):
 
 @job
 def merge_small_files(spark, *, staging, run_date, target_bytes=staging_jobs.TARGET_FILE_BYTES):
-    """Fold the small files of settled dates, in the readings and the alerts, into large ones."""
-    for table in (staging.weather_raw, staging.weather_alerts):
+    """Fold the small files of settled dates into large ones, in every dated append-only table."""
+    for table in (staging.weather_raw, staging.weather_alerts, *_stream_logs(staging)):
         staging_jobs.merge_small_files(table, run_date, target_bytes)
 
 
@@ -348,7 +349,7 @@ def list_superseded(spark, *, staging, warehouse, keep_versions=24):
         boards.ROUTE_CANCELLATIONS,
     )
     published = (*staging.published_tables(), *warehouse.published_tables())
-    for table in (*published, *map(staging.upsert_table, derived)):
+    for table in (*published, *map(staging.upsert_table, derived), *_stream_logs(staging)):
         for pattern in table.superseded(keep_versions):
             print(pattern)
 
@@ -389,6 +390,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _stream_logs(staging: Staging) -> list[AppendTable]:
+    """The dated append-only tables that streams keep beside the published ones."""
+    specs = (windows.CLOSED_WINDOWS, alerts.WATCHED_DEPARTURES, alerts.ALERTED_HOURS)
+    return [*map(staging.append_table, specs), *producers.all_seen(staging)]
+
+
 def _with_weather(flights: DataFrame, airports: str, staging: Staging) -> DataFrame:
     tracked = read_files(staging.spark, airports, INPUTS["tracked_airports"])
     shown = flights.select(*INPUTS["flight_raw"])

@@ -19,7 +19,7 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -169,13 +169,13 @@ class Table(ABC):
 
         Keep enough versions to cover running queries, and derived tables and streams that lag.
         """
-        patterns, in_use = [], set()
-        for version in range(1, self.state().version - keep_versions + 2):
-            state, before = self.state(version), in_use
-            folders = (self.folders(state, partition) for partition in state.partition_loads)
-            in_use = {path for own in folders for path in own.values()}
-            patterns += [f"{path}/*.parquet" for path in sorted(before - in_use)]
-        return patterns
+        states = map(self.state, range(self.state().version - keep_versions + 2))
+        return [
+            f"{self._partition_folder(before, version, partition)}/*.parquet"
+            for before, after in pairwise(states)
+            for partition, loads in sorted(before.partition_loads.items())
+            for version in sorted(set(loads).difference(after.partition_loads.get(partition, ())))
+        ]
 
     @abstractmethod
     def _loads_kept(self, state: State, partition: str) -> list[int]:
@@ -316,7 +316,7 @@ class AppendTable(Table):
         tasks = dict(zip(counts, zip(accumulate(counts.values(), initial=0), counts.values())))
         own = F.from_json(F.lit(json.dumps(tasks)), "map<string, array<int>>")
         own = own[F.col(column).cast("string")]
-        task = own[0] + F.pmod(F.hash(*self.spec.key), own[1])
+        task = own[0] + F.pmod(F.hash(*self.spec.columns), own[1])
         rows = self.read_with_version(counts, before.version)
         rows = rows.repartitionById(sum(counts.values()), task)
         rows.write.parquet(f"{self.path}/{run}", partitionBy=column)

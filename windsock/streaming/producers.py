@@ -15,11 +15,13 @@ from windsock.functions.times import utc_date
 from windsock.operators.frames import cached, concurrently
 from windsock.operators.merge import absent_rows
 from windsock.schemas import TableSpec
+from windsock.sources.files import Folder
 from windsock.sources.stores import Staging
 from windsock.sources.tables import AppendTable, Batch
 from windsock.sources.topics import Topic
 from windsock.streaming.runner import Handler, StreamRun
 
+_SEEN_BY = "seen_by_"
 SEEN_RESPONSES = TableSpec(
     "seen_responses",
     {"response_id": "bigint", "fetch_date": "date"},
@@ -95,7 +97,13 @@ def follow_responses(
 
 def seen_by(staging: Staging, job: str) -> AppendTable:
     """The ids of the responses that `job` has dealt with."""
-    return staging.append_table(SEEN_RESPONSES, f"seen_by_{job}")
+    return staging.append_table(SEEN_RESPONSES, _SEEN_BY + job)
+
+
+def all_seen(staging: Staging) -> list[AppendTable]:
+    """The `seen_by` table of every job that has one."""
+    names = Folder(staging.spark, staging.root).names()
+    return [staging.append_table(SEEN_RESPONSES, n) for n in names if n.startswith(_SEEN_BY)]
 
 
 def usage_sink(staging: Staging) -> Handler:
