@@ -154,9 +154,11 @@ def _with_keys(lines: DataFrame, limit: EditLimit, start_of: Callable = _even_st
         hashed = F.xxhash64(length, F.lit(segment), cut(chars, start + shift, end - start))
         return F.when(edits >= max(1, segment + abs(shorter_by - shift)), hashed)
 
-    keys = [key(*slot) for slot in _slots(limit)]
-    encoded = lines.withColumn("chars", fixed_width("line"))
-    return encoded.withColumn("keys", F.array(*keys)).drop("chars")
+    # Whole-stage code would put all keys into one method, too long for the JVM to compile. Any
+    # lambda, even over nothing, makes Spark generate this projection in small methods instead.
+    nothing = F.transform(F.array().cast("array<long>"), lambda value: value)
+    keys = F.concat(F.array(*(key(*slot) for slot in _slots(limit))), nothing)
+    return lines.withColumn("chars", fixed_width("line")).withColumn("keys", keys).drop("chars")
 
 
 def _distinct_lines(lines: DataFrame, limit: EditLimit) -> DataFrame:
