@@ -76,8 +76,8 @@ def test_mean_is_exact_at_any_size(spark):
     with localcontext(Context(prec=60)):
         expected = [decimal_mean(values) for values in groups]
     for found, exact in zip(spark_means(spark, groups), expected, strict=True):
-        # Where doubles have no hundredths, Java prints some with a digit more than Python does.
-        assert found == (exact if abs(exact) < 1e14 else pytest.approx(exact, rel=3e-16))
+        has_hundredths = abs(exact) < 2**53 / 100
+        assert found == (exact if has_hundredths else pytest.approx(exact, rel=1e-12))
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)

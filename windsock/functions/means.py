@@ -12,10 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimals end near this size. Doubles beyond it lie 10^8 apart, and are summed as they are.
-_OUTSIZED = "1e24"
-_MILLION = 10**6
-_DIGIT_GROUP = 10**9
+# Whole blocks of this size are counted apart, so that the sum of what is left cannot overflow.
+_BLOCK = 2**20
 _STEPS_PER_THOUSANDTH = "1e15"
 
 
@@ -56,10 +54,8 @@ class ExactMean:
         return {
             f"{self.column}_count": "bigint",
             f"{self.column}_thousandths": "bigint",
-            f"{self.column}_millions": "bigint",
-            f"{self.column}_quadrillions": "bigint",
             f"{self.column}_remainder": "double",
-            f"{self.column}_outsized": "double",
+            f"{self.column}_blocks": "double",
         }
 
     def partial(self) -> list[Column]:
@@ -76,47 +72,42 @@ class ExactMean:
 
 
 def _sums(value: str) -> list[str]:
-    """Sum values in groups of nine digits, from thousandths up, so that no sum overflows.
+    """Sum values as whole blocks, whole thousandths and a remainder.
 
-    Only a value with more than three decimal places, or of a million or more, pays for a decimal.
+    Only a value with more than three decimal places, or of a block or more, pays for a decimal.
     """
-    decimal = f"cast({value} AS decimal(36, 12))"
 
     def total(of_small: str, of_large: str) -> str:
-        large = f"if(abs({value}) < {_OUTSIZED}, {of_large}, NULL)"
-        return f"sum(if(abs({value}) < {_MILLION}, {of_small}, {large}))"
+        return f"sum(if(abs({value}) >= {_BLOCK}, {of_large}, {of_small}))"
 
     thousandths = f"bigint(rint(({value}) * 1000))"
     has_remainder = f"rint(({value}) * 1000) / 1000 != ({value})"
     remainder = f"double(cast({value} AS decimal(25, 18)) * 1000 - {thousandths})"
+    beyond_blocks = f"coalesce(try_cast({value} AS decimal(38, 12)) % {_BLOCK}, 0)"
     return [
         f"count({value})",
-        total(thousandths, f"bigint({decimal} % {_MILLION} * 1000)"),
-        total("NULL", f"({decimal} div {_MILLION}) % {_DIGIT_GROUP}"),
-        total("NULL", f"{decimal} div {_MILLION * _DIGIT_GROUP}"),
+        total(thousandths, f"bigint({beyond_blocks} * 1000)"),
         total(
             f"if({has_remainder}, rint({remainder} * {_STEPS_PER_THOUSANDTH}), NULL)",
-            f"rint(double({decimal} % 0.001 * 1000) * {_STEPS_PER_THOUSANDTH})",
+            f"rint(double({beyond_blocks} * 1000 % 1) * {_STEPS_PER_THOUSANDTH})",
         ),
-        f"sum(if(abs({value}) < {_OUTSIZED}, NULL, {value}))",
+        total("0D", f"rint((({value}) - {beyond_blocks}) / {_BLOCK})"),
     ]
 
 
-def _mean(
-    count: str, thousandths: str, millions: str, quadrillions: str, remainder: str, outsized: str
-) -> str:
-    """Divide in integers. Ties fall on whole thousandths, so the total can be cut to those."""
-    carry = f"coalesce({remainder}, 0) / {_STEPS_PER_THOUSANDTH}"
-
-    def plus_half(total: str) -> str:
-        away = f"ceil({carry}) - {count} * 5, floor({carry}) + {count} * 5"
-        return f"({total} + if({total} + {carry} < 0, {away}))"
+def _mean(count: str, thousandths: str, remainder: str, blocks: str) -> str:
+    """Divide in integers. Ties fall on whole thousandths, so the total can be cut to those.
 
-    upper = f"cast({quadrillions} AS decimal(38, 0)) * {_DIGIT_GROUP} + {millions}"
-    wide = plus_half(f"({upper}) * {_DIGIT_GROUP} + {thousandths}")
-    exact = f"""if(
-        {millions} IS NULL,
-        ({plus_half(thousandths)} div nullif({count} * 10, 0)) / 100,
-        double(({wide} - {wide} % ({count} * 10)) / ({count} * 1000))
+    Beyond 2^53 a double has no fraction left to round, and the integers would overflow.
+    """
+    carry = f"coalesce({remainder}, 0) / {_STEPS_PER_THOUSANDTH}"
+    total_plus_half = f"""cast({blocks} AS decimal(25, 0)) * {_BLOCK * 1000} + ({thousandths} + if(
+        {blocks} * {_BLOCK * 1000} + {thousandths} + {carry} < 0,
+        ceil({carry}) - {count} * 5,
+        floor({carry}) + {count} * 5
+    ))"""
+    return f"""if(
+        abs({blocks}) < {count} * {2**53 // _BLOCK}D,
+        (({total_plus_half}) div ({count} * 10)) / 100,
+        ({blocks} + {thousandths} / {_BLOCK * 1000}) / nullif({count}, 0) * {_BLOCK}
     )"""
-    return f"(coalesce({exact}, 0) + coalesce({outsized}, 0) / nullif({count}, 0))"

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A micro-batch compiles more classes than the default cache holds, and the next needs them too.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # What a load caches is read a few times and dropped, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Recording a Python call site per expression slows the planning of every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

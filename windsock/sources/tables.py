@@ -39,6 +39,8 @@ AS_GIVEN = None
 _COMMIT_ATTEMPTS = 10
 _CACHED_STATES = 64
 _MERGED = "_merged"
+# The rename marks a load as complete, so it needs no marker file.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class Batch(NamedTuple):
@@ -214,7 +216,8 @@ class Table(ABC):
             with self._prepared(build(state), order, state.highest_serial) as load:
                 if load.is_empty and batch is None:
                     return None
-                load.rows.write.parquet(f"{self.path}/{draft}", partitionBy=self.spec.partition_by)
+                writer = load.rows.write.options(**_WRITE_OPTIONS)
+                writer.parquet(f"{self.path}/{draft}", partitionBy=self.spec.partition_by)
             written, version = self._partitions_in(draft), state.version + 1
             if allowed_partitions is not None and not set(written) <= set(allowed_partitions):
                 raise ValueError(f"A load of {self.path} would replace partitions it has not read.")
