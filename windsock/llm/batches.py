@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from windsock.llm.frames import free_name, text_of
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def in_pieces(texts: Iterable[str], chars: int = 2**18) -> Iterator[list[str]]:
     """Whole texts in lists of about `chars` characters, which bounds the arrays built on them."""
@@ -34,8 +36,11 @@ def with_text_columns(
 ) -> DataFrame:
     """Add `columns` (as DDL), for which `compute` turns a list of texts into one array each.
 
-    Only the text goes to Python, and nothing is shuffled.
+    Only the text goes to Python, and nothing is shuffled. Unless the session has its own limit, it
+    goes in batches of 4 MB: Spark's default holds far more memory outside the heap.
     """
+    if docs.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES, "4m")
     schema = StructType.fromDDL(columns)
     arrow_type = to_arrow_type(schema)
     names = schema.names
