@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            # Spark's default, by which tests tell whether a stream's own settings leak.
+            "spark.sql.inMemoryColumnarStorage.compressed": "true",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": f"{scratch}/checkpoints",
             "spark.sql.warehouse.dir": f"{scratch}/catalog",
