@@ -12,6 +12,7 @@ from tests.llm.corpus import documents, odd_rows, plan_of, prose, without_broadc
 from tests.support import bag, frame, tuples
 from windsock.llm.edit_distance import edit_distance, fixed_width
 from windsock.llm.lines import EditLimit, dedup_lines, similar_lines
+from windsock.sources.scratch import materialize
 
 ALPHABET = "abé😀"
 
@@ -96,7 +97,8 @@ def test_the_lines_of_a_template_are_not_compared_pair_by_pair(spark):
     template = "Order {:010x} was sent to customer {:010x}. Thank you for shopping with us today!"
     texts = [template.format(rng.getrandbits(40), rng.getrandbits(40)) for _ in range(20_000)]
     planted = [text[:8] + text[9:40] + "#" + text[41:] for text in texts[:50]]
-    result = dedup_lines(documents(spark, texts + planted)).where("text = ''")
+    docs = materialize(documents(spark, texts + planted), "orders")
+    result = dedup_lines(docs).where("text = ''")
     assert sorted(tuples(result, "doc_id")) == [(n,) for n in range(20_000, 20_050)]
 
 

@@ -78,4 +78,5 @@ def test_held_out_labels_change_no_toxicity_score(spark, sample_dir, tmp_path):
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
     docs = read_table(spark, sample_dir, "documents").select("doc_id", "text")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    assert bag(queries.toxicity(spark, str(tmp_path))) == bag(queries.toxicity(spark, sample_dir))
+    usual, misled = (queries.toxicity(spark, str(folder)) for folder in (sample_dir, tmp_path))
+    assert bag(usual, "doc_id", "score") == bag(misled, "doc_id", "score")
