@@ -101,13 +101,16 @@ def _mean(count: str, thousandths: str, remainder: str, blocks: str) -> str:
     Beyond 2^53 a double has no fraction left to round, and the integers would overflow.
     """
     carry = f"coalesce({remainder}, 0) / {_STEPS_PER_THOUSANDTH}"
-    total_plus_half = f"""cast({blocks} AS decimal(25, 0)) * {_BLOCK * 1000} + ({thousandths} + if(
+    plus_half = f"""({thousandths} + if(
         {blocks} * {_BLOCK * 1000} + {thousandths} + {carry} < 0,
         ceil({carry}) - {count} * 5,
         floor({carry}) + {count} * 5
     ))"""
-    return f"""if(
-        abs({blocks}) < {count} * {2**53 // _BLOCK}D,
-        (({total_plus_half}) div ({count} * 10)) / 100,
-        ({blocks} + {thousandths} / {_BLOCK * 1000}) / nullif({count}, 0) * {_BLOCK}
-    )"""
+    with_blocks = f"(cast({blocks} AS decimal(25, 0)) * {_BLOCK * 1000} + {plus_half})"
+    # The first case only spares ordinary groups the slow decimal division of the second.
+    return f"""CASE
+        WHEN {blocks} = 0 THEN ({plus_half} div nullif({count} * 10, 0)) / 100
+        WHEN abs({blocks}) < {count} * {2**53 // _BLOCK}D
+            THEN ({with_blocks} div ({count} * 10)) / 100
+        ELSE ({blocks} + {thousandths} / {_BLOCK * 1000}) / nullif({count}, 0) * {_BLOCK}
+    END"""
