@@ -27,11 +27,11 @@ def missing_members(warehouse: Warehouse, readings: DataFrame, flights: DataFram
         used = rows.select(*(F.col(link.natural_key).alias(link.column) for link in links))
         return orphans(used, members).select(F.lit(fact.spec.name).alias("fact_table"), "*")
 
-    by_code = facts.weather_partials(readings)
+    hours = facts.weather_partials(readings)
     return union_all(
         [
-            audit(warehouse.fact_weather_hourly, facts.weather_hourly(by_code)),
-            audit(warehouse.fact_weather_daily, facts.weather_daily(by_code)),
+            audit(warehouse.fact_weather_hourly, facts.weather_hourly(hours)),
+            audit(warehouse.fact_weather_daily, facts.weather_daily(hours)),
             audit(warehouse.fact_flight_daily, facts.flight_daily(facts.flight_partials(flights))),
         ]
     )
