@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from windsock.llm.batches import with_text_columns
-from windsock.llm.frames import attach, lookup_table, text_digest
+from windsock.llm.frames import attach, attach_sparse, text_digest
 from windsock.llm.words import RollingHash, Words, as_lists
 from windsock.operators.joins import lookup
 from windsock.sources.scratch import materialize
@@ -68,7 +68,7 @@ def flag_contaminated(
             F.max("coverage").alias("coverage"),
         )
     )
-    flagged = attach(docs, text_digest(), lookup_table(summary, "contaminated"))
+    flagged = attach_sparse(docs, text_digest(), summary, "contaminated")
     clean = {"contaminated": False, "n_items": 0, "coverage": 0.0}
     return flagged.withColumns({name: F.coalesce(name, F.lit(clean[name])) for name in clean})
 

@@ -11,6 +11,9 @@ from windsock.sources.scratch import materialize
 
 BROADCAST_ROWS = "spark.windsock.llm.maxBroadcastRows"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
+# A Bloom filter has up to 2^20 blocks of four 64-bit words, which is 32 MiB of bits.
+_MAX_BLOCK_BITS = 20
+_BLOCK_WORDS = 4
 
 
 def text_of(column: Column | str = "text") -> Column:
@@ -41,8 +44,7 @@ def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
 
     The limit is the session setting named by `BROADCAST_ROWS`. A larger table is shuffled.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS, str(_DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(table) if rows <= limit else table
+    return F.broadcast(table) if rows <= _broadcast_limit(table) else table
 
 
 def lookup_table(rows: DataFrame, label: str) -> DataFrame:
@@ -60,3 +62,53 @@ def attach(docs: DataFrame, key: Column, table: DataFrame, how: str = "left") ->
     added = [column for column in table.columns if column != "key"]
     keyed = docs.withColumn(name, key).drop(*added)
     return keyed.join(table.withColumnRenamed("key", name), name, how).drop(name)
+
+
+def attach_sparse(
+    docs: DataFrame, key: Column, table: DataFrame, label: str, how: str = "left"
+) -> DataFrame:
+    """Like `attach`, by a left or inner join, for a fixed-width `table` that few of `docs` match.
+
+    If it is too large to broadcast, a Bloom filter of bounded size stands in for it, and only the
+    rows that pass are shuffled. The result is exact however full the filter is. A left join then
+    reads `docs` twice.
+    """
+    stored = materialize(table, label)
+    count = stored.count()
+    if count <= _broadcast_limit(stored):
+        return attach(docs, key, F.broadcast(stored), how)
+    passes = free_name(docs, "passes")
+    screened = _screened(docs, key, stored, count, passes)
+    joined = attach(screened.where(passes).drop(passes), key, stored, how)
+    if how == "inner":
+        return joined
+    added = [column for column in stored.columns if column != "key"]
+    unmatched = screened.where(~F.col(passes)).drop(passes, *added)
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_ROWS, str(_DEFAULT_BROADCAST_ROWS)))
+
+
+def _screened(docs: DataFrame, key: Column, table: DataFrame, count: int, into: str) -> DataFrame:
+    """Add whether `key` may be one of the `count` in `table`, which each set a bit per word."""
+    blocks = 2 ** min((count // 8).bit_length(), _MAX_BLOCK_BITS)
+    hashed, block, words = (free_name(docs, name) for name in ("hashed", "block", "words"))
+    own_block = F.shiftright(hashed, 6 * _BLOCK_WORDS).bitwiseAND(blocks - 1)
+    bits = [
+        F.expr(f"shiftleft(1L, int(shiftright({hashed}, {6 * word}) & 63))")
+        for word in range(_BLOCK_WORDS)
+    ]
+    bloom = (
+        table.select(F.xxhash64("key").alias(hashed))
+        .groupBy(own_block.alias(block))
+        .agg(F.array(*map(F.bit_or, bits)).alias(words))
+    )
+    are_set = (F.col(words)[word].bitwiseAND(bit) != 0 for word, bit in enumerate(bits))
+    return (
+        docs.withColumn(hashed, F.xxhash64(key))
+        .join(F.broadcast(bloom), own_block == F.col(block), "left")
+        .withColumn(into, F.coalesce(F.least(*are_set), F.lit(False)))
+        .drop(hashed, block, words)
+    )
