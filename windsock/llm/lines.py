@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windsock.llm.edit_distance import char_count, cut, edit_distance, fixed_width
-from windsock.llm.frames import attach, broadcast_if_small, let, lookup_table, text_of
+from windsock.llm.frames import (
+    attach,
+    attach_sparse,
+    broadcast_if_small,
+    let,
+    lookup_table,
+    text_of,
+)
 from windsock.operators.joins import lookup
 from windsock.sources.scratch import materialize
 
@@ -184,8 +191,8 @@ def _suspects(distinct: DataFrame, limit: EditLimit) -> DataFrame:
 
 def _tiles(lines: DataFrame, distinct: DataFrame, limit: EditLimit, block_lines: int) -> DataFrame:
     """Deal the lines of each shared key into tiles, each a block of owners and one of probes."""
-    wanted = lookup_table(_suspects(distinct, limit), "suspect-hashes")
-    found = lines.join(wanted, "hash", "left_semi").groupBy("line")
+    wanted = _suspects(distinct, limit).toDF("key")
+    found = attach_sparse(lines, F.col("hash"), wanted, "suspect-hashes", "inner").groupBy("line")
     numbered = found.agg(F.min("place").alias("place")).withColumn(
         "line_no", F.monotonically_increasing_id()
     )
