@@ -5,12 +5,14 @@ from __future__ import annotations
 import heapq
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, without_broadcasts
 from tests.support import bag, tuples
+from windsock.llm import sharding
 from windsock.llm.sharding import assign_shards, stored_size
 
 
@@ -51,6 +53,16 @@ def test_odd_rows_each_get_a_slot_and_null_goes_with_empty(spark):
     assert_scheduled([(t or "", len((t or "").encode()) + 1, *rest) for t, *rest in placed], 20)
 
 
+def test_a_row_repeated_very_often_is_not_numbered_in_one_window(spark):
+    rows = [(None, None, None)] * 5000 + [(n // 2, f"text {n // 2}", "web") for n in range(10_000)]
+    docs = documents(spark, rows).withColumns(dict.fromkeys(["row", "hot", "a.b"], F.lit("mine")))
+    with mock.patch.object(sharding, "_number_few", wraps=sharding._number_few) as windowed:
+        placed = assign_shards(docs, 3)
+    assert placed.columns == [*docs.columns, "shard", "slot"]
+    assert_scheduled(tuples(placed, "text", stored_size(), "shard", "slot"), 3)
+    assert windowed.call_args.args[0].count() == 10_000
+
+
 def test_any_group_and_size(spark):
     rows = [(n, "x" * n, source) for n, source in enumerate(["a", None, "b", None, "c", "a"])]
     placed = assign_shards(documents(spark, rows), 2, F.col("source"), F.col("n_chars"))

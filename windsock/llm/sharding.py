@@ -22,6 +22,9 @@ from windsock.llm.frames import free_name, text_digest, text_of
 from windsock.operators.joins import lookup
 from windsock.sources.scratch import materialize
 
+# The repeats of one row that a single task may number. More are numbered in ranges.
+_REPEATS_PER_TASK = 4096
+
 
 def stored_size(text: Column | str = "text") -> Column:
     """The bytes that a text takes in a shard: its UTF-8 and one separator."""
@@ -46,18 +49,32 @@ def assign_shards(
     members = materialize(counted, "members")
     placed = materialize(lookup(members, _place_groups(members, shards), ["group"]), "placed")
 
-    key = free_name(docs, "member")
+    key, hot = free_name(docs, "member"), free_name(docs, "hot")
+    is_hot = F.col("n") > _REPEATS_PER_TASK
     slots = _with_total_before(placed, "shard", ["group", "doc_id"], F.col("n")).select(
-        F.struct("group", "doc_id").alias(key), "shard", F.col("before").alias("slot")
+        F.struct("group", "doc_id"), is_hot, "shard", "before"
     )
+    keyed = docs.withColumn(key, F.struct(group, "doc_id")).drop("shard", "slot")
+    slotted = keyed.join(slots.toDF(key, hot, "shard", "slot"), key)
+    if members.where(is_hot).isEmpty():
+        return _number_few(slotted, key).drop(key, hot)
+    few, many = slotted.where(~F.col(hot)), slotted.where(hot)
+    return _number_few(few, key).union(_number_many(many, key)).drop(key, hot)
+
+
+def _number_few(rows: DataFrame, key: str) -> DataFrame:
+    """Move the rows of each `key` from their common `slot` to consecutive ones."""
     repeat = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
-    return (
-        docs.withColumn(key, F.struct(group, "doc_id"))
-        .drop("shard", "slot")
-        .join(slots, key)
-        .withColumn("slot", F.col("slot") + repeat)
-        .drop(key)
-    )
+    return rows.withColumn("slot", F.col("slot") + repeat)
+
+
+def _number_many(rows: DataFrame, key: str) -> DataFrame:
+    """Like `_number_few`, over many tasks. Equal rows are told apart by a stored number."""
+    packed = rows.select(key, F.struct("*"), F.monotonically_increasing_id())
+    stored = materialize(packed.toDF("member", "row", "number"), "repeats")
+    ranked = _with_total_before(stored, "member", ["number"], F.lit(1))
+    moved = F.col("row").withField("slot", F.col("row.slot") + F.col("before"))
+    return ranked.select(moved.alias("row")).select("row.*")
 
 
 def _place_groups(members: DataFrame, shards: int) -> DataFrame:
