@@ -89,6 +89,28 @@ def test_a_template_of_many_near_copies_is_not_compared_pair_by_pair(spark):
     assert tiled.call_args.args[1].count() < 15
 
 
+def test_boilerplate_does_not_chain_unrelated_near_copies_into_one_family(spark):
+    rng = random.Random(3)
+    notice = prose(rng, 80)
+    pages = [f"{notice} {prose(rng, 140)}" for _ in range(200)]
+    texts = pages + [f"{page} {prose(rng, 20)}" for page in pages]
+    with mock.patch.object(jaccard, "_join_in_tiles", wraps=jaccard._join_in_tiles) as tiled:
+        result = similarity_classes(documents(spark, texts))
+    expected = [(n, n % len(pages), 1) for n in range(len(texts))]
+    assert sorted(tuples(result, "doc_id", "class_id", "n_links")) == expected
+    # A few pages go on from the notice with the same word, which is a rare n-gram in common.
+    assert max(bag(tiled.call_args.args[1], "family").values()) < 10
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.95])
+def test_a_pair_at_the_threshold_has_the_bands_that_the_search_relies_on(threshold):
+    similarity = Similarity(threshold, tolerance=0.01)
+    width = similarity.band_width()
+    agree = np.random.default_rng(0).random((50_000, 256 // width, width)) < threshold
+    shared, fewest = agree.all(axis=2).sum(axis=1), similarity.fewest_bands(width)
+    assert (shared < fewest).mean() < 0.011 and (shared <= fewest).mean() > 0.009
+
+
 def test_each_pair_of_different_texts_comes_once_with_its_similarity(spark):
     texts = list(dict.fromkeys(text or "" for text in corpus()))
     expected = Counter((*pair, score) for pair, score in plain_links(texts, Similarity()).items())

@@ -7,7 +7,8 @@ that last are verified on their n-gram sets (Satuluri and Parthasarathy 2012).
 1. Equal texts collapse, so a group of copies of any size is one text from here on.
 2. A value that no other text has cannot agree with any. A text with too many such values would be
    dropped against every partner, and leaves now. That is most texts, boilerplate or not.
-3. Shared bands of values link the rest into families, outside of which nothing is compared.
+3. Shared bands of values link the rest into families, outside of which nothing is compared. A text's
+   commonest bands are left out, so that boilerplate does not chain unrelated families together.
 4. In a very large family, texts that differ only by n-grams of their own, such as a date or a name
    in a template, are equally similar to every other text. One of them stands for all.
 5. A family is pruned and verified in tiles of bounded size. A tile returns a count and a label per
@@ -23,7 +24,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windsock.llm.batches import with_text_columns
@@ -36,6 +37,8 @@ from windsock.sources.scratch import materialize
 _HASHES = 256
 _SCREEN_HASHES = 64
 _STEP = 32
+# A linked pair must have this share of its bands in common, so each text can spare about as many.
+_SHARED_BANDS = 0.2
 # What a text weighs in a block besides its n-grams. This bounds the pairs in a tile of short texts.
 _TEXT_WEIGHT = 512
 # From this many blocks on, a family's tiles cost more than a search for its interchangeable texts.
@@ -63,19 +66,19 @@ class Similarity:
 
     def fewest_matches(self, compared: int) -> int:
         """The least m at which P(similarity >= threshold | m of `compared`) reaches `tolerance`."""
-        trials, chance = compared + 1, self.threshold
         # The upper tail of that Beta distribution is the lower tail of a binomial one.
-        posteriors = accumulate(
-            math.comb(trials, m) * chance**m * (1 - chance) ** (trials - m) for m in range(compared)
-        )
-        return sum(posterior < self.tolerance for posterior in posteriors)
+        return min(_sure_successes(compared + 1, self.threshold, self.tolerance), compared)
+
+    def fewest_bands(self, width: int) -> int:
+        """The bands of `width` values that a linked pair has in common, within tolerance."""
+        return _sure_successes(_HASHES // width, self.threshold**width, self.tolerance)
 
     def band_width(self) -> int:
-        """The most values per band at which a linked pair still shares a band, within tolerance."""
+        """The most values per band at which a linked pair still shares enough bands."""
         safe = (
             width
             for width in range(1, _STEP + 1)
-            if (1 - self.threshold**width) ** (_HASHES // width) <= self.tolerance
+            if self.fewest_bands(width) >= _SHARED_BANDS * (_HASHES // width)
         )
         return max(safe, default=1)
 
@@ -118,7 +121,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     signed, ids = _signed(docs, texts, similarity), texts.select("text_no", "doc_id")
     schema = "text_no long, other_no long, jaccard double"
     return (
-        _join_in_tiles(signed, _families(signed), similarity, pairs, schema)
+        _join_in_tiles(signed, _families(signed, similarity), similarity, pairs, schema)
         .join(ids, "text_no")
         .join(ids.toDF("other_no", "other_id"), "other_no")
         .select(F.array_sort(F.array("doc_id", "other_id")).alias("ids"), "jaccard")
@@ -126,6 +129,14 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     )
 
 
+def _sure_successes(trials: int, chance: float, tolerance: float) -> int:
+    """The most successes that a binomial count misses with a probability below `tolerance`."""
+    tails = accumulate(
+        math.comb(trials, m) * chance**m * (1 - chance) ** (trials - m) for m in range(trials)
+    )
+    return sum(tail < tolerance for tail in tails)
+
+
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per text that has a copy or a link: its `key`, `n_links` and the `first` of its class."""
     texts = _distinct_texts(docs, similarity)
@@ -200,9 +211,23 @@ def _signed(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     return materialize(with_text_columns(found, columns, sign).drop("text"), "signed")
 
 
-def _families(signed: DataFrame) -> DataFrame:
-    """The `family`, `copies` and `weight` of each text that shares a band with another."""
-    buckets = signed.select("text_no", F.explode("bands").alias("band"))
+def _rare_bands(signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's shared bands but for its commonest, which is where boilerplate ends up.
+
+    All texts rank bands in one order. If two have k bands in common, the rarest of these is among
+    the k - 1 commonest of neither, so they still meet in it.
+    """
+    bands = signed.select("text_no", F.explode("bands").alias("band"))
+    shared = lookup(bands, bands.groupBy("band").count().where("count > 1"), ["band"], "inner")
+    rank = F.row_number().over(Window.partitionBy("text_no").orderBy(F.desc("count"), "band"))
+    is_rare = F.col("rank") >= similarity.fewest_bands(similarity.band_width())
+    rare = shared.withColumn("rank", rank).where(is_rare).select("text_no", "band")
+    return materialize(rare, "rare-bands")
+
+
+def _families(signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `family`, `copies` and `weight` of each text that shares a rare band with another."""
+    buckets = _rare_bands(signed, similarity)
     firsts = buckets.groupBy("band").agg(F.min("text_no").alias("first"), F.count("*").alias("n"))
     stars = lookup(buckets, firsts.where("n > 1"), ["band"], "inner").select("text_no", "first")
     sizes = signed.select("text_no", "copies", "weight")
@@ -216,7 +241,7 @@ def _with_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _links(signed: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows that add up to each text's `links` to other texts, and chain it to a `root`."""
-    members = _families(signed)
+    members = _families(signed, similarity)
     twins = _twins(signed, members, similarity)
     leaders = (
         members.join(twins, "text_no", "left")
