@@ -7,8 +7,8 @@ that last are verified on their n-gram sets (Satuluri and Parthasarathy 2012).
 1. Equal texts collapse, so a group of copies of any size is one text from here on.
 2. A value that no other text has cannot agree with any. A text with too many such values would be
    dropped against every partner, and leaves now. That is most texts, boilerplate or not.
-3. Shared bands of values link the rest into families, outside of which nothing is compared. A text's
-   commonest bands are left out, so that boilerplate does not chain unrelated families together.
+3. Shared bands of values link the rest into families, outside of which nothing is compared. Each
+   text leaves out its commonest bands, so that boilerplate does not chain unrelated families.
 4. In a very large family, texts that differ only by n-grams of their own, such as a date or a name
    in a template, are equally similar to every other text. One of them stands for all.
 5. A family is pruned and verified in tiles of bounded size. A tile returns a count and a label per
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from windsock.llm.batches import with_text_columns
 from windsock.llm.components import components, lowest_connected
-from windsock.llm.frames import attach, free_name, lookup_table, text_digest
+from windsock.llm.frames import attach, attach_sparse, free_name, lookup_table, text_digest
 from windsock.llm.words import Words, as_lists, bounds_of, scramble
 from windsock.operators.joins import lookup
 from windsock.sources.scratch import materialize
@@ -205,8 +205,9 @@ def _signed(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
             _rows(banded.sum(axis=2).view(np.int64)),
         ]
 
-    wanted = lookup_table(_suspects(texts, similarity), "suspects")
-    found = attach(docs.select("text"), text_digest(), wanted, "inner").dropDuplicates(["text_no"])
+    wanted = _suspects(texts, similarity)
+    copies = attach_sparse(docs.select("text"), text_digest(), wanted, "suspects", "inner")
+    found = copies.dropDuplicates(["text_no"])
     columns = "ngrams array<long>, weight long, values array<int>, bands array<long>"
     return materialize(with_text_columns(found, columns, sign).drop("text"), "signed")
 
