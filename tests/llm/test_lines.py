@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import product
+from string import ascii_letters
 
 import pytest
 
@@ -34,7 +36,9 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 
 
 def alike(first: str, second: str, limit: EditLimit) -> bool:
-    allowed = min(limit.max_edits, min(len(first), len(second)) // limit.chars_per_edit)
+    allowed = min(len(first), len(second)) // limit.chars_per_edit
+    if limit.max_edits is not None:
+        allowed = min(allowed, limit.max_edits)
     return abs(len(first) - len(second)) <= allowed and plain_distance(first, second) <= allowed
 
 
@@ -55,7 +59,7 @@ def test_banded_distance_equals_the_full_table(spark, max_edits):
     assert found == [(distance if distance <= max_edits else None,) for distance in distances]
 
 
-@pytest.mark.parametrize("limit", [EditLimit(), EditLimit(3, 1)])
+@pytest.mark.parametrize("limit", [EditLimit(), EditLimit(2), EditLimit(3, 1)])
 def test_the_join_finds_every_pair_also_in_split_buckets(spark, limit):
     lines = mutated_lines(1, 220)
     distinct = [line for line in dict.fromkeys(lines) if line]
@@ -107,4 +111,28 @@ def test_odd_rows_stay_and_a_very_long_line_is_compared_to_its_end(spark):
     near, far = f"#{long_line[1:-1]}#", f"#{long_line[1:-2]}##"
     rows = [*odd_rows(), (10, long_line), (11, f"new\n{near}"), (12, far[:50_000] + far[50_003:])]
     expected = Counter((row[0], "new" if row[0] == 11 else row[1]) for row in rows)
+    assert bag(dedup_lines(documents(spark, rows), EditLimit(2)), "doc_id", "text") == expected
+    expected = Counter((row[0], {11: "new", 12: ""}.get(row[0], row[1])) for row in rows)
     assert bag(dedup_lines(documents(spark, rows)), "doc_id", "text") == expected
+
+
+@pytest.mark.parametrize("block_lines", [1, 256])
+def test_the_allowed_edits_grow_with_the_line(spark, block_lines):
+    # Made-up lines. Each "#" costs one edit, and they are spread out or piled up at one end.
+    rng = random.Random(5)
+    changes = [
+        lambda line, n: re.sub("(.{8}).", r"\1#", line, count=n),
+        lambda line, n: re.sub("(.{4})(.{5})", r"\1#\2", line, count=n),
+        lambda line, n: "#" * n + line,
+        lambda line, n: line + "#" * n,
+    ]
+    texts, expected = [], []
+    for length, change, order, excess in product(
+        (19, 30, 59, 90, 162, 400, 1000, 4200), changes, (1, -1), (0, 1)
+    ):
+        line = "".join(rng.choices(ascii_letters + ALPHABET, k=length))
+        first, second = [line, change(line, length // 10 + excess)][::order]
+        texts += [first, second]
+        expected += [first, second if (first + second).count("#") > length // 10 else ""]
+    result = dedup_lines(documents(spark, texts), block_lines=block_lines)
+    assert sorted(tuples(result, "doc_id", "text")) == list(enumerate(expected))

@@ -12,6 +12,8 @@ from windsock.llm.frames import let
 MAX_EDITS = 30
 _CHAR_BYTES = 4
 _COLUMNS_PER_CHECK = 6
+_LONG_BYTES = 4096
+_NARROW_BAND = 8
 
 
 def fixed_width(text: Column | str) -> Column:
@@ -29,6 +31,20 @@ def cut(chars: Column, start: Column, count: Column | int) -> Column:
     return F.substring(chars, start * _CHAR_BYTES + 1, count * _CHAR_BYTES)
 
 
+def distance_within(first: Column, second: Column, edits: Column) -> Column:
+    """The Levenshtein distance of two strings, or null if it exceeds `edits`, which has no bound.
+
+    Spark's own function takes time by the square of the length, so long texts try a narrow band
+    first.
+    """
+    narrow = edit_distance(fixed_width(first), fixed_width(second), _NARROW_BAND)
+    distance = F.coalesce(
+        F.when(F.octet_length(first) > _LONG_BYTES, narrow),
+        F.call_function("levenshtein", first, second, edits),
+    )
+    return let(distance, lambda found: F.when(found.between(0, edits), found))
+
+
 def edit_distance(first: Column, second: Column, max_edits: int) -> Column:
     """The Levenshtein distance of two `fixed_width` texts, or null if it exceeds `max_edits`.
 

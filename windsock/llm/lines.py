@@ -1,55 +1,17 @@
-"""Remove repeated and nearly repeated lines by a segment-partition edit join (Li et al. 2011).
+"""Remove repeated and nearly repeated lines, with built-in Spark functions only.
 
-Cut into `k + 1` segments, a line keeps at least one of them whole under `k` edits. So each line
-indexes its segments under its length, and probes with the few substrings that could be a segment
-of an equally long or slightly shorter line. All of it is built-in Spark functions:
-
-1. Equal lines collapse on a 128-bit hash, so a line in every document enters the join once.
-2. Segments and probes meet as hashes. Most lines meet no other, and their text never moves.
-3. Where very many lines share a segment, as those of a template do, they are cut anew, such that
-   each segment has an equal part of what varies among them.
-4. What still meets is verified in tiles of bounded size, however many lines share a key.
+Equal lines collapse on a 128-bit hash, so a line in every document enters the edit join once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windsock.llm.edit_distance import char_count, cut, edit_distance, fixed_width
-from windsock.llm.frames import (
-    attach,
-    attach_sparse,
-    broadcast_if_small,
-    let,
-    lookup_table,
-    text_of,
-)
-from windsock.operators.joins import lookup
+from windsock.llm.edit_join import EditLimit, alike_pairs
+from windsock.llm.frames import attach, broadcast_if_small, let, lookup_table, text_of
 from windsock.sources.scratch import materialize
 
-_TILE = ["key", "segment_block", "probe_block"]
-# A key that would take more tiles than this is worth the search for better segments.
-_HOT_TILES = 16
-
-
-@dataclass(frozen=True)
-class EditLimit:
-    """Two lines are alike within one edit per `chars_per_edit` of the shorter, up to `max_edits`.
-
-    So "Yes." is not like "Yet." Edits insert, delete or replace one code point.
-    """
-
-    max_edits: int = 2
-    chars_per_edit: int = 10
-
-    def allowed(self, length: Column) -> Column:
-        """The edits allowed if the shorter line has that length."""
-        return F.least(F.floor(length / self.chars_per_edit), F.lit(self.max_edits)).cast("int")
-
 
 def dedup_lines(
     docs: DataFrame, limit: EditLimit = EditLimit(), block_lines: int = 256
@@ -62,10 +24,10 @@ def dedup_lines(
     original text, and the positions of its `repeated_lines` and `similar_lines`, counted from 0.
     """
     lines = _lines(docs)
-    distinct = _distinct_lines(lines, limit)
+    distinct = _distinct_lines(lines)
     firsts = distinct.where("n > 1").select("hash", "check", F.col("place").alias("first"))
     repeats = lines.join(lookup_table(firsts, "first-lines"), ["hash", "check"])
-    similar = _join_alike(_tiles(lines, distinct, limit, block_lines), limit, "left_semi")
+    similar = alike_pairs(distinct, limit, block_lines, every_pair=False)
     removals = materialize(
         repeats.where("place > first")
         .select("place.*", F.lit(True).alias("exact"))
@@ -103,11 +65,8 @@ def similar_lines(
     docs: DataFrame, limit: EditLimit = EditLimit(), block_lines: int = 256
 ) -> DataFrame:
     """Each pair of different lines that are alike: `line`, `earlier_line` and their `distance`."""
-    lines = _lines(docs)
-    tiles = _tiles(lines, _distinct_lines(lines, limit), limit, block_lines)
-    pairs = _join_alike(tiles, limit, "inner").select("line", "earlier_line").distinct()
-    distance = edit_distance(fixed_width("line"), fixed_width("earlier_line"), limit.max_edits)
-    return pairs.withColumn("distance", distance)
+    pairs = alike_pairs(_distinct_lines(_lines(docs)), limit, block_lines)
+    return pairs.select("line", "earlier_line", "distance").distinct()
 
 
 def _document() -> Column:
@@ -129,153 +88,13 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _slots(limit: EditLimit) -> list[tuple[int, int, int]]:
-    """What a line looks up: by how much the other line is shorter, its segment and the shift.
-
-    Segment i need only be sought with at most i edits before it and the rest after it. The first
-    `max_edits + 1` slots are the line's own segments.
-    """
-    return [
-        (shorter_by, segment, shift)
-        for shorter_by in range(limit.max_edits + 1)
-        for shift in sorted(range(-limit.max_edits, limit.max_edits + 1), key=abs)
-        for segment in range(abs(shift), limit.max_edits - abs(shorter_by - shift) + 1)
-    ]
-
-
-def _even_start(segment: int, length: Column, edits: Column) -> Column:
-    return (length.cast("long") * segment / (edits + 1)).cast("int")
-
-
-def _with_keys(lines: DataFrame, limit: EditLimit, start_of: Callable = _even_start) -> DataFrame:
-    """Add `keys`, one per slot, or null where a short line does not need it.
-
-    A key hashes a substring with the length of the line and the number of the segment it may be.
-    """
-    chars = F.col("chars")
-
-    def key(shorter_by: int, segment: int, shift: int) -> Column:
-        length = char_count(chars) - shorter_by
-        edits = limit.allowed(length)
-        start, end = start_of(segment, length, edits), start_of(segment + 1, length, edits)
-        hashed = F.xxhash64(length, F.lit(segment), cut(chars, start + shift, end - start))
-        return F.when(edits >= max(1, segment + abs(shorter_by - shift)), hashed)
-
-    # Whole-stage code would put all keys into one method, too long for the JVM to compile. Any
-    # lambda, even over nothing, makes Spark generate this projection in small methods instead.
-    nothing = F.transform(F.array().cast("array<long>"), lambda value: value)
-    keys = F.concat(F.array(*(key(*slot) for slot in _slots(limit))), nothing)
-    return lines.withColumn("chars", fixed_width("line")).withColumn("keys", keys).drop("chars")
-
-
-def _distinct_lines(lines: DataFrame, limit: EditLimit) -> DataFrame:
-    """Per different line its hashes, its first `place`, its count `n` and its `keys`."""
-    first = F.min(F.struct("place", "keys")).alias("first")
-    grouped = _with_keys(lines, limit).groupBy("hash", "check").agg(first, F.count("*").alias("n"))
-    return materialize(grouped.select("hash", "check", "n", "first.*"), "distinct-lines")
-
-
-def _suspects(distinct: DataFrame, limit: EditLimit) -> DataFrame:
-    """The `hash` of each line that finds another's segment, or whose segment another finds."""
-    segments = F.slice("keys", 1, limit.max_edits + 1)
-    index = (
-        distinct.select("hash", F.explode(segments).alias("key"))
-        .groupBy("key")
-        .agg(F.min("hash").alias("owner"))
-    )
-    probes = distinct.select("hash", F.explode("keys").alias("key"))
-    # Every line probes its own segments too, so naming one owner per key brings out all of them.
-    met = probes.join(materialize(index.dropna(), "segment-index"), "key").where("hash != owner")
-    return met.select(F.explode(F.array("hash", "owner")).alias("hash")).distinct()
-
-
-def _tiles(lines: DataFrame, distinct: DataFrame, limit: EditLimit, block_lines: int) -> DataFrame:
-    """Deal the lines of each shared key into tiles, each a block of owners and one of probes."""
-    wanted = _suspects(distinct, limit).toDF("key")
-    found = attach_sparse(lines, F.col("hash"), wanted, "suspect-hashes", "inner").groupBy("line")
-    numbered = found.agg(F.min("place").alias("place")).withColumn(
-        "line_no", F.monotonically_increasing_id()
-    )
-    suspects = materialize(_with_keys(numbered, limit), "suspect-lines")
-    keyed = suspects.select("line_no", F.posexplode("keys").alias("slot", "key"))
-    shared = _in_shared_keys(keyed.withColumn("owns", F.col("slot") <= limit.max_edits))
-    is_hot = F.col("owners").cast("double") * F.col("probes") > _HOT_TILES * block_lines**2
-    if not shared.where(is_hot).isEmpty():
-        crowded = shared.where(is_hot).join(suspects.select("line_no", "line"), "line_no")
-        shared = shared.where(~is_hot).unionByName(_in_shared_keys(_cut_anew(crowded, limit)))
-
-    def own_block(side: str) -> Column:
-        return F.pmod(F.xxhash64("line_no"), F.ceil(F.col(side) / block_lines))
-
-    def every_block(side: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(side) / block_lines) - 1))
-
-    owners = shared.where("owns").select(
-        "key", own_block("owners"), every_block("probes"), "line_no", F.lit(True)
-    )
-    probes = shared.select(
-        "key", every_block("owners"), own_block("probes"), "line_no", F.lit(False)
-    )
-    return (
-        owners.union(probes)
-        .toDF(*_TILE, "line_no", "owns")
-        .join(suspects.drop("keys"), "line_no")
-        .repartition(*_TILE)
-        .withColumn("chars", fixed_width("line"))
-    )
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each different `line` with its hashes, its count `n`, its first `place` and a `line_no`.
 
-
-def _in_shared_keys(keyed: DataFrame) -> DataFrame:
-    """The rows of keys at which lines meet, with the key's numbers of `owners` and `probes`."""
-    keyed = keyed.where("key IS NOT NULL")
-    counts = F.count_if("owns").alias("owners"), F.count("*").alias("probes")
-    sizes = keyed.groupBy("key").agg(*counts).where("owners > 0 AND probes > 1")
-    return materialize(lookup(keyed, sizes, ["key"], "inner"), "shared-keys")
-
-
-def _cut_anew(crowded: DataFrame, limit: EditLimit) -> DataFrame:
-    """Split each key by segments that tell its owners apart equally well.
-
-    Any cut finds all pairs, as long as a key's lines all use the same. A position is worth the log
-    of the odds against two owners having the same character there.
+    The numbers rise with the places.
     """
-    whole = Window.partitionBy("key")
-    middle = F.sum("worth").over(whole.orderBy("position")) - F.col("worth") / 2
-    segment = middle / F.sum("worth").over(whole) * (limit.allowed(F.count("*").over(whole)) + 1)
-    starts = (F.count_if(F.col("segment") < nth).cast("int") for nth in range(limit.max_edits + 2))
-    cuts = (
-        crowded.where("owns")
-        .select("key", F.posexplode(F.split("line", "")).alias("position", "char"))
-        .groupBy("key", "position", "char")
-        .count()
-        .groupBy("key", "position")
-        .agg(F.expr("ln(pow(sum(count), 2) / sum(pow(count, 2))) + 1e-6").alias("worth"))
-        .withColumn("segment", segment)
-        .groupBy("key")
-        .agg(F.array(*starts).alias("starts"))
-    )
-    lines = crowded.join(materialize(cuts, "cuts"), "key")
-    shorter_by = F.lit([slot[0] for slot in _slots(limit)])
-    return (
-        _with_keys(lines, limit, lambda nth, *_: F.col("starts")[nth])
-        .select("*", F.posexplode("keys").alias("new_slot", "new_key"))
-        .where("new_key IS NOT NULL")
-        .where(F.get(shorter_by, "slot") == F.get(shorter_by, "new_slot"))
-        .select(
-            "line_no",
-            "slot",
-            F.xxhash64("key", "new_key").alias("key"),
-            (F.col("owns") & (F.col("new_slot") <= limit.max_edits)).alias("owns"),
-        )
-    )
-
-
-def _join_alike(tiles: DataFrame, limit: EditLimit, how: str) -> DataFrame:
-    """Join each line to the earlier, alike lines on the other side of its tiles."""
-    earlier = tiles.toDF(*(f"earlier_{name}" for name in tiles.columns))
-    first, second = F.col("chars"), F.col("earlier_chars")
-    allowed = limit.allowed(F.least(char_count(first), char_count(second)))
-    is_candidate = F.expr("owns != earlier_owns AND earlier_place < place")
-    is_alike = F.when(is_candidate, edit_distance(first, second, limit.max_edits) <= allowed)
-    same_tile = [F.col(name) == F.col(f"earlier_{name}") for name in _TILE]
-    return tiles.join(earlier, [*same_tile, is_alike], how)
+    first = F.min(F.struct("place", "line")).alias("first")
+    grouped = lines.groupBy("hash", "check").agg(first, F.count("*").alias("n"))
+    ordered = grouped.select("hash", "check", "n", "first.*").orderBy("place")
+    numbered = ordered.withColumn("line_no", F.monotonically_increasing_id())
+    return materialize(numbered, "distinct-lines")

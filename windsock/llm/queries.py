@@ -67,7 +67,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier one to within two edits."""
+    """Each document without the lines within one edit per ten characters of an earlier one."""
     return dedup_lines(_texts(spark, data_dir))
 
 
