@@ -101,6 +101,31 @@ def test_each_kind_of_damage_is_located(spark, tmp_path):
     assert locate_corruption(original, MerkleTrees(spark, f"{tmp_path}/original/trees")).isEmpty()
 
 
+def test_moved_records_are_located_beside_other_faults(spark, tmp_path):
+    a, b, c, d = map(record, "abcd")
+    archives = {
+        "changed.warc": (a + b + c + d, b + a + c + d.replace(b"xx", b"xy", 1)),
+        "passed.warc": (a + b + c, c + b),
+        "pushed.warc": (a + b + b + c, b + b + c),
+    }
+    original, copy = (
+        replica(spark, tmp_path / name, {file: both[side] for file, both in archives.items()})
+        for side, name in enumerate(("original", "copy"))
+    )
+    faults, size = locate_corruption(original, copy), len(a)
+    assert bag(faults, "archive", "fault", "record_id", "offset", "replica_offset") == Counter(
+        [
+            ("changed.warc", "moved", "a", 0, size),
+            ("changed.warc", "moved", "b", size, 0),
+            ("changed.warc", "altered", "d", 3 * size, 3 * size),
+            ("passed.warc", "missing", "a", 0, None),
+            ("passed.warc", "moved", "b", size, size),
+            ("passed.warc", "moved", "c", 2 * size, 0),
+            ("pushed.warc", "missing", "a", 0, None),
+        ]
+    )
+
+
 def test_an_audit_does_not_descend_where_nodes_agree(spark, tmp_path):
     records = [record(f"r{number:03}") for number in range(100)]
     original = replica(spark, tmp_path / "original", {"a.warc": b"".join(records)})

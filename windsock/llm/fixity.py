@@ -61,8 +61,9 @@ def locate_corruption(original: MerkleTrees, replica: MerkleTrees) -> DataFrame:
     `fault` is `altered`, `missing` from the replica, or `unexpected` in it, which includes bytes
     that are no record. With it come `archive`, `record_id`, `url`, and `offset`, `length` and hex
     `digest` on both sides, the replica's under the prefix `replica_`. A record that is intact but
-    pushed aside by a fault before it is not listed. If an archive's intact records only changed
-    places, each is listed as `moved`. Records that repeat an id are paired up in order.
+    pushed aside by a fault before it is not listed. It is `moved` if its rank among its archive's
+    intact records differs, whatever other faults there are. Records that repeat an id are paired up
+    in order.
     """
     sides = [trees.level(_ROOT_LEVEL) for trees in (original, replica)]
     for level in reversed(range(_ROOT_LEVEL)):
@@ -80,7 +81,7 @@ def locate_corruption(original: MerkleTrees, replica: MerkleTrees) -> DataFrame:
     faults = _paired(by_content.where(~intact), "record_id").withColumn(
         "fault", F.when(intact, "altered").when(F.isnull("ours"), "unexpected").otherwise("missing")
     )
-    moved = by_content.where(intact).join(by_content.where(~intact), "archive", "left_anti")
+    moved = _moved(by_content.where(intact), leaves, original)
 
     def place(side: str, prefix: str) -> list[Column]:
         digest = F.lower(F.hex(f"{side}.digest")).alias(f"{prefix}digest")
@@ -109,6 +110,34 @@ def _differing(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     return joined.where("ours.digest IS DISTINCT FROM theirs.digest")
 
 
+def _moved(displaced: DataFrame, differing: DataFrame, original: MerkleTrees) -> DataFrame:
+    """The intact records whose rank among those of their archive differs between the two sides.
+
+    A `displaced` record can also pass one that kept its offset, and so is not among the `differing`
+    leaves. Those between an archive's first and last displaced record are ranked too.
+    """
+    spans = displaced.groupBy("archive").agg(
+        F.min(F.least("ours.offset", "theirs.offset")).alias("start"),
+        F.max(F.greatest("ours.offset", "theirs.offset")).alias("end"),
+    )
+    leaves = original.level(0).withColumn("parent", _parent(0))
+    leaf = F.struct(*displaced.select("ours.*").columns)
+    in_place = (
+        leaves.join(lookup_table(spans, "spans"), "archive")
+        .where(F.col("offset").between(F.col("start"), F.col("end")))
+        .join(differing, ["archive", "offset"], "left_anti")
+        .select("archive", leaf.alias("ours"), leaf.alias("theirs"))
+    )
+    ranked = displaced.unionByName(in_place)
+    for side in ("ours", "theirs"):
+        rank = F.row_number().over(Window.partitionBy("archive").orderBy(f"{side}.offset"))
+        ranked = ranked.withColumn(side, F.col(side).withField("rank", rank))
+    differs = F.col("ours.rank") != F.col("theirs.rank")
+    # Equal records may only seem to have passed each other, so they are paired up in order again.
+    moved = _paired(materialize(ranked.where(differs), "reordered"), "digest").where(differs)
+    return moved.withColumns({side: F.col(side).dropFields("rank") for side in ("ours", "theirs")})
+
+
 def _paired(leaves: DataFrame, field: str) -> DataFrame:
     """Pair `ours` and `theirs` anew: within an archive, the nth record of each that has a value."""
 
