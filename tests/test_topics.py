@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_inputs
@@ -13,7 +14,7 @@ from windsock.plans.queries import weather_topic_replay
 from windsock.plans.staging import replay_readings
 from windsock.reports.weather import latest_by_city
 from windsock.schemas import CITY, MEASURES, READING
-from windsock.sources import topics
+from windsock.sources import tables, topics
 from windsock.sources.inputs import read_input
 from windsock.streaming.consumers import ingest_weather
 from windsock.streaming.runner import StreamRun
@@ -40,6 +41,38 @@ def test_replayed_messages_have_all_eight_keys(spark, sample_dir):
     assert not staged
 
 
+def many_readings(spark, count):
+    one = frame(spark, "weather_raw", awkward_inputs()["weather_raw"][:1]).drop("id")
+    return spark.range(count, 0, -1).crossJoin(F.broadcast(one))
+
+
+@pytest.mark.parametrize("count", [1000, 3000])
+def test_a_longer_replay_takes_more_tasks_and_not_larger_ones(spark, tmp_path, count):
+    topic = topics.FolderTopic(spark, f"{tmp_path}/topic")
+    spark.conf.set("spark.windsock.topics.messagesPerTask", "100")
+    try:
+        replay_readings(many_readings(spark, count), topic)
+    finally:
+        spark.conf.unset("spark.windsock.topics.messagesPerTask")
+    assert max(bag(topic.read(), F.input_file_name()).values()) < 200
+    sent = sorted(tuples(topic.table.read(), "msg_offset", "reading_id"))
+    assert sent == [(n, n) for n in range(1, count + 1)]
+
+
+def test_payloads_are_not_kept_while_messages_are_numbered(spark, tmp_path, monkeypatch):
+    kept_bytes, numbered = [], tables.numbered
+
+    def weighed(rows, column, floor):
+        kept_bytes.append(rows.agg(F.sum(F.length("payload"))).first()[0])
+        return numbered(rows, column, floor)
+
+    monkeypatch.setattr(tables, "numbered", weighed)
+    topic = topics.FolderTopic(spark, f"{tmp_path}/topic")
+    replay_readings(many_readings(spark, 10), topic)
+    assert kept_bytes == [None]
+    assert topic.read().where("payload IS NOT NULL").count() == 10
+
+
 def test_kafka_offsets_stay_unique_and_ordered_within_a_partition(spark):
     columns = {"partition": "int", "offset": "bigint", "timestamp": "timestamp", "value": "binary"}
     places = [(partition, offset) for offset in (0, 1, 2**40) for partition in (0, 1, 999)]

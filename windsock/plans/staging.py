@@ -116,4 +116,5 @@ def merge_small_files(
 def replay_readings(readings: DataFrame, topic: Topic) -> None:
     """Publish staged readings again in their order of arrival, without any loss of detail."""
     entries = readings.withColumnsRenamed({"id": "reading_id", "event_timestamp": "timestamp"})
-    topic.publish(weather.weather_outbox(entries, order=["reading_id"]))
+    outbox = weather.weather_outbox(entries, order=["reading_id"])
+    topic.publish(outbox._replace(size=readings.count()))

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import lru_cache
@@ -23,7 +23,7 @@ from itertools import accumulate, pairwise
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windsock.operators.frames import kept, union_all
@@ -207,13 +207,14 @@ class Table(ABC):
         batch: Batch | None,
         order: Order,
         allowed_partitions: Collection[str] | None = None,
+        computed: Mapping[str, Column] | None = None,
     ) -> None:
         """Store what `build` makes of the newest state, starting over if another load wins."""
 
         def write(state: State, draft: str) -> State | None:
             if state.has(batch):
                 return None
-            with self._prepared(build(state), order, state.highest_serial) as load:
+            with self._prepared(build(state), order, state.highest_serial, computed or {}) as load:
                 if load.is_empty and batch is None:
                     return None
                 writer = load.rows.write.options(**_WRITE_OPTIONS)
@@ -248,7 +249,9 @@ class Table(ABC):
             self.on_commit(self)
 
     @contextmanager
-    def _prepared(self, rows: DataFrame, order: Order, highest_serial: int) -> Iterator[Numbered]:
+    def _prepared(
+        self, rows: DataFrame, order: Order, highest_serial: int, computed: Mapping[str, Column]
+    ) -> Iterator[Numbered]:
         """Cluster the rows into files, fill in omitted columns and number the new rows."""
         spec = self.spec
         with ExitStack() as stack:
@@ -259,15 +262,22 @@ class Table(ABC):
                 rows = inserted.union(self._clustered(rows.where(~is_new), ()))
             else:
                 rows = self._clustered(rows, order)
-            given = set(rows.columns)
-            values = {n: n if n in given else spec.defaults.get(n, "NULL") for n in spec.columns}
-            rows = rows.selectExpr(
-                *(f"cast({values[n]} AS {kind}) AS {n}" for n, kind in spec.columns.items())
-            )
+            inputs = [name for name in rows.columns if name not in spec.columns] if computed else []
+            load = Numbered(self._as_declared(rows, inputs), highest_serial, is_empty=False)
             if spec.serial:
-                yield stack.enter_context(numbered(rows, spec.serial, highest_serial))
-            else:
-                yield Numbered(rows, highest_serial, is_empty=False)
+                load = stack.enter_context(numbered(load.rows, spec.serial, highest_serial))
+            if computed:
+                load = load._replace(rows=self._as_declared(load.rows.withColumns(dict(computed))))
+            yield load
+
+    def _as_declared(self, rows: DataFrame, others: Sequence[str] = ()) -> DataFrame:
+        """The table's columns with their types and defaults, followed by `others`."""
+        spec, given = self.spec, set(rows.columns)
+        values = {n: n if n in given else spec.defaults.get(n, "NULL") for n in spec.columns}
+        return rows.selectExpr(
+            *(f"cast({values[n]} AS {kind}) AS {n}" for n, kind in spec.columns.items()),
+            *(f"`{name.replace('`', '``')}`" for name in others),
+        )
 
     def _clustered(self, rows: DataFrame, order: Order) -> DataFrame:
         """Either way a large partition is spread over many tasks and small ones share a task."""
@@ -283,9 +293,18 @@ class AppendTable(Table):
     Serial ids rise from load to load, and within a load and partition they follow `order`.
     """
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, order: Order = ()) -> None:
-        """Add all of `rows`, unless `batch` was loaded before."""
-        self._commit(lambda _: rows, batch, order)
+    def append(
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        order: Order = (),
+        computed: Mapping[str, Column] | None = None,
+    ) -> None:
+        """Add all of `rows`, unless `batch` was loaded before.
+
+        Numbering keeps a copy of the rows. `computed` columns are made after it, and take no room.
+        """
+        self._commit(lambda _: rows, batch, order, computed=computed)
 
     def insert_absent(
         self,
