@@ -12,6 +12,7 @@ import pytest
 
 from tests.llm.corpus import documents, odd_rows, plan_of, prose, without_broadcasts
 from tests.support import bag, frame, tuples
+from windsock.llm import edit_join
 from windsock.llm.edit_distance import edit_distance, fixed_width
 from windsock.llm.lines import EditLimit, dedup_lines, similar_lines
 from windsock.sources.scratch import materialize
@@ -136,3 +137,43 @@ def test_the_allowed_edits_grow_with_the_line(spark, block_lines):
         expected += [first, second if (first + second).count("#") > length // 10 else ""]
     result = dedup_lines(documents(spark, texts), block_lines=block_lines)
     assert sorted(tuples(result, "doc_id", "text")) == list(enumerate(expected))
+
+
+def test_lines_that_only_share_scattered_segments_are_not_compared(spark, monkeypatch):
+    # Made-up lines of random letters, with the same short phrases at the same places.
+    rng = random.Random(6)
+    phrases = ("as it is:", "in a way:", "for that:", "so to us:", "and then:", "all over:")
+    texts = [
+        "".join(phrase + "".join(rng.choices(ascii_letters, k=63)) for phrase in phrases)
+        + "".join(rng.choices(ascii_letters, k=18))
+        for _ in range(60)
+    ]
+    compared, verified = [], edit_join._verified
+
+    def counted(candidates, *others):
+        compared.append(candidates.count())
+        return verified(candidates, *others)
+
+    monkeypatch.setattr(edit_join, "_verified", counted)
+    found = similar_lines(documents(spark, [*texts, f"#{texts[0]}"]))
+    assert tuples(found) == [(f"#{texts[0]}", texts[0], 1)]
+    assert sum(compared) == 1
+
+
+def test_small_tiles_and_waves_find_every_pair_and_leave_the_session_as_it_was(spark, monkeypatch):
+    rng = random.Random(7)
+    stems = ["".join(rng.choices(ascii_letters, k=length)) for length in (63, 66, 70)]
+    lines = [edited(rng, rng.choice(stems), rng.randrange(9)) for _ in range(70)]
+    lines = list(dict.fromkeys(lines))
+    expected = Counter(
+        (line, earlier)
+        for number, line in enumerate(lines)
+        for earlier in lines[:number]
+        if alike(line, earlier, EditLimit())
+    )
+    assert len(expected) > 100
+    monkeypatch.setattr(edit_join, "_TILE_SEGMENTS", 50)
+    monkeypatch.setattr(edit_join, "_WAVE_CHARS", 8000)
+    settings = spark.conf.getAll
+    assert bag(similar_lines(documents(spark, lines)), "line", "earlier_line") == expected
+    assert spark.conf.getAll == settings
