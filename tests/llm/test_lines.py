@@ -9,11 +9,12 @@ from itertools import product
 from string import ascii_letters
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, plan_of, prose, without_broadcasts
 from tests.support import bag, frame, tuples
 from windsock.llm import edit_join
-from windsock.llm.edit_distance import edit_distance, fixed_width
+from windsock.llm.edit_distance import edit_distance, fixed_width, lower_bound, upper_bound
 from windsock.llm.lines import EditLimit, dedup_lines, similar_lines
 from windsock.sources.scratch import materialize
 
@@ -177,3 +178,54 @@ def test_small_tiles_and_waves_find_every_pair_and_leave_the_session_as_it_was(s
     settings = spark.conf.getAll
     assert bag(similar_lines(documents(spark, lines)), "line", "earlier_line") == expected
     assert spark.conf.getAll == settings
+
+
+def test_the_bounds_enclose_the_distance(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(ALPHABET[: n % 4 + 1], k=n % 90)) for n in range(900)]
+    pairs = [(text, edited(rng, text, rng.choice([0, 1, 5, 80]))) for text in texts]
+    pairs += [("to be " * 20, "so be " * 20), ("x" + "a" * 600 + "y", "a" * 601)]
+    distances = [plain_distance(*pair) for pair in pairs]
+    cases = [(*pair, max(d + rng.choice([-1, 0, 9]), 0)) for pair, d in zip(pairs, distances)]
+    rows = frame(spark, {"a": "string", "b": "string", "edits": "int"}, cases)
+    a, b, edits = map(F.col, rows.columns)
+    found = tuples(rows, lower_bound(a, b).alias("low"), upper_bound(a, b, edits).alias("high"))
+    for (low, high), distance, (*_, allowed) in zip(found, distances, cases, strict=True):
+        assert low <= distance
+        assert high is None or distance <= high <= allowed
+        if distance <= min(allowed, 6):
+            assert high == distance
+    assert found[-2][0] == 20
+
+
+def test_a_line_that_needs_one_pair_stops_at_its_likeliest(spark):
+    stem = "".join(random.Random(9).choices(ascii_letters, k=60))
+    rows = [(n, f"{stem[:n]}#{stem[n + 1 :]}", 60) for n in range(40)]
+    lines = frame(spark, {"line_no": "bigint", "line": "string", "length": "int"}, rows)
+    found = edit_join.alike_pairs(lines, EditLimit(), 256, every_pair=False)
+    assert sorted(tuples(found, "line_no")) == [(n,) for n in range(1, 40)]
+
+
+def test_a_line_goes_even_if_only_its_least_likely_candidate_is_alike(spark):
+    # Made-up lines. The decoys differ from `line` only above the lowest byte of a code point.
+    line = "".join(random.Random(10).choices(ascii_letters, k=200))
+    decoys = ["".join(chr(ord(char) + 256 * n) for char in line) for n in range(1, 25)]
+    texts = [*decoys, re.sub("(.{9}).", r"\1#", line), line]
+    result = dedup_lines(documents(spark, texts))
+    assert sorted(tuples(result, "doc_id", "text")) == list(enumerate([*texts[:-1], ""]))
+
+
+def test_blocks_that_take_several_passes_find_every_pair(spark, monkeypatch):
+    rng = random.Random(11)
+    stem = "".join(rng.choices(ascii_letters + ALPHABET, k=60))
+    lines = list(dict.fromkeys(edited(rng, stem, rng.randrange(7)) for _ in range(40)))
+    expected = Counter(
+        (line, earlier)
+        for number, line in enumerate(lines)
+        for earlier in lines[:number]
+        if alike(line, earlier, EditLimit())
+    )
+    assert len(expected) > 100
+    monkeypatch.setattr(edit_join, "_TILE_SEGMENTS", 15)
+    monkeypatch.setattr(edit_join, "_MAX_PASSES", 3)
+    assert bag(similar_lines(documents(spark, lines)), "line", "earlier_line") == expected
