@@ -229,3 +229,38 @@ def test_blocks_that_take_several_passes_find_every_pair(spark, monkeypatch):
     monkeypatch.setattr(edit_join, "_TILE_SEGMENTS", 15)
     monkeypatch.setattr(edit_join, "_MAX_PASSES", 3)
     assert bag(similar_lines(documents(spark, lines)), "line", "earlier_line") == expected
+
+
+def test_segments_and_probes_come_from_one_shuffle_of_the_text(spark, monkeypatch):
+    line = "".join(random.Random(12).choices(ascii_letters, k=200))
+    shuffles = []
+
+    def watched(rows, label):
+        if label == "wave-pairs":
+            rows.collect()
+            final = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+            shuffles.append(len(re.findall(r"- Exchange .*\btile#", final)))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(edit_join, "materialize", watched)
+    assert tuples(similar_lines(documents(spark, [line, f"#{line}"]))) == [(f"#{line}", line, 1)]
+    assert shuffles == [1]
+
+
+def test_lines_meet_across_bands_in_either_order_unless_the_later_is_apart(spark, monkeypatch):
+    rng = random.Random(13)
+    rows, expected = [], set()
+    for length, order, first_apart, second_apart in product(
+        range(58, 70), (1, -1), (False, True), (False, True)
+    ):
+        line = "".join(rng.choices(ascii_letters + ALPHABET, k=length))
+        first, second = [line, re.sub("(.{9})", r"\1#", line, count=length // 10)][::order]
+        if not second_apart:
+            expected.add((len(rows) + 1, len(rows)))
+        rows.append((len(rows), first, len(first), first_apart))
+        rows.append((len(rows), second, len(second), second_apart))
+    lines = spark.createDataFrame(rows, "line_no bigint, line string, length int, apart boolean")
+    monkeypatch.setattr(edit_join, "_TILE_SEGMENTS", 60)
+    monkeypatch.setattr(edit_join, "_MAX_PASSES", 1)
+    found = edit_join._tiled_candidates(lines, EditLimit())
+    assert bag(found, "line_no", "earlier_no") == Counter(expected)
